@@ -1,0 +1,77 @@
+"""Compare Spark job results with DuckDB reference queries over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["movie_reviews", "review_csv_files", "review_edits", "films", "sentiment_lexicon",
+          "stopwords"]
+
+
+def duckdb_for(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.itertuples(index=False):
+        out.append(tuple(_norm(x) for x in rec))
+    return sorted(out, key=repr)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    rows = df.collect()
+    cols = df.columns
+    out = []
+    for r in rows:
+        out.append(tuple(_norm(x) for x in r))
+    return cols, sorted(out, key=repr)
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    data = res.fetchall()
+    return cols, sorted([tuple(_norm(x) for x in r) for r in data], key=repr)
+
+
+def assert_same(df, con, sql: str, tol: float = 1e-6) -> int:
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duck_rows(con, sql)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    for a, b in zip(s_rows, d_rows):
+        if a != b:
+            for x, y in zip(a, b):
+                if isinstance(x, float) and isinstance(y, float):
+                    assert abs(x - y) <= tol, (a, b)
+                else:
+                    assert x == y, (a, b)
+    return len(s_rows)
