@@ -90,6 +90,7 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
         F.get(toks, i - 2).alias("p2"),
         F.get(toks, i - 3).alias("p3"),
         F.lit(None).cast("int").alias("n_tok"),
+        F.lit(False).alias("is_anchor"),
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in extra]))
     anchor = F.struct(
         F.lit(None).cast("string").alias("t"),
@@ -97,6 +98,7 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
         F.lit(None).cast("string").alias("p2"),
         F.lit(None).cast("string").alias("p3"),
         F.size(toks).cast("int").alias("n_tok"),
+        F.lit(True).alias("is_anchor"),
         *[F.col(c).alias(c) for c in extra])
     rows = clean.select("review_id", F.inline(F.concat(F.array(anchor),
                                                        F.coalesce(token_rows, F.array()))))
@@ -116,8 +118,9 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
     v = F.col("_v3")
     v = F.when(F.col("p1") == LEAST_WORD, v * NEGATION_FACTOR).otherwise(v)
     u = F.col("u")
-    anchor_row = F.col("n_tok").isNotNull()
-    sums = (scored.select("review_id", "n_tok", *extra, F.round(v * _SCALE).cast("long").alias("u"))
+    anchor_row = F.col("is_anchor")
+    sums = (scored.select("review_id", "n_tok", "is_anchor", *extra,
+                          F.round(v * _SCALE).cast("long").alias("u"))
             .groupBy("review_id")
             .agg(F.max(F.when(anchor_row, F.struct(*[F.col(c) for c in extra]))).alias("_a"),
                  F.max("n_tok").alias("n_tok"),

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelsift.functions.text import clean_text
 from reelsift.operators.cleaning import clean_reviews, stopword_list
+from reelsift.operators.mentions import EXTRACTORS
 from reelsift.operators.reviews import latest_reviews
 from reelsift.operators.sentiment import sentiment_scores
 from reelsift.sources.tables import read_table
@@ -39,3 +42,18 @@ def cleaned(spark: SparkSession, base_dir: str, keep_case: bool = False) -> Data
 def scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(review_id, review_clean, label, neg, neu, pos, compound) for every latest review."""
     return sentiment_scores(cleaned(spark, base_dir), lexicon(spark, base_dir))
+
+
+def scored(spark: SparkSession, base_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Scores of every latest review, with extra per-review columns carried through.
+
+    ``carry`` names columns of the latest reviews (film_id, posted_at, ...) or extracted
+    mentions (rating, title, director). They travel with the review through the scoring
+    pass, so results that combine scores with them need no join.
+    """
+    lat = latest(spark, base_dir)
+    extra = [EXTRACTORS[c]("review").alias(c) if c in EXTRACTORS else F.col(c) for c in carry]
+    clean = lat.select("review_id",
+                       clean_text("review", stopwords(spark, base_dir)).alias("review_clean"),
+                       "label", *extra)
+    return sentiment_scores(clean, lexicon(spark, base_dir))

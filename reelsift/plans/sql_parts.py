@@ -105,3 +105,61 @@ directors AS (
 
 def with_ctes(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select
+
+
+# Lexicon scores of every cleaned review (see reelsift.operators.sentiment for the rules).
+SCORES_CTE = CLEAN_CTE + """,
+toklists AS (
+  SELECT review_id, list_filter(string_split(review_clean, ' '), lambda x: length(x) >= 2) AS toks
+  FROM clean WHERE review_clean IS NOT NULL),
+tok AS (
+  SELECT review_id, t,
+    CASE WHEN i >= 1 THEN toks[i] END AS p1,
+    CASE WHEN i >= 2 THEN toks[i - 1] END AS p2,
+    CASE WHEN i >= 3 THEN toks[i - 2] END AS p3
+  FROM (SELECT review_id, toks, unnest(toks) AS t, unnest(range(len(toks))) AS i FROM toklists)),
+hit0 AS (
+  SELECT tok.review_id, tok.p1, w.valence AS v0, k1.kind AS k1, k2.kind AS k2, k3.kind AS k3
+  FROM tok
+  JOIN sentiment_lexicon w ON w.word = tok.t AND w.kind = 'word'
+  LEFT JOIN sentiment_lexicon k1 ON k1.word = tok.p1
+  LEFT JOIN sentiment_lexicon k2 ON k2.word = tok.p2
+  LEFT JOIN sentiment_lexicon k3 ON k3.word = tok.p3),
+hit1 AS (
+  SELECT *, CASE k1 WHEN 'booster' THEN v0 + sign(v0) * 0.293
+                    WHEN 'dampener' THEN v0 - sign(v0) * 0.293
+                    WHEN 'negator' THEN v0 * -0.74 ELSE v0 END AS v1 FROM hit0),
+hit2 AS (
+  SELECT *, CASE k2 WHEN 'booster' THEN v1 + sign(v1) * 0.27835
+                    WHEN 'dampener' THEN v1 - sign(v1) * 0.27835
+                    WHEN 'negator' THEN v1 * -0.74 ELSE v1 END AS v2 FROM hit1),
+hit3 AS (
+  SELECT *, CASE k3 WHEN 'booster' THEN v2 + sign(v2) * 0.2637
+                    WHEN 'dampener' THEN v2 - sign(v2) * 0.2637
+                    WHEN 'negator' THEN v2 * -0.74 ELSE v2 END AS v3 FROM hit2),
+hitv AS (
+  SELECT review_id, CASE WHEN p1 = 'least' THEN v3 * -0.74 ELSE v3 END AS v FROM hit3),
+sums AS (
+  SELECT review_id, sum(v) AS s,
+    coalesce(sum(v + 1) FILTER (WHERE v > 0), 0) AS p,
+    coalesce(sum(1 - v) FILTER (WHERE v < 0), 0) AS n,
+    count(*) FILTER (WHERE v <> 0) AS nonzero
+  FROM hitv GROUP BY review_id),
+parts AS (
+  SELECT c.review_id, c.review_clean, c.label,
+    coalesce(s.s, 0) AS s, coalesce(s.p, 0) AS p, coalesce(s.n, 0) AS n,
+    len(t.toks) - coalesce(s.nonzero, 0) AS z
+  FROM clean c LEFT JOIN toklists t USING (review_id) LEFT JOIN sums s USING (review_id)),
+scores AS (
+  SELECT review_id, review_clean, label,
+    CASE WHEN review_clean IS NULL THEN NULL WHEN p + n + z > 0
+      THEN round(n / (p + n + z), 3) ELSE 0.0 END AS neg,
+    CASE WHEN review_clean IS NULL THEN NULL WHEN p + n + z > 0
+      THEN round(z / (p + n + z), 3) ELSE 0.0 END AS neu,
+    CASE WHEN review_clean IS NULL THEN NULL WHEN p + n + z > 0
+      THEN round(p / (p + n + z), 3) ELSE 0.0 END AS pos,
+    CASE WHEN review_clean IS NULL THEN NULL
+      ELSE round(s / sqrt(s * s + 15), 4) END AS compound
+  FROM parts)"""
+
+SCORED_MENTIONS_CTE = SCORES_CTE + "," + MENTIONS_CTE.replace(LATEST_CTE + ",", "", 1)

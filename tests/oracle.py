@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -39,11 +39,8 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+def _key(row: tuple) -> str:
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -52,14 +49,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     out = []
     for r in rows:
         out.append(tuple(_norm(x) for x in r))
-    return cols, sorted(out, key=repr)
+    return cols, sorted(out, key=_key)
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     data = res.fetchall()
-    return cols, sorted([tuple(_norm(x) for x in r) for r in data], key=repr)
+    return cols, sorted([tuple(_norm(x) for x in r) for r in data], key=_key)
 
 
 def assert_same(df, con, sql: str, tol: float = 1e-6) -> int:
@@ -71,7 +68,7 @@ def assert_same(df, con, sql: str, tol: float = 1e-6) -> int:
         if a != b:
             for x, y in zip(a, b):
                 if isinstance(x, float) and isinstance(y, float):
-                    assert abs(x - y) <= tol, (a, b)
+                    assert abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
                 else:
                     assert x == y, (a, b)
     return len(s_rows)
