@@ -316,3 +316,5 @@ ORDER BY count DESC, ngram LIMIT {TOP_NGRAMS_K}""")
 
 TOP_BIGRAMS_SQL = _top_ngrams_sql(2)
 TOP_TRIGRAMS_SQL = _top_ngrams_sql(3)
+
+REGISTER_REVIEWS_VIEW_SQL = LATEST_REVIEWS_SQL
