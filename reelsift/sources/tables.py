@@ -18,6 +18,10 @@ REVIEW_CSV_SCHEMA = T.StructType([
 ])
 
 
+# Null marker for reading CSV: never present in text, so only unquoted empty fields are null.
+NULL_MARKER = "\u0000"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -45,15 +49,13 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write headerless (by default) CSV that reads back to the same strings.
 
-    Quotes are escaped by doubling, every field is quoted and white space is kept, so text
-    with commas, quotes, line breaks or padding survives the round trip. Nulls are written
-    as unquoted empty fields and empty strings as quoted empty fields.
+    Quotes are escaped by doubling, fields with commas, quotes or line breaks are quoted and
+    white space is kept, so such text survives the round trip. Nulls are written as unquoted
+    empty fields and empty strings as quoted empty fields (``""``).
     """
     (df.write.mode("overwrite")
        .option("header", header)
-       .option("quoteAll", True)
        .option("escape", '"')
-       .option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -62,12 +64,15 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv`, or any RFC 4180 CSV, with an explicit schema.
 
-    Multi-line quoted fields make a file unsplittable, so the rows are spread out again
-    after the read for the work that follows.
+    An unquoted empty field reads as null and a quoted empty field as the empty string: the
+    null marker is set to a NUL character, which review text does not contain, so only the
+    parser's own empty-unquoted case maps to null. Multi-line quoted fields make a file
+    unsplittable; each written part file is still read by its own task.
     """
     return (spark.read
             .schema(schema)
             .option("header", header)
+            .option("nullValue", NULL_MARKER)
             .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
