@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.operators import cleaning, metrics, words
+from reelsift.operators import cleaning, metrics, sketches, words
 from reelsift.plans import inputs
 from reelsift.plans.sql_parts import SCORES_CTE, with_ctes
 from reelsift.plans.text_jobs import WORD_COUNTS_CTE, with_char_count, with_word_count
@@ -202,3 +202,34 @@ FROM per_class_m""")
 
 AREA_UNDER_ROC_SQL = with_ctes(PREDICTIONS_CTE, """
 SELECT CASE WHEN min(actual) > 0 THEN (sum(rec) / 2) END AS auc FROM per_class_m""")
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+APPROX_RSD = 0.01
+APPROX_TOP_EPS = 0.001
+APPROX_TOP_K = 20
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct cleaned words estimated with HyperLogLog++ (1% relative standard error)."""
+    w = words.explode_words(inputs.cleaned(spark, base_dir))
+    return sketches.approx_distinct(w, "word", APPROX_RSD, "words_estimate")
+
+
+def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 20 words from a Misra-Gries summary: each estimate within 0.001 * N of the truth."""
+    w = words.explode_words(inputs.cleaned(spark, base_dir))
+    hh = sketches.heavy_hitters(w, "word", APPROX_TOP_EPS)
+    return words.top_k(hh, APPROX_TOP_K, item_col="word", count_col="count_estimate")
+
+
+def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of words per cleaned review, per label."""
+    wc = with_word_count(inputs.cleaned(spark, base_dir))
+    q = F.percentile_approx("word_count", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (wc.groupBy("label").agg(q.alias("q"))
+            .select("label", F.col("q")[0].cast("int").alias("q50"),
+                    F.col("q")[1].cast("int").alias("q90"),
+                    F.col("q")[2].cast("int").alias("q99")))
