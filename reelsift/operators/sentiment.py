@@ -84,11 +84,21 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
     # expression would be re-evaluated for every token.
     clean = clean.withColumn("_tokens", _tokens(F.col(text_col)))
     toks = F.col("_tokens")
-    token_rows = F.transform(toks, lambda t, i: F.struct(
-        t.alias("t"),
-        F.get(toks, i - 1).alias("p1"),
-        F.get(toks, i - 2).alias("p2"),
-        F.get(toks, i - 3).alias("p3"),
+    # Predecessors come from copies of the token array shifted right by 1, 2 and 3 places,
+    # zipped with it, so no lambda reads the whole array.
+    n_tok = F.size(toks)
+
+    def shifted(k: int) -> Column:
+        pad = F.array_repeat(F.lit(None).cast("string"), k)
+        return F.slice(F.concat(pad, toks), 1, n_tok)
+
+    zipped = F.arrays_zip(toks.alias("t"), shifted(1).alias("p1"), shifted(2).alias("p2"),
+                          shifted(3).alias("p3"))
+    token_rows = F.transform(zipped, lambda z: F.struct(
+        z["t"].alias("t"),
+        z["p1"].alias("p1"),
+        z["p2"].alias("p2"),
+        z["p3"].alias("p3"),
         F.lit(None).cast("int").alias("n_tok"),
         F.lit(False).alias("is_anchor"),
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in extra]))

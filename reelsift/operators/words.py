@@ -72,12 +72,18 @@ def tokenize(clean: DataFrame, text_col: str = "review_clean") -> DataFrame:
 
 
 def ngrams_of(tokens: Column, n: int) -> Column:
-    """Consecutive n-token runs joined by single spaces, in order; fewer than n tokens: []."""
-    count = F.size(tokens) - n + 1
-    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.when(tokens.isNull(), F.lit(None)).otherwise(
-        F.transform(starts, lambda i: F.array_join(F.slice(tokens, i + 1, n), " ")))
+    """Consecutive n-token runs joined by single spaces, in order; fewer than n tokens: [].
+
+    The k-th word of every n-gram comes from the token array sliced at offset k; the n
+    slices are zipped, so each slice is computed once and no lambda reads the whole array
+    (which would make the work grow with the square of the review length).
+    """
+    count = F.greatest(F.size(tokens) - n + 1, F.lit(0))
+    fields = [f"w{k}" for k in range(n)]
+    parts = [F.slice(tokens, k + 1, count).alias(f) for k, f in enumerate(fields)]
+    zipped = F.arrays_zip(*parts)
+    grams = F.transform(zipped, lambda s: F.concat_ws(" ", *[s[f] for f in fields]))
+    return F.when(tokens.isNull(), F.lit(None)).otherwise(grams)
 
 
 def ngrams(tokenized: DataFrame, n: int) -> DataFrame:

@@ -302,7 +302,7 @@ def monthly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MONTHLY_SENTIMENT_TREND_SQL = with_ctes(SCORES_CTE, """
-SELECT CAST(date_trunc('month', l.posted_at) AS DATE) AS month, l.label,
+SELECT CAST(date_trunc('month', timezone('UTC', l.posted_at)) AS DATE) AS month, l.label,
   count(*) AS reviews, avg(s.compound) AS avg_compound
 FROM latest l JOIN scores s USING (review_id)
 WHERE l.posted_at IS NOT NULL AND l.label IS NOT NULL AND s.compound IS NOT NULL
