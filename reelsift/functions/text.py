@@ -44,7 +44,7 @@ HTML_ENTITIES = [
 ]
 
 BRACKETS_PATTERN = r"\[[^\]]*\]"
-URL_PATTERN = "http" + NON_WHITESPACE + "*"
+URL_PATTERN = "http" + NON_WHITESPACE + "+"
 LETTERS_ONLY_PATTERN = r"^\p{L}+$"
 
 # A rating is the run of ASCII digits right before the first '/10' that follows a digit.
@@ -81,7 +81,7 @@ def strip_brackets(text: Column | str) -> Column:
 
 
 def strip_urls(text: Column | str) -> Column:
-    """Delete every 'http' (case-sensitive) and the non-white-space run after it."""
+    """Delete every 'http' (case-sensitive) followed by a non-empty non-white-space run."""
     return F.regexp_replace(_col(text), URL_PATTERN, "")
 
 
