@@ -352,3 +352,57 @@ TOP_WORDS_PER_FILM_SQL = with_ctes(SCORES_CTE, f"""
 SELECT film_id, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY count DESC, word) AS rank FROM fw)
 WHERE rank <= {TOP_WORDS_PER_FILM_K}""")
+
+
+# ---------------------------------------------------------------- genres and label quality
+
+MAX_BROADCAST_FILMS = 5_000_000
+
+
+def genre_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews, label counts and mean compound per film genre.
+
+    Reviews are first summed per film (combined map-side, so a very popular film costs
+    one partial row per task), then the per-film sums meet the catalogue's genres and are
+    summed per genre. A film with several genres counts in each of them.
+    """
+    s = inputs.scored(spark, base_dir, carry=("film_id",)).filter(F.col("film_id").isNotNull())
+    per_film = s.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+        F.count(F.when(F.col("label") == "negative", 1)).alias("negative"),
+        F.sum("compound").alias("compound_sum"),
+        F.count("compound").alias("compound_n"))
+    genres = inputs.films(spark, base_dir).select(
+        "film_id", F.explode("genres").alias("genre")).filter(F.col("genre").isNotNull())
+    if genres.count() <= MAX_BROADCAST_FILMS:
+        genres = F.broadcast(genres)
+    return (per_film.join(genres, "film_id")
+            .groupBy("genre")
+            .agg(F.sum("reviews").alias("reviews"), F.sum("positive").alias("positive"),
+                 F.sum("negative").alias("negative"),
+                 (F.sum("compound_sum") / F.sum("compound_n")).alias("avg_compound")))
+
+
+GENRE_SENTIMENT_SQL = with_ctes(SCORES_CTE, """
+, fg AS (SELECT film_id, unnest(genres) AS genre FROM films)
+SELECT fg.genre, count(*) AS reviews,
+  count(*) FILTER (WHERE l.label = 'positive') AS positive,
+  count(*) FILTER (WHERE l.label = 'negative') AS negative,
+  sum(s.compound) / count(s.compound) AS avg_compound
+FROM latest l JOIN scores s USING (review_id) JOIN fg ON fg.film_id = l.film_id
+WHERE fg.genre IS NOT NULL
+GROUP BY fg.genre""")
+
+
+def label_lexicon_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled reviews whose lexicon compound has the opposite sign of their label."""
+    s = inputs.scores(spark, base_dir)
+    contradicts = (((F.col("label") == "positive") & (F.col("compound") < 0))
+                   | ((F.col("label") == "negative") & (F.col("compound") > 0)))
+    return s.filter(contradicts).select("review_id", "label", "neg", "neu", "pos", "compound")
+
+
+LABEL_LEXICON_DISAGREEMENT_SQL = with_ctes(SCORES_CTE, """
+SELECT review_id, label, neg, neu, pos, compound FROM scores
+WHERE (label = 'positive' AND compound < 0) OR (label = 'negative' AND compound > 0)""")
