@@ -11,25 +11,31 @@ from reelsift.session import checkpoint_root
 
 LATEST_COLUMNS = ["review_id", "film_id", "user_id", "review", "sentiment", "label",
                   "posted_at", "ingested_at", "source"]
+# Columns that decide which delivery of a review is the latest, in order of precedence.
+VERSION_KEY = ["ingested_at", "review", "sentiment"]
 
 
-def latest_reviews(reviews: DataFrame) -> DataFrame:
+def latest_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per review_id: its latest delivery, with a normalised ``label``.
 
     The latest row has the greatest ingested_at, then the greatest review, then the greatest
     sentiment (nulls lowest). A max over a struct whose leading fields are that order picks
     it; the remaining fields only break ties between identical rows. The aggregate combines
     map-side, so repeated deliveries shrink before the single shuffle on review_id.
+    ``columns`` limits the carried columns (the version key is always read), so the scan
+    and the shuffle hold only what the caller needs.
     """
-    version = F.struct("ingested_at", "review", "sentiment", "film_id", "user_id",
-                       "posted_at", "source")
+    wanted = [c for c in LATEST_COLUMNS if c not in ("review_id", "label")
+              and (columns is None or c in columns or c in VERSION_KEY)]
+    rest = [c for c in wanted if c not in VERSION_KEY]
+    version = F.struct(*VERSION_KEY, *rest)
     latest = (reviews.groupBy("review_id")
               .agg(F.max(version).alias("v"))
               .select("review_id", "v.*"))
-    return latest.select(
-        "review_id", "film_id", "user_id", "review", "sentiment",
-        normalize_label("sentiment").alias("label"),
-        "posted_at", "ingested_at", "source")
+    out = [c if c != "label" else normalize_label("sentiment").alias("label")
+           for c in LATEST_COLUMNS
+           if c in ("review_id", "label") or c in wanted]
+    return latest.select(*out)
 
 
 def validate_reviews(latest: DataFrame) -> DataFrame:

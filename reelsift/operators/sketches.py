@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,10 +48,11 @@ def heavy_hitters(items: DataFrame, col: str, eps: float) -> DataFrame:
     k = math.ceil(1.0 / eps)
     summaries = items.select(col).filter(F.col(col).isNotNull()).mapInPandas(
         _partition_summary(k, col), schema=f"{col} string, count long")
-    merged = summaries.groupBy(col).agg(F.sum("count").alias("count")).persist()
-    # Reduce the merged summary once more: subtract its (k+1)-th largest count, a single
-    # number read back from a top-(k+1) query.
-    top = merged.orderBy(F.desc("count"), F.asc(col)).limit(k + 1).select("count").collect()
-    cut = top[k][0] if len(top) > k else 0
-    est = F.col("count") - F.lit(cut)
-    return merged.select(col, est.alias("count_estimate")).filter(F.col("count_estimate") > 0)
+    merged = summaries.groupBy(col).agg(F.sum("count").alias("count"))
+    # Reduce the merged summary once more: subtract its (k+1)-th largest count. Only the
+    # k + 1 largest counters can stay positive, so the reduction runs over those rows.
+    top = merged.orderBy(F.desc("count"), F.asc(col)).limit(k + 1)
+    every = Window.partitionBy()
+    cut = F.when(F.count(F.lit(1)).over(every) > k, F.min("count").over(every)).otherwise(0)
+    return (top.select(col, (F.col("count") - cut).alias("count_estimate"))
+            .filter(F.col("count_estimate") > 0))

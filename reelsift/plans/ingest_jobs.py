@@ -44,8 +44,8 @@ def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_review_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of every review after the edit log; rerunning gives the same table."""
-    merged = reviews.apply_review_edits(inputs.latest(spark, base_dir),
-                                        read_table(spark, base_dir, "review_edits"))
+    base = inputs.latest(spark, base_dir, ["film_id", "user_id", "posted_at", "review"])
+    merged = reviews.apply_review_edits(base, read_table(spark, base_dir, "review_edits"))
     return store(spark, "current_reviews", merged)
 
 
@@ -74,7 +74,7 @@ FROM merged WHERE act IS NULL OR act <> 'delete'""")
 
 def number_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense ids 1..N in review_id order, stored as headerless CSV and read back from it."""
-    lat = inputs.latest(spark, base_dir).select("review_id", "review", "sentiment")
+    lat = inputs.latest(spark, base_dir, ["review"]).select("review_id", "review", "sentiment")
     numbered = reviews.dense_row_ids(lat, "review_id").select("id", "review_id", "review",
                                                               "sentiment")
     path = output_path(spark, "numbered_reviews_csv")

@@ -17,9 +17,12 @@ def raw_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movie_reviews")
 
 
-def latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every review (one row per review_id) with its normalised label."""
-    return latest_reviews(raw_reviews(spark, base_dir))
+def latest(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every review (one row per review_id) with its normalised label.
+
+    ``columns`` names the columns the caller needs; by default all are kept.
+    """
+    return latest_reviews(raw_reviews(spark, base_dir), columns)
 
 
 def stopwords(spark: SparkSession, base_dir: str) -> list[str]:
@@ -36,7 +39,8 @@ def films(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, base_dir: str, keep_case: bool = False) -> DataFrame:
     """(review_id, review_clean, label) for every latest review."""
-    return clean_reviews(latest(spark, base_dir), stopwords(spark, base_dir), keep_case)
+    return clean_reviews(latest(spark, base_dir, ["review"]), stopwords(spark, base_dir),
+                         keep_case)
 
 
 def scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def scored(spark: SparkSession, base_dir: str, carry: tuple[str, ...] = ()) -> D
     mentions (rating, title, director). They travel with the review through the scoring
     pass, so results that combine scores with them need no join.
     """
-    lat = latest(spark, base_dir)
+    lat = latest(spark, base_dir, ["review", *[c for c in carry if c not in EXTRACTORS]])
     extra = [EXTRACTORS[c]("review").alias(c) if c in EXTRACTORS else F.col(c) for c in carry]
     clean = lat.select("review_id",
                        clean_text("review", stopwords(spark, base_dir)).alias("review_clean"),

@@ -24,7 +24,8 @@ TERM_WEIGHTS_K = 500
 
 def sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per normalised label, null label included."""
-    return inputs.latest(spark, base_dir).groupBy("label").agg(F.count(F.lit(1)).alias("reviews"))
+    lat = inputs.latest(spark, base_dir, [])
+    return lat.groupBy("label").agg(F.count(F.lit(1)).alias("reviews"))
 
 
 SENTIMENT_DISTRIBUTION_SQL = with_ctes(

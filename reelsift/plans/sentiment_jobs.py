@@ -41,16 +41,18 @@ def top_rows(df: DataFrame, order: list, k: int) -> DataFrame:
 # ---------------------------------------------------------------- mention tables
 
 def rating_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "rating_mentions", mentions.mentions(inputs.latest(spark, base_dir), "rating"))
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
+    return store(spark, "rating_mentions", found)
 
 
 def film_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "film_mentions", mentions.mentions(inputs.latest(spark, base_dir), "title"))
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "title")
+    return store(spark, "film_mentions", found)
 
 
 def director_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "director_mentions",
-                 mentions.mentions(inputs.latest(spark, base_dir), "director"))
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
+    return store(spark, "director_mentions", found)
 
 
 RATING_MENTIONS_SQL = with_ctes(MENTIONS_CTE, "SELECT * FROM ratings")
@@ -59,7 +61,7 @@ DIRECTOR_MENTIONS_SQL = with_ctes(MENTIONS_CTE, "SELECT * FROM directors")
 
 
 def director_mention_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    found = mentions.mentions(inputs.latest(spark, base_dir), "director")
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
     return found.agg(F.count(F.lit(1)).alias("reviews"))
 
 
@@ -68,7 +70,7 @@ DIRECTOR_MENTION_COUNT_SQL = with_ctes(MENTIONS_CTE, "SELECT count(*) AS reviews
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per extracted rating, least common first (ten rows at most)."""
-    found = mentions.mentions(inputs.latest(spark, base_dir), "rating")
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
     return (found.groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
             .orderBy("count", "rating"))
 
@@ -78,7 +80,7 @@ RATING_DISTRIBUTION_SQL = with_ctes(
 
 
 def average_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    found = mentions.mentions(inputs.latest(spark, base_dir), "rating")
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
     return found.agg(round_half_up(F.avg("rating"), 2).alias("avg_rating"))
 
 
@@ -86,7 +88,7 @@ AVERAGE_RATING_SQL = with_ctes(MENTIONS_CTE, "SELECT round(avg(rating), 2) AS av
 
 
 def term_weights_director(spark: SparkSession, base_dir: str) -> DataFrame:
-    found = mentions.mentions(inputs.latest(spark, base_dir), "director")
+    found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
     freq = words.frequencies(mentions.name_words(found))
     return words.term_weights(freq, DIRECTOR_TERMS_K)
 
@@ -333,7 +335,8 @@ def top_words_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
     one partial count per word and task. The per-film ranking keeps ``rank <= 10``, which
     Spark turns into a per-task group limit before the shuffle on film_id.
     """
-    lat = inputs.latest(spark, base_dir).filter(F.col("film_id").isNotNull())
+    lat = inputs.latest(spark, base_dir, ["film_id", "review"]).filter(
+        F.col("film_id").isNotNull())
     clean = lat.select("review_id", "film_id",
                        clean_text("review", inputs.stopwords(spark, base_dir)).alias("review_clean"))
     exploded = (clean.select("film_id", F.explode(F.split("review_clean", " ")).alias("word"))

@@ -41,7 +41,8 @@ FROM latest""")
 
 def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """First broken input rule per latest review; valid rows and quarantined rows stored apart."""
-    checked = reviews.validate_reviews(inputs.latest(spark, base_dir))
+    checked = reviews.validate_reviews(
+        inputs.latest(spark, base_dir, ["film_id", "posted_at", "review"]))
     stored = store(spark, "validated_reviews", checked)
     write_table(stored.filter("valid").drop("valid", "problem"),
                 output_path(spark, "clean_review_rows"))
@@ -88,14 +89,14 @@ FROM latest l JOIN kept k USING (review_id)""")
 
 
 def strip_html(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.strip_html_reviews(inputs.latest(spark, base_dir))
+    return cleaning.strip_html_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
 STRIP_HTML_SQL = with_ctes(LATEST_CTE, f"SELECT review_id, {HTML_FREE} AS html_free FROM latest")
 
 
 def strip_brackets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.strip_bracket_reviews(inputs.latest(spark, base_dir))
+    return cleaning.strip_bracket_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
 STRIP_BRACKETS_SQL = with_ctes(
@@ -103,7 +104,7 @@ STRIP_BRACKETS_SQL = with_ctes(
 
 
 def strip_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.strip_url_reviews(inputs.latest(spark, base_dir))
+    return cleaning.strip_url_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
 STRIP_URLS_SQL = with_ctes(
@@ -111,7 +112,7 @@ STRIP_URLS_SQL = with_ctes(
 
 
 def drop_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir),
+    return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir, ["review"]),
                                           inputs.stopwords(spark, base_dir))
 
 
@@ -120,7 +121,7 @@ DROP_STOPWORDS_SQL = with_ctes(LATEST_CTE + "," + word_filter_cte("kept", "lates
 
 
 def drop_stopwords_keep_case(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir),
+    return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir, ["review"]),
                                           inputs.stopwords(spark, base_dir), keep_case=True)
 
 
