@@ -68,11 +68,16 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_html(text: Column | str) -> Column:
-    """Remove markup and decode the common entities; a tag leaves nothing in its place."""
-    out = F.regexp_replace(_col(text), MARKUP_PATTERN, "")
+    """Remove markup and decode the common entities; a tag leaves nothing in its place.
+
+    Only texts holding a '<' or a '&' can change, so a plain substring test on the input
+    column skips the regular expression and the entity passes for all other texts.
+    """
+    c = _col(text)
+    out = F.regexp_replace(c, MARKUP_PATTERN, "")
     for entity, char in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    return F.when(c.contains("<") | c.contains("&"), out).otherwise(c)
 
 
 def strip_brackets(text: Column | str) -> Column:
