@@ -110,8 +110,10 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
         F.size(toks).cast("int").alias("n_tok"),
         F.lit(True).alias("is_anchor"),
         *[F.col(c).alias(c) for c in extra])
-    rows = clean.select("review_id", F.inline(F.concat(F.array(anchor),
-                                                       F.coalesce(token_rows, F.array()))))
+    # inline_outer: the array always holds the anchor, and the outer form keeps Spark from
+    # adding a size filter that would evaluate the token structs a second time.
+    rows = clean.select("review_id", F.inline_outer(F.concat(F.array(anchor),
+                                                             F.coalesce(token_rows, F.array()))))
     hits = rows.join(words, "t", "left")
 
     # Each modifier step is its own column so that the expression for v does not repeat

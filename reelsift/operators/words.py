@@ -14,9 +14,15 @@ from reelsift.functions.text import WHITESPACE
 
 
 def explode_words(clean: DataFrame, text_col: str = "review_clean") -> DataFrame:
-    """One row (review_id, position, word) per word of the cleaned text, 1-based positions."""
+    """One row (review_id, position, word) per word of the cleaned text, 1-based positions.
+
+    The ``_outer`` generators are used throughout this package, followed by an explicit
+    null filter: for a plain explode Spark infers a ``size(array) > 0`` filter and pushes
+    it below the projection, which would compute the whole text pipeline a second time.
+    """
     words = F.filter(F.split(F.col(text_col), WHITESPACE + "+"), lambda w: w != "")
-    return (clean.select("review_id", F.posexplode(words).alias("pos", "word"))
+    return (clean.select("review_id", F.posexplode_outer(words).alias("pos", "word"))
+            .filter(F.col("word").isNotNull())
             .select("review_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
 
 
@@ -91,5 +97,6 @@ def ngrams(tokenized: DataFrame, n: int) -> DataFrame:
 
 
 def ngram_frequencies(ngram_df: DataFrame) -> DataFrame:
-    items = ngram_df.select(F.explode("ngrams").alias("ngram"))
+    items = (ngram_df.select(F.explode_outer("ngrams").alias("ngram"))
+             .filter(F.col("ngram").isNotNull()))
     return frequencies(items, "ngram")

@@ -339,8 +339,8 @@ def top_words_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("film_id").isNotNull())
     clean = lat.select("review_id", "film_id",
                        clean_text("review", inputs.stopwords(spark, base_dir)).alias("review_clean"))
-    exploded = (clean.select("film_id", F.explode(F.split("review_clean", " ")).alias("word"))
-                .filter(F.col("word") != ""))
+    exploded = (clean.select("film_id", F.explode_outer(F.split("review_clean", " ")).alias("word"))
+                .filter(F.col("word").isNotNull() & (F.col("word") != "")))
     freq = exploded.groupBy("film_id", "word").agg(F.count(F.lit(1)).alias("count"))
     return words.top_k_per_group(freq, "film_id", TOP_WORDS_PER_FILM_K)
 

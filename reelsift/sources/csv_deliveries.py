@@ -43,7 +43,10 @@ def records(files: DataFrame) -> DataFrame:
                               lambda r: F.regexp_replace(r, LINE_END, ""))
     non_blank = F.filter(raw_records, lambda r: r != "")
     data = F.slice(non_blank, 2, F.greatest(F.size(non_blank) - 1, F.lit(0)))
-    out = files.select("file_id", F.posexplode(data).alias("pos", "raw"))
+    # posexplode_outer plus a filter: a plain posexplode would make Spark evaluate the
+    # record split a second time for an inferred size filter.
+    out = (files.select("file_id", F.posexplode_outer(data).alias("pos", "raw"))
+           .filter(F.col("raw").isNotNull()))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("raw")), F.lit(FIELD_IN_RECORD), 1)
     return out.select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "raw",
                       fields.alias("fields"))
