@@ -19,7 +19,7 @@ from reelsift.plans.report_jobs import (CHAR_BIN, COMPOUND_BIN_TEN_THOUSANDTHS,
 from reelsift.plans.sentiment_jobs import (DIRECTOR_TERMS_K, TOP_DIRECTORS_K, TOP_FILMS_K,
                                            TOP_REVIEWS_K, top_rows)
 from reelsift.plans.text_jobs import TOP_NGRAMS_K, TOP_WORDS_K
-from reelsift.session import output_path
+from reelsift.session import dataset_path
 from reelsift.sources.tables import write_and_reload, write_table
 
 SCORES = ["review_id", "review_clean", "label", "neg", "neu", "pos", "compound"]
@@ -122,4 +122,4 @@ def build_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_dashboard_tables(spark, base_dir, output_path(spark, "dashboard"))
+    return build_dashboard_tables(spark, base_dir, dataset_path(spark, base_dir, "dashboard"))

@@ -13,7 +13,7 @@ from reelsift.operators import reviews
 from reelsift.plans import inputs
 from reelsift.plans.sql_parts import LATEST_CTE, TRIM_WS, with_ctes
 from reelsift.plans.text_jobs import store
-from reelsift.session import output_path
+from reelsift.session import dataset_path
 from reelsift.sources.csv_deliveries import parse_deliveries
 from reelsift.sources.tables import read_csv, read_table, write_csv, write_table
 
@@ -32,21 +32,21 @@ def _parse(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def ingest_review_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse each delivered file once; store the rows and, separately, the rejected records."""
     good, bad = _parse(spark, base_dir)
-    write_table(bad, output_path(spark, "csv_quarantine"))
-    return store(spark, "ingested_reviews", good)
+    write_table(bad, dataset_path(spark, base_dir, "csv_quarantine"))
+    return store(spark, base_dir, "ingested_reviews", good)
 
 
 def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records ingestion rejects, with the reason, stored as the quarantine table."""
     _, bad = _parse(spark, base_dir)
-    return store(spark, "csv_quarantine", bad)
+    return store(spark, base_dir, "csv_quarantine", bad)
 
 
 def upsert_review_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of every review after the edit log; rerunning gives the same table."""
     base = inputs.latest(spark, base_dir, ["film_id", "user_id", "posted_at", "review"])
     merged = reviews.apply_review_edits(base, read_table(spark, base_dir, "review_edits"))
-    return store(spark, "current_reviews", merged)
+    return store(spark, base_dir, "current_reviews", merged)
 
 
 UPSERT_REVIEW_EDITS_SQL = with_ctes(LATEST_CTE, f"""
@@ -77,7 +77,7 @@ def number_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     lat = inputs.latest(spark, base_dir, ["review"]).select("review_id", "review", "sentiment")
     numbered = reviews.dense_row_ids(lat, "review_id").select("id", "review_id", "review",
                                                               "sentiment")
-    path = output_path(spark, "numbered_reviews_csv")
+    path = dataset_path(spark, base_dir, "numbered_reviews_csv")
     write_csv(numbered, path, header=False)
     return read_csv(spark, path, NUMBERED_SCHEMA, header=False)
 

@@ -15,7 +15,7 @@ from reelsift.operators import classify, metrics, words
 from reelsift.plans import inputs
 from reelsift.plans.sql_parts import TOKENS_CTE, with_ctes
 from reelsift.plans.text_jobs import store
-from reelsift.session import output_path
+from reelsift.session import dataset_path
 
 CLASSIFIERS = ["Logistic Regression", "Naive Bayes", "Random Forest"]
 
@@ -37,7 +37,7 @@ def _labelled_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     tok = classify.encode_label(tok).filter(F.col("label").isNotNull())
     # A review without text has no tokens; it still gets a (empty) feature vector.
     tok = tok.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
-    return store(spark, "labelled_tokens", classify.split_sides(tok))
+    return store(spark, base_dir, "labelled_tokens", classify.split_sides(tok))
 
 
 def count_vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +67,7 @@ class _Prepared:
     """Training and test rows, the training vocabulary and its long-form counts."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        self.base_dir = base_dir
         rows = _labelled_tokens(spark, base_dir)
         self.train = rows.filter(F.col("side") == "train")
         self.test = rows.filter(F.col("side") == "test")
@@ -75,22 +76,27 @@ class _Prepared:
 
 
 def _fit_lr(spark: SparkSession, p: _Prepared):
+    base_dir = p.base_dir
     model = classify.fit_logistic_regression(p.train, p.terms)
-    classify.save_pipeline(model, output_path(spark, "models", "logistic_regression"))
+    classify.save_pipeline(model, dataset_path(spark, base_dir, "models",
+                                               "logistic_regression"))
     return model
 
 
 def _fit_rf(spark: SparkSession, p: _Prepared):
+    base_dir = p.base_dir
     model = classify.fit_random_forest(p.train, p.terms)
-    classify.save_pipeline(model, output_path(spark, "models", "random_forest"))
+    classify.save_pipeline(model, dataset_path(spark, base_dir, "models", "random_forest"))
     return model
 
 
 def _fit_nb(spark: SparkSession, p: _Prepared):
+    base_dir = p.base_dir
     train_counts = classify.term_counts(p.train, p.vocab)
     model, priors = classify.fit_naive_bayes(train_counts, p.train.select("review_id", "label"))
-    classify.save_naive_bayes(model, priors, output_path(spark, "models", "naive_bayes"))
-    return classify.load_naive_bayes(spark, output_path(spark, "models", "naive_bayes"))
+    path = dataset_path(spark, base_dir, "models", "naive_bayes")
+    classify.save_naive_bayes(model, priors, path)
+    return classify.load_naive_bayes(spark, path)
 
 
 def _predict_nb(p: _Prepared, nb) -> DataFrame:
@@ -127,7 +133,7 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
         m = metrics.classification_metrics(preds[name]).select(
             F.lit(name).alias("classifier"), "accuracy", "f1", "precision", "recall")
         table = m if table is None else table.unionByName(m)
-    return store(spark, "classifier_comparison", table)
+    return store(spark, base_dir, "classifier_comparison", table)
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,11 +142,11 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     lr, rf = _fit_lr(spark, p), _fit_rf(spark, p)
     nb_model, nb_priors = classify.fit_naive_bayes(classify.term_counts(p.train, p.vocab),
                                                    p.train.select("review_id", "label"))
-    nb_path = output_path(spark, "models", "naive_bayes")
+    nb_path = dataset_path(spark, base_dir, "models", "naive_bayes")
     classify.save_naive_bayes(nb_model, nb_priors, nb_path)
 
     other = spark.newSession()
-    test = other.read.parquet(output_path(spark, "labelled_tokens")).filter(
+    test = other.read.parquet(dataset_path(spark, base_dir, "labelled_tokens")).filter(
         F.col("side") == "test")
     test_counts = classify.term_counts(test, other.read.parquet(
         f"{nb_path}/terms").select("term_index", "term"))
@@ -149,14 +155,14 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         "Logistic Regression": (
             classify.predict_pipeline(lr, test),
             classify.predict_pipeline(classify.load_pipeline(
-                output_path(spark, "models", "logistic_regression")), test)),
+                dataset_path(spark, base_dir, "models", "logistic_regression")), test)),
         "Naive Bayes": (
             classify.predict_naive_bayes(nb_model, nb_priors, test_counts, test),
             classify.predict_naive_bayes(loaded_nb[0], loaded_nb[1], test_counts, test)),
         "Random Forest": (
             classify.predict_pipeline(rf, test),
             classify.predict_pipeline(classify.load_pipeline(
-                output_path(spark, "models", "random_forest")), test)),
+                dataset_path(spark, base_dir, "models", "random_forest")), test)),
     }
     table = None
     for name in CLASSIFIERS:
@@ -173,9 +179,10 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the stored logistic regression model to every cleaned review, labelled or not."""
-    path = output_path(spark, "models", "logistic_regression")
+    path = dataset_path(spark, base_dir, "models", "logistic_regression")
     _fit_lr(spark, _Prepared(spark, base_dir))
     model = classify.load_pipeline(path)
     rows = classify.encode_label(words.tokenize(inputs.cleaned(spark, base_dir)))
     rows = rows.filter(F.col("tokens").isNotNull())
-    return store(spark, "predicted_sentiment", classify.predict_pipeline(model, rows))
+    predicted = classify.predict_pipeline(model, rows)
+    return store(spark, base_dir, "predicted_sentiment", predicted)

@@ -42,17 +42,17 @@ def top_rows(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def rating_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
-    return store(spark, "rating_mentions", found)
+    return store(spark, base_dir, "rating_mentions", found)
 
 
 def film_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "title")
-    return store(spark, "film_mentions", found)
+    return store(spark, base_dir, "film_mentions", found)
 
 
 def director_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
-    return store(spark, "director_mentions", found)
+    return store(spark, base_dir, "director_mentions", found)
 
 
 RATING_MENTIONS_SQL = with_ctes(MENTIONS_CTE, "SELECT * FROM ratings")
@@ -103,7 +103,7 @@ SELECT term, count, count / max(count) OVER () AS weight FROM freq""")
 # ---------------------------------------------------------------- scores and rankings
 
 def sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "sentiment_scores", inputs.scores(spark, base_dir))
+    return store(spark, base_dir, "sentiment_scores", inputs.scores(spark, base_dir))
 
 
 SENTIMENT_SCORES_SQL = with_ctes(SCORES_CTE, "SELECT * FROM scores")
@@ -111,7 +111,8 @@ SENTIMENT_SCORES_SQL = with_ctes(SCORES_CTE, "SELECT * FROM scores")
 
 def _top_reviews(spark: SparkSession, base_dir: str, by: str, name: str) -> DataFrame:
     s = inputs.scores(spark, base_dir).filter(F.col(by).isNotNull())
-    return store(spark, name, top_rows(s, [F.desc(by), F.asc("review_id")], TOP_REVIEWS_K))
+    top = top_rows(s, [F.desc(by), F.asc("review_id")], TOP_REVIEWS_K)
+    return store(spark, base_dir, name, top)
 
 
 def top_reviews_positive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def _top_films(spark: SparkSession, base_dir: str, ascending: bool, name: str) -
     fs = _film_sentiment(spark, base_dir).filter(F.col("compound").isNotNull())
     order = [F.asc("compound") if ascending else F.desc("compound"), F.asc("review_id")]
     top = top_rows(fs, order, TOP_FILMS_K)
-    return store(spark, name, top.select("rank", "title", "compound", "review_id"))
+    return store(spark, base_dir, name, top.select("rank", "title", "compound", "review_id"))
 
 
 def top_films_positive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +211,7 @@ TOP_FILMS_NEGATIVE_SQL = _top_films_sql("ASC")
 def _top_directors(spark: SparkSession, base_dir: str, by: str, name: str) -> DataFrame:
     ds = _director_sentiment(spark, base_dir).filter(F.col(by).isNotNull())
     top = top_rows(ds, [F.desc(by), F.asc("review_id")], TOP_DIRECTORS_K)
-    return store(spark, name, top.select("rank", "director", by, "review_id"))
+    return store(spark, base_dir, name, top.select("rank", "director", by, "review_id"))
 
 
 def top_directors_positive(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,22 +16,23 @@ from reelsift.plans import inputs
 from reelsift.plans.sql_parts import (CLEAN_CTE, HTML_FREE, LATEST_CTE, 
                                       no_brackets_of, no_urls_of, PRE_WORDS, TOKENS_CTE, WORDS_CTE, WS,
                                       with_ctes, word_filter_cte)
-from reelsift.session import output_path
+from reelsift.session import dataset_path
 from reelsift.sources.tables import register_view, write_and_reload, write_table
 
 TOP_WORDS_K = 20
 TOP_NGRAMS_K = 20
 
 
-def store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return write_and_reload(df, output_path(spark, name))
+def store(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the stored table ``name`` of this input folder; return the stored copy."""
+    return write_and_reload(df, dataset_path(spark, base_dir, name))
 
 
 # ---------------------------------------------------------------- latest reviews and checks
 
 def latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of every review, stored as the table the other review jobs read."""
-    return store(spark, "latest_reviews", inputs.latest(spark, base_dir))
+    return store(spark, base_dir, "latest_reviews", inputs.latest(spark, base_dir))
 
 
 LATEST_REVIEWS_SQL = with_ctes(LATEST_CTE, """
@@ -43,11 +44,11 @@ def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """First broken input rule per latest review; valid rows and quarantined rows stored apart."""
     checked = reviews.validate_reviews(
         inputs.latest(spark, base_dir, ["film_id", "posted_at", "review"]))
-    stored = store(spark, "validated_reviews", checked)
+    stored = store(spark, base_dir, "validated_reviews", checked)
     write_table(stored.filter("valid").drop("valid", "problem"),
-                output_path(spark, "clean_review_rows"))
+                dataset_path(spark, base_dir, "clean_review_rows"))
     write_table(stored.filter(~F.col("valid")).drop("valid"),
-                output_path(spark, "quarantined_reviews"))
+                dataset_path(spark, base_dir, "quarantined_reviews"))
     return stored.select("review_id", "valid", "problem")
 
 
@@ -72,14 +73,15 @@ def register_reviews_view(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- cleaning
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "clean_reviews", inputs.cleaned(spark, base_dir))
+    return store(spark, base_dir, "clean_reviews", inputs.cleaned(spark, base_dir))
 
 
 CLEAN_REVIEWS_SQL = with_ctes(CLEAN_CTE, "SELECT review_id, review_clean, label FROM clean")
 
 
 def clean_reviews_keep_case(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store(spark, "clean_reviews_keep_case", inputs.cleaned(spark, base_dir, keep_case=True))
+    cleaned = inputs.cleaned(spark, base_dir, keep_case=True)
+    return store(spark, base_dir, "clean_reviews_keep_case", cleaned)
 
 
 CLEAN_REVIEWS_KEEP_CASE_SQL = with_ctes(
@@ -158,21 +160,22 @@ def with_char_count(clean: DataFrame) -> DataFrame:
                     F.length("review_clean").cast("int").alias("char_count")))
 
 
-def _store_per_label(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _store_per_label(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Store one table per label (as the dashboard loads them) and return both, unioned."""
-    stored = store(spark, name, df)
+    stored = store(spark, base_dir, name, df)
     for label in ("positive", "negative"):
-        write_table(stored.filter(F.col("label") == label), output_path(spark, f"{name}_{label}"))
+        write_table(stored.filter(F.col("label") == label),
+                    dataset_path(spark, base_dir, f"{name}_{label}"))
     return stored
 
 
 def word_counts_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _store_per_label(spark, "word_counts",
+    return _store_per_label(spark, base_dir, "word_counts",
                             with_word_count(inputs.cleaned(spark, base_dir)))
 
 
 def char_counts_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _store_per_label(spark, "char_counts",
+    return _store_per_label(spark, base_dir, "char_counts",
                             with_char_count(inputs.cleaned(spark, base_dir)))
 
 
@@ -222,7 +225,7 @@ def _top_words(spark: SparkSession, base_dir: str, label: str | None, name: str)
     if label:
         clean = cleaning.with_label(clean, label)
     freq = words.frequencies(words.explode_words(clean))
-    return store(spark, name, words.top_k(freq, TOP_WORDS_K))
+    return store(spark, base_dir, name, words.top_k(freq, TOP_WORDS_K))
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,12 +284,14 @@ def trigram_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     freq = words.ngram_frequencies(_ngrams(spark, base_dir, 2))
-    return store(spark, "top_bigrams", words.top_k(freq, TOP_NGRAMS_K, item_col="ngram"))
+    top = words.top_k(freq, TOP_NGRAMS_K, item_col="ngram")
+    return store(spark, base_dir, "top_bigrams", top)
 
 
 def top_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     freq = words.ngram_frequencies(_ngrams(spark, base_dir, 3))
-    return store(spark, "top_trigrams", words.top_k(freq, TOP_NGRAMS_K, item_col="ngram"))
+    top = words.top_k(freq, TOP_NGRAMS_K, item_col="ngram")
+    return store(spark, base_dir, "top_trigrams", top)
 
 
 def _ngrams_cte(n: int) -> str:

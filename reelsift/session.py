@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -65,3 +66,15 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
+
+
+def dataset_key(base_dir: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    name = os.path.basename(os.path.normpath(base_dir)) or "data"
+    digest = hashlib.sha1(os.path.normpath(base_dir).encode()).hexdigest()[:8]
+    return f"{name}-{digest}"
+
+
+def dataset_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Output location for results computed from the tables in ``base_dir``."""
+    return output_path(spark, dataset_key(base_dir), *parts)
