@@ -1,0 +1,82 @@
+"""Running review counts per label over a review stream, kept with streaming state.
+
+Each review_id has a small state: the version key of its latest delivery (ingested_at,
+review, sentiment) and that delivery's label. When a micro-batch brings a newer version,
+the state moves and the operator emits a retraction of the old label (-1) and an addition
+of the new one (+1); exact repeats and older versions emit nothing. The changes of each
+micro-batch are written under ``<changes>/batch=<id>`` (replaced on replay), and the
+counts are the sums of the changes per label. Offsets and state are kept in the query
+checkpoint, so a restart neither loses nor double counts a review.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reelsift.functions.text import normalize_label
+
+STATE_SCHEMA = "ingested_at timestamp, review string, sentiment string, label string"
+CHANGE_SCHEMA = "label string, delta int"
+
+
+def _key(v: tuple) -> tuple:
+    """Sort key of a version: ingested_at, then review, then sentiment, nulls lowest."""
+    ts, review, sentiment = v[0], v[1], v[2]
+    return (ts, review is not None, review or "", sentiment is not None, sentiment or "")
+
+
+def _is_null(x) -> bool:
+    return x is None or (isinstance(x, float) and pd.isna(x))
+
+
+def track_label(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move one review's state to its latest version; emit the label change, if any."""
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        for ts, review, sentiment, label in pdf[["ingested_at", "review", "sentiment",
+                                                 "label"]].itertuples(index=False):
+            v = (ts, None if _is_null(review) else review,
+                 None if _is_null(sentiment) else sentiment, None if _is_null(label) else label)
+            if best is None or _key(v) > _key(best):
+                best = v
+    if best is not None and (old is None or _key(best) != _key(old)):
+        state.update(best)
+        rows = [] if old is None else [(old[3], -1)]
+        rows.append((best[3], 1))
+        yield pd.DataFrame(rows, columns=["label", "delta"]).astype({"delta": "int32"})
+
+
+def label_changes(stream: DataFrame) -> DataFrame:
+    """The stream of (label, delta) changes, one review_id's state at a time."""
+    rows = stream.select("review_id", "ingested_at", "review", "sentiment",
+                         normalize_label("sentiment").alias("label"))
+    return rows.groupBy("review_id").applyInPandasWithState(
+        track_label, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_label_counts(stream: DataFrame, changes_dir: str, checkpoint_dir: str,
+                       available_now: bool = True) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch={batch_id}"))
+
+    writer = (label_changes(stream).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_label_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Current count per label: the sum of its changes, labels with no reviews left out."""
+    sums = (spark.read.parquet(changes_dir).groupBy("label")
+            .agg(F.sum("delta").cast("long").alias("reviews")))
+    return sums.filter(F.col("reviews") > 0)
