@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space characters, written out so that the same class works in Java regexes
-# and in RE2 (used by the DuckDB reference queries).
+# and in RE2 (used by the DuckDB check queries).
 WHITESPACE_CHARS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )

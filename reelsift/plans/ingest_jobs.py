@@ -1,7 +1,7 @@
 """Ingestion and maintenance jobs: CSV deliveries, the edit log, dense numbering.
 
 ``*_SQL`` constants state results in DuckDB SQL over the input tables where SQL can say
-it; the CSV jobs are checked against a plain reference reader in the tests instead.
+it; the CSV jobs are checked against a plain character-by-character reader in the tests.
 """
 
 from __future__ import annotations

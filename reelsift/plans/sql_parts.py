@@ -1,9 +1,9 @@
-"""Building blocks of the DuckDB reference queries.
+"""Building blocks of the DuckDB check queries.
 
-The reference queries state what each job returns in plain SQL over the input tables
+The check queries state what each job returns in plain SQL over the input tables
 (registered as views under their table names). Tests run them in DuckDB and compare the
 rows with the Spark jobs. The fragments below are common table expressions shared by many
-of them; each job module composes its own reference query from them.
+of them; each job module composes its own check query from them.
 """
 
 from __future__ import annotations

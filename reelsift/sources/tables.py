@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Explicit schema of the two-column review CSV the original jobs load.
+# Explicit schema of a two-column review CSV file (review, sentiment).
 REVIEW_CSV_SCHEMA = T.StructType([
     T.StructField("review", T.StringType(), True),
     T.StructField("sentiment", T.StringType(), True),

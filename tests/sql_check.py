@@ -1,4 +1,4 @@
-"""Compare Spark job results with DuckDB reference queries over the same Parquet tables."""
+"""Compare Spark job results with DuckDB check queries over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from csv_reference import parse_body
+from csv_plain_reader import parse_body
 from reelsift.sources.csv_deliveries import parse_deliveries
 
 T0 = dt.datetime(2026, 7, 1)

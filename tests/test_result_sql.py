@@ -1,4 +1,4 @@
-"""Every job with a reference query returns the same rows as that query run in DuckDB."""
+"""Every job with a check query returns the same rows as that query run in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duckdb_for
+from sql_check import assert_same, duckdb_for
 
 MODULES = ["text_jobs", "sentiment_jobs", "report_jobs", "model_jobs", "ingest_jobs"]
 
@@ -38,7 +38,7 @@ def _check(spark, base_dir, module, name):
     return assert_same(df, con, getattr(mod, name.upper() + "_SQL"))
 
 
-def test_every_reference_query_is_covered():
+def test_every_check_query_is_covered():
     assert len(JOBS) >= 60
 
 
