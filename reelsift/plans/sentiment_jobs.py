@@ -410,3 +410,57 @@ def label_lexicon_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
 LABEL_LEXICON_DISAGREEMENT_SQL = with_ctes(SCORES_CTE, """
 SELECT review_id, label, neg, neu, pos, compound FROM scores
 WHERE (label = 'positive' AND compound < 0) OR (label = 'negative' AND compound > 0)""")
+
+
+# ---------------------------------------------------------------- sources and arrival delays
+
+def source_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery source: reviews, labelled shares and mean compound of latest versions.
+
+    A source can carry a large share of all reviews; the aggregate combines map-side.
+    """
+    s = inputs.scored(spark, base_dir, carry=("source",))
+    return s.groupBy("source").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+        F.count(F.when(F.col("label") == "negative", 1)).alias("negative"),
+        F.count(F.when(F.col("label").isNull(), 1)).alias("unlabelled"),
+        F.avg("compound").alias("avg_compound"))
+
+
+SOURCE_SENTIMENT_SQL = with_ctes(SCORES_CTE, """
+SELECT l.source, count(*) AS reviews,
+  count(*) FILTER (WHERE l.label = 'positive') AS positive,
+  count(*) FILTER (WHERE l.label = 'negative') AS negative,
+  count(*) FILTER (WHERE l.label IS NULL) AS unlabelled,
+  avg(s.compound) AS avg_compound
+FROM latest l JOIN scores s USING (review_id) GROUP BY l.source""")
+
+LATE_AFTER_DAYS = 30
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest reviews per UTC posting month by arrival delay: same day, within 30 days, later.
+
+    Sizes the window a streaming job must keep open for late rows.
+    """
+    lat = inputs.latest(spark, base_dir, ["posted_at"]).filter(F.col("posted_at").isNotNull())
+    delay = F.datediff(F.to_date("ingested_at"), F.to_date("posted_at"))
+    return (lat.groupBy(F.trunc(F.to_date("posted_at"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count(F.when(delay <= 0, 1)).alias("same_day"),
+                 F.count(F.when((delay > 0) & (delay <= LATE_AFTER_DAYS), 1)).alias("within_30_days"),
+                 F.count(F.when(delay > LATE_AFTER_DAYS, 1)).alias("later")))
+
+
+LATE_ARRIVAL_REPORT_SQL = with_ctes(SCORES_CTE, f"""
+, d AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', posted_at)) AS DATE) AS month,
+    date_diff('day', CAST(timezone('UTC', posted_at) AS DATE),
+              CAST(timezone('UTC', ingested_at) AS DATE)) AS delay
+  FROM latest WHERE posted_at IS NOT NULL)
+SELECT month, count(*) AS reviews,
+  count(*) FILTER (WHERE delay <= 0) AS same_day,
+  count(*) FILTER (WHERE delay > 0 AND delay <= {LATE_AFTER_DAYS}) AS within_30_days,
+  count(*) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS later
+FROM d GROUP BY month""")
