@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelsift.functions.dates import utc_date, utc_month
 from reelsift.functions.text import clean_text
 from reelsift.operators import mentions, words
 from reelsift.plans import inputs
@@ -299,7 +300,7 @@ def monthly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     s = inputs.scored(spark, base_dir, carry=("posted_at",)).filter(
         F.col("posted_at").isNotNull() & F.col("label").isNotNull()
         & F.col("compound").isNotNull())
-    month = F.trunc(F.to_date(F.col("posted_at")), "month").alias("month")
+    month = utc_month("posted_at").alias("month")
     return s.groupBy(month, "label").agg(F.count(F.lit(1)).alias("reviews"),
                                          F.avg("compound").alias("avg_compound"))
 
@@ -445,8 +446,8 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Sizes the window a streaming job must keep open for late rows.
     """
     lat = inputs.latest(spark, base_dir, ["posted_at"]).filter(F.col("posted_at").isNotNull())
-    delay = F.datediff(F.to_date("ingested_at"), F.to_date("posted_at"))
-    return (lat.groupBy(F.trunc(F.to_date("posted_at"), "month").alias("month"))
+    delay = F.datediff(utc_date("ingested_at"), utc_date("posted_at"))
+    return (lat.groupBy(utc_month("posted_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count(F.when(delay <= 0, 1)).alias("same_day"),
                  F.count(F.when((delay > 0) & (delay <= LATE_AFTER_DAYS), 1)).alias("within_30_days"),
