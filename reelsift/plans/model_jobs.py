@@ -8,6 +8,8 @@ deduplication and cleaning for each pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,18 +123,27 @@ def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test metrics of the three classifiers trained on one split, stored as a table."""
+    """Test metrics of the three classifiers trained on one split, stored as a table.
+
+    The three fits are independent, so they are submitted from three driver threads and
+    Spark schedules their jobs side by side; each thread materialises its own metrics row.
+    """
     p = _Prepared(spark, base_dir)
-    preds = {
-        "Logistic Regression": classify.predict_pipeline(_fit_lr(spark, p), p.test),
-        "Naive Bayes": _predict_nb(p, _fit_nb(spark, p)),
-        "Random Forest": classify.predict_pipeline(_fit_rf(spark, p), p.test),
-    }
-    table = None
-    for name in CLASSIFIERS:
-        m = metrics.classification_metrics(preds[name]).select(
-            F.lit(name).alias("classifier"), "accuracy", "f1", "precision", "recall")
-        table = m if table is None else table.unionByName(m)
+
+    def evaluate(name: str) -> tuple:
+        if name == "Logistic Regression":
+            preds = classify.predict_pipeline(_fit_lr(spark, p), p.test)
+        elif name == "Naive Bayes":
+            preds = _predict_nb(p, _fit_nb(spark, p))
+        else:
+            preds = classify.predict_pipeline(_fit_rf(spark, p), p.test)
+        m = metrics.classification_metrics(preds).first()
+        return (name, m.accuracy, m.f1, m.precision, m.recall)
+
+    with ThreadPoolExecutor(max_workers=len(CLASSIFIERS)) as pool:
+        rows = list(pool.map(evaluate, CLASSIFIERS))
+    table = spark.createDataFrame(
+        rows, "classifier string, accuracy double, f1 double, precision double, recall double")
     return store(spark, base_dir, "classifier_comparison", table)
 
 
