@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.text import clean_text
-from reelsift.operators.cleaning import clean_reviews, stopword_list
+from reelsift.operators.cleaning import Stopwords, clean_reviews, stopword_list, with_clean_text
 from reelsift.operators.mentions import EXTRACTORS
 from reelsift.operators.reviews import latest_reviews
 from reelsift.operators.sentiment import sentiment_scores
@@ -25,7 +24,7 @@ def latest(spark: SparkSession, base_dir: str, columns: list[str] | None = None)
     return latest_reviews(raw_reviews(spark, base_dir), columns)
 
 
-def stopwords(spark: SparkSession, base_dir: str) -> list[str]:
+def stopwords(spark: SparkSession, base_dir: str) -> Stopwords:
     return stopword_list(read_table(spark, base_dir, "stopwords"))
 
 
@@ -57,7 +56,7 @@ def scored(spark: SparkSession, base_dir: str, carry: tuple[str, ...] = ()) -> D
     """
     lat = latest(spark, base_dir, ["review", *[c for c in carry if c not in EXTRACTORS]])
     extra = [EXTRACTORS[c]("review").alias(c) if c in EXTRACTORS else F.col(c) for c in carry]
-    clean = lat.select("review_id",
-                       clean_text("review", stopwords(spark, base_dir)).alias("review_clean"),
-                       "label", *extra)
-    return sentiment_scores(clean, lexicon(spark, base_dir))
+    rows = lat.select("review_id", "review", "label", *extra)
+    clean = with_clean_text(rows, stopwords(spark, base_dir))
+    return sentiment_scores(clean.select("review_id", "review_clean", "label", *carry),
+                            lexicon(spark, base_dir))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.dates import utc_date, utc_month
-from reelsift.functions.text import clean_text
 from reelsift.operators import mentions, words
+from reelsift.operators.cleaning import with_clean_text
 from reelsift.plans import inputs
 from reelsift.plans.sql_parts import MENTIONS_CTE, SCORED_MENTIONS_CTE, SCORES_CTE, with_ctes
 from reelsift.plans.text_jobs import store
@@ -339,8 +339,8 @@ def top_words_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lat = inputs.latest(spark, base_dir, ["film_id", "review"]).filter(
         F.col("film_id").isNotNull())
-    clean = lat.select("review_id", "film_id",
-                       clean_text("review", inputs.stopwords(spark, base_dir)).alias("review_clean"))
+    clean = with_clean_text(lat.select("review_id", "film_id", "review"),
+                            inputs.stopwords(spark, base_dir))
     exploded = (clean.select("film_id", F.explode_outer(F.split("review_clean", " ")).alias("word"))
                 .filter(F.col("word").isNotNull() & (F.col("word") != "")))
     freq = exploded.groupBy("film_id", "word").agg(F.count(F.lit(1)).alias("count"))
