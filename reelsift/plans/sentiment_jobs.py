@@ -465,3 +465,59 @@ SELECT month, count(*) AS reviews,
   count(*) FILTER (WHERE delay > 0 AND delay <= {LATE_AFTER_DAYS}) AS within_30_days,
   count(*) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS later
 FROM d GROUP BY month""")
+
+
+# ---------------------------------------------------------------- catalogue and users
+
+def film_catalogue_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews whose extracted director differs from the catalogue director of their film.
+
+    Only reviews that name a director and whose film has one in the catalogue are compared.
+    The catalogue (one row per film) is broadcast when its size allows.
+    """
+    lat = inputs.latest(spark, base_dir, ["film_id", "review"])
+    named = (mentions.with_mentions(lat.filter(F.col("film_id").isNotNull()), ["director"])
+             .filter(F.col("director").isNotNull())
+             .select("review_id", "film_id", F.col("director").alias("mentioned_director")))
+    catalogue = (inputs.films(spark, base_dir).filter(F.col("director").isNotNull())
+                 .select("film_id", F.col("director").alias("catalogue_director")))
+    if catalogue.count() <= MAX_BROADCAST_FILMS:
+        catalogue = F.broadcast(catalogue)
+    return (named.join(catalogue, "film_id")
+            .filter(F.col("mentioned_director") != F.col("catalogue_director"))
+            .select("review_id", "film_id", "mentioned_director", "catalogue_director"))
+
+
+FILM_CATALOGUE_MISMATCH_SQL = with_ctes(MENTIONS_CTE, """
+SELECT d.review_id, l.film_id, d.director AS mentioned_director,
+  f.director AS catalogue_director
+FROM directors d JOIN latest l USING (review_id) JOIN films f ON f.film_id = l.film_id
+WHERE f.director IS NOT NULL AND d.director <> f.director""")
+
+
+def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: latest reviews, labelled counts, mean compound and posting span.
+
+    Sorted with the most active users first. One user may write a large share of all
+    reviews; the per-user aggregate combines map-side.
+    """
+    s = inputs.scored(spark, base_dir, carry=("user_id", "posted_at")).filter(
+        F.col("user_id").isNotNull())
+    per_user = s.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+        F.count(F.when(F.col("label") == "negative", 1)).alias("negative"),
+        F.avg("compound").alias("avg_compound"),
+        F.min("posted_at").alias("first_posted"),
+        F.max("posted_at").alias("last_posted"))
+    return per_user.orderBy(F.desc("reviews"), F.asc("user_id"))
+
+
+USER_ACTIVITY_SQL = with_ctes(SCORES_CTE, """
+SELECT l.user_id, count(*) AS reviews,
+  count(*) FILTER (WHERE l.label = 'positive') AS positive,
+  count(*) FILTER (WHERE l.label = 'negative') AS negative,
+  avg(s.compound) AS avg_compound, min(l.posted_at) AS first_posted,
+  max(l.posted_at) AS last_posted
+FROM latest l JOIN scores s USING (review_id)
+WHERE l.user_id IS NOT NULL GROUP BY l.user_id ORDER BY 2 DESC, 1""")
