@@ -21,9 +21,11 @@ def stopword_list(stopwords: DataFrame, column: str = "word",
                   max_inline: int = MAX_STOPWORDS) -> Stopwords:
     """The stopwords, lowercased and distinct: a list when small, else a one-column table."""
     words = stopwords.select(F.lower(F.col(column)).alias("word")).filter(F.col("word").isNotNull())
-    if words.count() > max_inline:
+    # At most max_inline + 1 rows reach the driver, however large the table is.
+    head = words.limit(max_inline + 1).collect()
+    if len(head) > max_inline:
         return words.distinct()
-    return sorted({r[0] for r in words.collect()})
+    return sorted({r[0] for r in head})
 
 
 def with_word_filter(df: DataFrame, text: Column, stopwords: Stopwords, out_col: str,

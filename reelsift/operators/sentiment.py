@@ -44,13 +44,17 @@ MAX_MODIFIERS = 10_000
 
 
 def modifier_lists(lexicon: DataFrame) -> dict[str, list[str]]:
-    """Boosters, dampeners and negators of a lexicon table (word, valence, kind)."""
+    """Boosters, dampeners and negators of a lexicon table (word, valence, kind).
+
+    At most ``MAX_MODIFIERS + 1`` rows are read back; a larger modifier list is refused,
+    since modifiers are inlined into the scoring expression.
+    """
     mods = lexicon.filter(F.col("kind").isin("booster", "dampener", "negator"))
-    n = mods.count()
-    if n > MAX_MODIFIERS:
-        raise ValueError(f"{n} modifier words; at most {MAX_MODIFIERS} are supported")
+    rows = mods.select("word", "kind").limit(MAX_MODIFIERS + 1).collect()
+    if len(rows) > MAX_MODIFIERS:
+        raise ValueError(f"more than {MAX_MODIFIERS} modifier words are not supported")
     out: dict[str, list[str]] = {"booster": [], "dampener": [], "negator": []}
-    for word, kind in mods.select("word", "kind").collect():
+    for word, kind in rows:
         out[kind].append(word)
     return {k: sorted(v) for k, v in out.items()}
 
@@ -75,8 +79,8 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
     mods = mods if mods is not None else modifier_lists(lexicon)
     words = (lexicon.filter(F.col("kind") == "word")
              .select(F.col("word").alias("t"), F.col("valence").cast("double").alias("valence")))
-    n_words = words.count()
-    if n_words <= MAX_BROADCAST_LEXICON:
+    # Broadcast only a lexicon of bounded size: counting stops past the limit.
+    if words.limit(MAX_BROADCAST_LEXICON + 1).count() <= MAX_BROADCAST_LEXICON:
         words = F.broadcast(words)
 
     extra = [c for c in clean.columns if c != "review_id"]
