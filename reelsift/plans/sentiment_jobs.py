@@ -380,7 +380,7 @@ def genre_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("compound").alias("compound_n"))
     genres = inputs.films(spark, base_dir).select(
         "film_id", F.explode("genres").alias("genre")).filter(F.col("genre").isNotNull())
-    if genres.count() <= MAX_BROADCAST_FILMS:
+    if genres.limit(MAX_BROADCAST_FILMS + 1).count() <= MAX_BROADCAST_FILMS:
         genres = F.broadcast(genres)
     return (per_film.join(genres, "film_id")
             .groupBy("genre")
@@ -481,7 +481,7 @@ def film_catalogue_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("review_id", "film_id", F.col("director").alias("mentioned_director")))
     catalogue = (inputs.films(spark, base_dir).filter(F.col("director").isNotNull())
                  .select("film_id", F.col("director").alias("catalogue_director")))
-    if catalogue.count() <= MAX_BROADCAST_FILMS:
+    if catalogue.limit(MAX_BROADCAST_FILMS + 1).count() <= MAX_BROADCAST_FILMS:
         catalogue = F.broadcast(catalogue)
     return (named.join(catalogue, "film_id")
             .filter(F.col("mentioned_director") != F.col("catalogue_director"))
