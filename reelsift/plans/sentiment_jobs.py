@@ -25,9 +25,6 @@ DIRECTOR_TERMS_K = 100
 TOP_MENTIONED_FILMS_K = 10
 TOP_WORDS_PER_FILM_K = 10
 
-SCORE_COLUMNS = ["review_id", "review_clean", "label", "neg", "neu", "pos", "compound"]
-
-
 def round_half_up(c, digits: int):
     """Round half up to ``digits`` decimals (2.675 gives 2.68)."""
     return F.round(c, digits)
