@@ -122,4 +122,5 @@ def build_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store every dashboard table; returns each table's row count."""
     return build_dashboard_tables(spark, base_dir, dataset_path(spark, base_dir, "dashboard"))

@@ -23,6 +23,7 @@ CLASSIFIERS = ["Logistic Regression", "Naive Bayes", "Random Forest"]
 
 
 def encode_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned reviews with the label as an integer class (1, 0 or null)."""
     return classify.encode_label(inputs.cleaned(spark, base_dir)).select(
         "review_id", "review_clean", "label")
 
@@ -61,6 +62,7 @@ FROM lt JOIN vocab USING (term) GROUP BY review_id, term_index, term""")
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeatable train/test side of every labelled review (about 70/30)."""
     enc = classify.encode_label(inputs.cleaned(spark, base_dir)).filter(F.col("label").isNotNull())
     return classify.split_sides(enc.select("review_id", "label"))
 
@@ -108,16 +110,19 @@ def _predict_nb(p: _Prepared, nb) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train logistic regression on the training reviews; predict the test reviews."""
     p = _Prepared(spark, base_dir)
     return classify.predict_pipeline(_fit_lr(spark, p), p.test)
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a 100-tree random forest on the training reviews; predict the test reviews."""
     p = _Prepared(spark, base_dir)
     return classify.predict_pipeline(_fit_rf(spark, p), p.test)
 
 
 def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train multinomial naive Bayes on the training reviews; predict the test reviews."""
     p = _Prepared(spark, base_dir)
     return _predict_nb(p, _fit_nb(spark, p))
 

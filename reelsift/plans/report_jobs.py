@@ -38,11 +38,13 @@ def _length_histogram(df: DataFrame, col: str, width: int) -> DataFrame:
 
 
 def word_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per label in 25-word bins of cleaned length."""
     return _length_histogram(with_word_count(inputs.cleaned(spark, base_dir)), "word_count",
                              WORD_BIN)
 
 
 def char_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per label in 200-character bins of cleaned length."""
     return _length_histogram(with_char_count(inputs.cleaned(spark, base_dir)), "char_count",
                              CHAR_BIN)
 
@@ -70,16 +72,19 @@ def _score_histogram(scores: DataFrame, col: str, units: int, per_bin: int, widt
 
 
 def pos_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per 0.05-wide bin of non-zero pos scores."""
     return _score_histogram(inputs.scores(spark, base_dir), "pos", 1000, SCORE_BIN_THOUSANDTHS,
                             0.05, nonzero=True)
 
 
 def neg_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per 0.05-wide bin of non-zero neg scores."""
     return _score_histogram(inputs.scores(spark, base_dir), "neg", 1000, SCORE_BIN_THOUSANDTHS,
                             0.05, nonzero=True)
 
 
 def compound_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored reviews per 0.1-wide bin of the compound score."""
     return _score_histogram(inputs.scores(spark, base_dir), "compound", 10000,
                             COMPOUND_BIN_TEN_THOUSANDTHS, 0.1, nonzero=False)
 
@@ -116,6 +121,7 @@ FROM word_counts w JOIN char_counts c USING (review_id) GROUP BY w.label""")
 
 
 def average_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean pos and neg lexicon scores over all scored reviews, 2 decimals."""
     s = inputs.scores(spark, base_dir).filter(F.col("pos").isNotNull() & F.col("neg").isNotNull())
     return s.agg(F.round(F.avg("pos"), 2).alias("avg_pos"), F.round(F.avg("neg"), 2).alias("avg_neg"))
 
@@ -131,10 +137,12 @@ def _term_weights(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
 
 
 def term_weights_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 500 most frequent words of positive reviews, weighted."""
     return _term_weights(spark, base_dir, "positive")
 
 
 def term_weights_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 500 most frequent words of negative reviews, weighted."""
     return _term_weights(spark, base_dir, "negative")
 
 
@@ -153,7 +161,7 @@ TERM_WEIGHTS_NEGATIVE_SQL = _term_weights_sql("negative")
 
 # ---------------------------------------------------------------- lexicon rule as a classifier
 
-def lexicon_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+def _lexicon_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """(label, prediction) per labelled review: 1 for positive, prediction 1 if compound > 0."""
     s = inputs.scores(spark, base_dir).filter(F.col("label").isNotNull())
     return s.select(F.when(F.col("label") == "positive", 1).otherwise(0).alias("label"),
@@ -161,15 +169,18 @@ def lexicon_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.confusion_counts(lexicon_predictions(spark, base_dir))
+    """Labelled reviews per (label, lexicon prediction) pair."""
+    return metrics.confusion_counts(_lexicon_predictions(spark, base_dir))
 
 
 def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.classification_metrics(lexicon_predictions(spark, base_dir))
+    """Accuracy and weighted F1, precision, recall of the lexicon rule."""
+    return metrics.classification_metrics(_lexicon_predictions(spark, base_dir))
 
 
 def area_under_roc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.area_under_roc(lexicon_predictions(spark, base_dir))
+    """ROC area of the lexicon rule's hard 0/1 predictions against the labels."""
+    return metrics.area_under_roc(_lexicon_predictions(spark, base_dir))
 
 
 PREDICTIONS_CTE = SCORES_CTE + """,

@@ -39,16 +39,19 @@ def top_rows(df: DataFrame, order: list, k: int) -> DataFrame:
 # ---------------------------------------------------------------- mention tables
 
 def rating_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews with a valid 'N/10' rating in their text, stored as a table."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
     return store(spark, base_dir, "rating_mentions", found)
 
 
 def film_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews naming a quoted film title after a cue word, stored as a table."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "title")
     return store(spark, base_dir, "film_mentions", found)
 
 
 def director_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews naming a director after 'directed by', stored as a table."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
     return store(spark, base_dir, "director_mentions", found)
 
@@ -59,6 +62,7 @@ DIRECTOR_MENTIONS_SQL = with_ctes(MENTIONS_CTE, "SELECT * FROM directors")
 
 
 def director_mention_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of reviews whose text names a director."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
     return found.agg(F.count(F.lit(1)).alias("reviews"))
 
@@ -78,6 +82,7 @@ RATING_DISTRIBUTION_SQL = with_ctes(
 
 
 def average_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean extracted reviewer rating, rounded half up to 2 decimals."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "rating")
     return found.agg(round_half_up(F.avg("rating"), 2).alias("avg_rating"))
 
@@ -86,6 +91,7 @@ AVERAGE_RATING_SQL = with_ctes(MENTIONS_CTE, "SELECT round(avg(rating), 2) AS av
 
 
 def term_weights_director(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 most frequent words of director names, weighted."""
     found = mentions.mentions(inputs.latest(spark, base_dir, ["review"]), "director")
     freq = words.frequencies(mentions.name_words(found))
     return words.term_weights(freq, DIRECTOR_TERMS_K)
@@ -101,6 +107,7 @@ SELECT term, count, count / max(count) OVER () AS weight FROM freq""")
 # ---------------------------------------------------------------- scores and rankings
 
 def sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon neg, neu, pos and compound scores of every review, stored."""
     return store(spark, base_dir, "sentiment_scores", inputs.scores(spark, base_dir))
 
 
@@ -114,10 +121,12 @@ def _top_reviews(spark: SparkSession, base_dir: str, by: str, name: str) -> Data
 
 
 def top_reviews_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 reviews with the highest pos score, stored."""
     return _top_reviews(spark, base_dir, "pos", "top_reviews_positive")
 
 
 def top_reviews_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 reviews with the highest neg score, stored."""
     return _top_reviews(spark, base_dir, "neg", "top_reviews_negative")
 
 
@@ -160,10 +169,12 @@ def _director_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def film_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each title-naming review with its pos, neg and compound scores."""
     return _film_sentiment(spark, base_dir)
 
 
 def director_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each director-naming review with its pos and neg scores."""
     return _director_sentiment(spark, base_dir)
 
 
@@ -187,10 +198,12 @@ def _top_films(spark: SparkSession, base_dir: str, ascending: bool, name: str) -
 
 
 def top_films_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 title-naming reviews with the highest compound score, stored."""
     return _top_films(spark, base_dir, False, "top_films_positive")
 
 
 def top_films_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 title-naming reviews with the lowest compound score, stored."""
     return _top_films(spark, base_dir, True, "top_films_negative")
 
 
@@ -213,10 +226,12 @@ def _top_directors(spark: SparkSession, base_dir: str, by: str, name: str) -> Da
 
 
 def top_directors_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 director-naming reviews with the highest pos score, stored."""
     return _top_directors(spark, base_dir, "pos", "top_directors_positive")
 
 
 def top_directors_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 director-naming reviews with the highest neg score, stored."""
     return _top_directors(spark, base_dir, "neg", "top_directors_negative")
 
 
@@ -279,6 +294,7 @@ GROUP BY l.film_id, f.title""")
 
 
 def director_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean scores per extracted director name."""
     s = inputs.scored(spark, base_dir, carry=("director",)).filter(F.col("director").isNotNull())
     return s.groupBy("director").agg(
         F.count(F.lit(1)).alias("reviews"),

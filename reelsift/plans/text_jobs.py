@@ -73,6 +73,7 @@ def register_reviews_view(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- cleaning
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned, lowercased review text, stored as a table."""
     return store(spark, base_dir, "clean_reviews", inputs.cleaned(spark, base_dir))
 
 
@@ -80,6 +81,7 @@ CLEAN_REVIEWS_SQL = with_ctes(CLEAN_CTE, "SELECT review_id, review_clean, label
 
 
 def clean_reviews_keep_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned review text with each kept word in its original case."""
     cleaned = inputs.cleaned(spark, base_dir, keep_case=True)
     return store(spark, base_dir, "clean_reviews_keep_case", cleaned)
 
@@ -91,6 +93,7 @@ FROM latest l JOIN kept k USING (review_id)""")
 
 
 def strip_html(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw review text with markup removed and common entities decoded."""
     return cleaning.strip_html_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
@@ -98,6 +101,7 @@ STRIP_HTML_SQL = with_ctes(LATEST_CTE, f"SELECT review_id, {HTML_FREE} AS html_f
 
 
 def strip_brackets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw review text with square-bracketed spans removed."""
     return cleaning.strip_bracket_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
@@ -106,6 +110,7 @@ STRIP_BRACKETS_SQL = with_ctes(
 
 
 def strip_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw review text with web links removed."""
     return cleaning.strip_url_reviews(inputs.latest(spark, base_dir, ["review"]))
 
 
@@ -114,6 +119,7 @@ STRIP_URLS_SQL = with_ctes(
 
 
 def drop_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Letters-only, non-stopword words of the raw review, lowercased."""
     return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir, ["review"]),
                                           inputs.stopwords(spark, base_dir))
 
@@ -123,6 +129,7 @@ DROP_STOPWORDS_SQL = with_ctes(LATEST_CTE + "," + word_filter_cte("kept", "lates
 
 
 def drop_stopwords_keep_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Letters-only, non-stopword words of the raw review, case kept."""
     return cleaning.drop_stopword_reviews(inputs.latest(spark, base_dir, ["review"]),
                                           inputs.stopwords(spark, base_dir), keep_case=True)
 
@@ -133,10 +140,12 @@ DROP_STOPWORDS_KEEP_CASE_SQL = with_ctes(
 
 
 def only_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned reviews labelled positive."""
     return cleaning.with_label(inputs.cleaned(spark, base_dir), "positive")
 
 
 def only_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned reviews labelled negative."""
     return cleaning.with_label(inputs.cleaned(spark, base_dir), "negative")
 
 
@@ -170,11 +179,13 @@ def _store_per_label(spark: SparkSession, base_dir: str, name: str, df: DataFram
 
 
 def word_counts_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per cleaned review; stored once and once per label."""
     return _store_per_label(spark, base_dir, "word_counts",
                             with_word_count(inputs.cleaned(spark, base_dir)))
 
 
 def char_counts_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Characters per cleaned review; stored once and once per label."""
     return _store_per_label(spark, base_dir, "char_counts",
                             with_char_count(inputs.cleaned(spark, base_dir)))
 
@@ -195,6 +206,7 @@ CHAR_COUNTS_BY_LABEL_SQL = with_ctes(WORD_COUNTS_CTE, "SELECT * FROM char_counts
 # ---------------------------------------------------------------- words
 
 def explode_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per word occurrence of the cleaned reviews, with its position."""
     return words.explode_words(inputs.cleaned(spark, base_dir))
 
 
@@ -207,6 +219,7 @@ FROM (SELECT review_id, unnest(w) AS word, unnest(range(len(w))) AS pos
 
 
 def total_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of word occurrences across the cleaned reviews."""
     return words.total_count(words.explode_words(inputs.cleaned(spark, base_dir)))
 
 
@@ -214,6 +227,7 @@ TOTAL_WORDS_SQL = with_ctes(WORDS_CTE, "SELECT count(*) AS total FROM words")
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every distinct cleaned word."""
     return words.frequencies(words.explode_words(inputs.cleaned(spark, base_dir)))
 
 
@@ -229,14 +243,17 @@ def _top_words(spark: SparkSession, base_dir: str, label: str | None, name: str)
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent cleaned words, stored as a table."""
     return _top_words(spark, base_dir, None, "top_words")
 
 
 def top_words_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent words of positive reviews, stored."""
     return _top_words(spark, base_dir, "positive", "top_words_positive")
 
 
 def top_words_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent words of negative reviews, stored."""
     return _top_words(spark, base_dir, "negative", "top_words_negative")
 
 
@@ -256,6 +273,7 @@ TOP_WORDS_NEGATIVE_SQL = _top_words_sql("negative")
 # ---------------------------------------------------------------- tokens and n-grams
 
 def tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token list of each cleaned review, empty pieces kept."""
     return words.tokenize(inputs.cleaned(spark, base_dir))
 
 
@@ -267,28 +285,34 @@ def _ngrams(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
 
 
 def bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered bigrams of each cleaned review."""
     return _ngrams(spark, base_dir, 2)
 
 
 def trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered trigrams of each cleaned review."""
     return _ngrams(spark, base_dir, 3)
 
 
 def bigram_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every bigram across the cleaned reviews."""
     return words.ngram_frequencies(_ngrams(spark, base_dir, 2))
 
 
 def trigram_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every trigram across the cleaned reviews."""
     return words.ngram_frequencies(_ngrams(spark, base_dir, 3))
 
 
 def top_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent bigrams, stored as a table."""
     freq = words.ngram_frequencies(_ngrams(spark, base_dir, 2))
     top = words.top_k(freq, TOP_NGRAMS_K, item_col="ngram")
     return store(spark, base_dir, "top_bigrams", top)
 
 
 def top_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent trigrams, stored as a table."""
     freq = words.ngram_frequencies(_ngrams(spark, base_dir, 3))
     top = words.top_k(freq, TOP_NGRAMS_K, item_col="ngram")
     return store(spark, base_dir, "top_trigrams", top)
