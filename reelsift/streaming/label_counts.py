@@ -22,12 +22,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelsift.functions.text import normalize_label
 
-STATE_SCHEMA = "ingested_at timestamp, review string, sentiment string, label string"
+# The version time is kept as epoch microseconds, so no time-zone conversion touches it.
+STATE_SCHEMA = "ingested_us long, review string, sentiment string, label string"
 CHANGE_SCHEMA = "label string, delta int"
 
 
 def _key(v: tuple) -> tuple:
-    """Sort key of a version: ingested_at, then review, then sentiment, nulls lowest."""
+    """Sort key of a version: ingested time, then review, then sentiment, nulls lowest."""
     ts, review, sentiment = v[0], v[1], v[2]
     return (ts, review is not None, review or "", sentiment is not None, sentiment or "")
 
@@ -42,9 +43,9 @@ def track_label(key: tuple, batches: Iterator[pd.DataFrame],
     old = state.get if state.exists else None
     best = old
     for pdf in batches:
-        for ts, review, sentiment, label in pdf[["ingested_at", "review", "sentiment",
+        for ts, review, sentiment, label in pdf[["ingested_us", "review", "sentiment",
                                                  "label"]].itertuples(index=False):
-            v = (ts, None if _is_null(review) else review,
+            v = (int(ts), None if _is_null(review) else review,
                  None if _is_null(sentiment) else sentiment, None if _is_null(label) else label)
             if best is None or _key(v) > _key(best):
                 best = v
@@ -57,8 +58,8 @@ def track_label(key: tuple, batches: Iterator[pd.DataFrame],
 
 def label_changes(stream: DataFrame) -> DataFrame:
     """The stream of (label, delta) changes, one review_id's state at a time."""
-    rows = stream.select("review_id", "ingested_at", "review", "sentiment",
-                         normalize_label("sentiment").alias("label"))
+    rows = stream.select("review_id", F.unix_micros("ingested_at").alias("ingested_us"),
+                         "review", "sentiment", normalize_label("sentiment").alias("label"))
     return rows.groupBy("review_id").applyInPandasWithState(
         track_label, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
