@@ -43,3 +43,15 @@ def test_matches_spark_evaluator(spark):
                      ("recall", "weightedRecall"), ("accuracy", "accuracy")]:
         ref = MulticlassClassificationEvaluator(metricName=ev).evaluate(df)
         assert abs(getattr(ours, name) - ref) < 1e-6
+
+
+def test_auc_matches_spark_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    df = preds(spark, EXAMPLE).select(F.col("label").cast("double"),
+                                      F.col("prediction").cast("double").alias("raw"))
+    ref = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
+                                        metricName="areaUnderROC").evaluate(df)
+    ours = metrics.area_under_roc(preds(spark, EXAMPLE)).first().auc
+    assert abs(ours - ref) < 1e-9
