@@ -80,3 +80,11 @@ def test_count_vectorize_sums_to_token_counts(spark, data_root):
     for r in toks:
         if r.tokens:
             assert per_review[r.review_id] == len(r.tokens)
+
+
+def test_forest_on_frequent_terms_only(spark, data_root):
+    p = model_jobs._Prepared(spark, os.path.join(data_root, "sf0.01"))
+    model = classify.fit_random_forest(p.train, p.terms, max_terms=2000)
+    assert model.stages[0].vocabulary == p.terms[:2000]
+    preds = classify.predict_pipeline(model, p.test)
+    assert preds.count() == p.test.count()
