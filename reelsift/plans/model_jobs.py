@@ -155,11 +155,19 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save each fitted model with its vocabulary, reload it in a new session, compare."""
     p = _Prepared(spark, base_dir)
-    lr, rf = _fit_lr(spark, p), _fit_rf(spark, p)
-    nb_model, nb_priors = classify.fit_naive_bayes(classify.term_counts(p.train, p.vocab),
-                                                   p.train.select("review_id", "label"))
     nb_path = dataset_path(spark, base_dir, "models", "naive_bayes")
-    classify.save_naive_bayes(nb_model, nb_priors, nb_path)
+
+    def fit_nb():
+        model, priors = classify.fit_naive_bayes(classify.term_counts(p.train, p.vocab),
+                                                 p.train.select("review_id", "label"))
+        classify.save_naive_bayes(model, priors, nb_path)
+        return model, priors
+
+    # The three fits are independent; Spark runs their jobs side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        lr_f, rf_f, nb_f = (pool.submit(_fit_lr, spark, p), pool.submit(_fit_rf, spark, p),
+                            pool.submit(fit_nb))
+        lr, rf, (nb_model, nb_priors) = lr_f.result(), rf_f.result(), nb_f.result()
 
     other = spark.newSession()
     test = other.read.parquet(dataset_path(spark, base_dir, "labelled_tokens")).filter(
