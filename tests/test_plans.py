@@ -49,3 +49,26 @@ def test_leaderboard_aggregates_before_joining_titles(no_aqe, data_root):
     plan = executed_plan(sentiment_jobs.film_leaderboard(no_aqe, base))
     join_at = plan.index("BroadcastHashJoin")
     assert "partial_count" in plan[join_at:]
+
+
+def test_edit_merge_reuses_both_partitionings(no_aqe, data_root):
+    from reelsift.operators import reviews
+    from reelsift.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.001")
+    merged = reviews.apply_review_edits(
+        inputs.latest(no_aqe, base, ["film_id", "user_id", "posted_at", "review"]),
+        read_table(no_aqe, base, "review_edits"))
+    plan = executed_plan(merged)
+    assert "FullOuter" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_csv_parsing_stays_in_the_jvm(no_aqe, data_root):
+    from reelsift.sources.csv_deliveries import parse_deliveries
+    from reelsift.sources.tables import read_table
+
+    good, bad = parse_deliveries(read_table(no_aqe, os.path.join(data_root, "sf0.001"),
+                                            "review_csv_files"))
+    for df in (good, bad):
+        plan = executed_plan(df)
+        assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
