@@ -534,3 +534,55 @@ SELECT l.user_id, count(*) AS reviews,
   max(l.posted_at) AS last_posted
 FROM latest l JOIN scores s USING (review_id)
 WHERE l.user_id IS NOT NULL GROUP BY l.user_id ORDER BY 2 DESC, 1""")
+
+
+# ---------------------------------------------------------------- trends and lengths per film
+
+def genre_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews and mean compound per film genre and UTC posting month.
+
+    Sums are taken per (film, month) first, so a very popular film adds one row per month
+    before the per-film sums meet the catalogue's genres.
+    """
+    s = inputs.scored(spark, base_dir, carry=("film_id", "posted_at")).filter(
+        F.col("film_id").isNotNull() & F.col("posted_at").isNotNull())
+    per_film = s.groupBy("film_id", utc_month("posted_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("compound").alias("compound_sum"), F.count("compound").alias("compound_n"))
+    genres = inputs.films(spark, base_dir).select(
+        "film_id", F.explode("genres").alias("genre")).filter(F.col("genre").isNotNull())
+    if genres.limit(MAX_BROADCAST_FILMS + 1).count() <= MAX_BROADCAST_FILMS:
+        genres = F.broadcast(genres)
+    return (per_film.join(genres, "film_id")
+            .groupBy("genre", "month")
+            .agg(F.sum("reviews").alias("reviews"),
+                 (F.sum("compound_sum") / F.sum("compound_n")).alias("avg_compound")))
+
+
+GENRE_TREND_SQL = with_ctes(SCORES_CTE, """
+, fg AS (SELECT film_id, unnest(genres) AS genre FROM films)
+SELECT fg.genre, CAST(date_trunc('month', timezone('UTC', l.posted_at)) AS DATE) AS month,
+  count(*) AS reviews, sum(s.compound) / count(s.compound) AS avg_compound
+FROM latest l JOIN scores s USING (review_id) JOIN fg ON fg.film_id = l.film_id
+WHERE fg.genre IS NOT NULL AND l.posted_at IS NOT NULL
+GROUP BY 1, 2""")
+
+FILM_QUANTILE_ACCURACY = 10_000
+
+
+def film_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of words per cleaned review, per film.
+
+    percentile_approx keeps a bounded sketch per film, so the film with a large share of
+    the reviews needs no more memory than the others.
+    """
+    lat = inputs.latest(spark, base_dir, ["film_id", "review"]).filter(
+        F.col("film_id").isNotNull())
+    clean = with_clean_text(lat.select("review_id", "film_id", "review"),
+                            inputs.stopwords(spark, base_dir))
+    words_per = F.size(F.split("review_clean", " "))
+    q = F.percentile_approx(words_per, [0.5, 0.9], FILM_QUANTILE_ACCURACY)
+    return (clean.filter(F.col("review_clean").isNotNull())
+            .groupBy("film_id").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
+            .select("film_id", "reviews", F.col("q")[0].cast("int").alias("q50"),
+                    F.col("q")[1].cast("int").alias("q90")))

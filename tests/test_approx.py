@@ -35,3 +35,26 @@ def test_quantiles(spark, data_root):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_film_length_quantiles(spark, data_root):
+    from reelsift.plans import sentiment_jobs
+
+    base = os.path.join(data_root, "sf0.01")
+    got = {r.film_id: r for r in sentiment_jobs.film_length_quantiles(spark, base).collect()}
+    lat = text_jobs.inputs.latest(spark, base, ["film_id", "review"])
+    clean = text_jobs.inputs.cleaned(spark, base).join(lat.select("review_id", "film_id"),
+                                                       "review_id")
+    per_film = {}
+    for r in clean.filter(F.col("film_id").isNotNull() & F.col("review_clean").isNotNull()) \
+            .select("film_id", F.size(F.split("review_clean", " ")).alias("n")).collect():
+        per_film.setdefault(r.film_id, []).append(r.n)
+    assert set(got) == set(per_film)
+    for film, values in per_film.items():
+        values.sort()
+        n = len(values)
+        assert got[film].reviews == n
+        for p, v in ((0.5, got[film].q50), (0.9, got[film].q90)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
