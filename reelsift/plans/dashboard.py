@@ -8,6 +8,8 @@ instead of recomputing the text pipeline.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from reelsift.session import dataset_path
 from reelsift.sources.tables import write_and_reload, write_table
 
 SCORES = ["review_id", "review_clean", "label", "neg", "neu", "pos", "compound"]
+# Dashboard tables written at the same time.
+WRITERS = 4
 
 
 def _tables(wide: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -109,12 +113,18 @@ def build_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str) ->
     scored = inputs.scored(spark, base_dir,
                            carry=("film_id", "posted_at", "rating", "title", "director"))
     wide = write_and_reload(scored, f"{out_dir}/scored_reviews")
-    counts = []
-    for name, table in _tables(wide):
-        path = f"{out_dir}/{name}"
-        write_table(table, path)
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("table"),
-                                                      F.count(F.lit(1)).alias("rows")))
+    tables = _tables(wide)
+
+    def store(item: tuple[str, DataFrame]) -> str:
+        name, table = item
+        write_table(table, f"{out_dir}/{name}")
+        return name
+
+    # The tables only read the stored wide table, so their small jobs run side by side.
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        names = list(pool.map(store, tables))
+    counts = [spark.read.parquet(f"{out_dir}/{name}").select(
+        F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name in names]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
