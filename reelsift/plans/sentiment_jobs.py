@@ -586,3 +586,55 @@ def film_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("film_id").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
             .select("film_id", "reviews", F.col("q")[0].cast("int").alias("q50"),
                     F.col("q")[1].cast("int").alias("q90")))
+
+
+# ---------------------------------------------------------------- label quality and directors
+
+# Ratings at or above this agree with a positive label, at or below the next with a negative.
+POSITIVE_RATING_FROM = 6
+NEGATIVE_RATING_UPTO = 4
+
+
+def rating_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source: labelled reviews with a clear rating, and the share agreeing with the label.
+
+    A rating of 6 or more agrees with 'positive', 4 or less with 'negative'; 5 is left out.
+    """
+    s = inputs.latest(spark, base_dir, ["review", "source"])
+    rated = (mentions.with_mentions(s, ["rating"])
+             .filter(F.col("label").isNotNull() & F.col("rating").isNotNull()
+                     & (F.col("rating") != 5)))
+    agrees = (((F.col("label") == "positive") & (F.col("rating") >= POSITIVE_RATING_FROM))
+              | ((F.col("label") == "negative") & (F.col("rating") <= NEGATIVE_RATING_UPTO)))
+    return (rated.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("rated_reviews"),
+                 F.count(F.when(agrees, 1)).alias("agreeing"))
+            .withColumn("agreement", F.col("agreeing") / F.col("rated_reviews")))
+
+
+RATING_LABEL_AGREEMENT_SQL = with_ctes(MENTIONS_CTE, f"""
+SELECT l.source, count(*) AS rated_reviews,
+  count(*) FILTER (WHERE (r.label = 'positive' AND r.rating >= {POSITIVE_RATING_FROM})
+                      OR (r.label = 'negative' AND r.rating <= {NEGATIVE_RATING_UPTO})) AS agreeing,
+  count(*) FILTER (WHERE (r.label = 'positive' AND r.rating >= {POSITIVE_RATING_FROM})
+                      OR (r.label = 'negative' AND r.rating <= {NEGATIVE_RATING_UPTO}))
+    / count(*) AS agreement
+FROM ratings r JOIN latest l USING (review_id)
+WHERE r.label IS NOT NULL AND r.rating <> 5
+GROUP BY l.source""")
+
+
+def director_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews and mean compound per extracted director name and UTC posting year."""
+    s = inputs.scored(spark, base_dir, carry=("director", "posted_at")).filter(
+        F.col("director").isNotNull() & F.col("posted_at").isNotNull())
+    return (s.groupBy("director", F.year(utc_date("posted_at")).alias("year"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("compound").alias("avg_compound")))
+
+
+DIRECTOR_TREND_SQL = with_ctes(SCORED_MENTIONS_CTE, """
+SELECT d.director, CAST(year(timezone('UTC', l.posted_at)) AS INTEGER) AS year,
+  count(*) AS reviews, avg(s.compound) AS avg_compound
+FROM directors d JOIN latest l USING (review_id) JOIN scores s USING (review_id)
+WHERE l.posted_at IS NOT NULL
+GROUP BY 1, 2""")
