@@ -638,3 +638,47 @@ SELECT d.director, CAST(year(timezone('UTC', l.posted_at)) AS INTEGER) AS year,
 FROM directors d JOIN latest l USING (review_id) JOIN scores s USING (review_id)
 WHERE l.posted_at IS NOT NULL
 GROUP BY 1, 2""")
+
+
+# ---------------------------------------------------------------- feed monitoring
+
+DELIVERY_ORDER = ["ingested_at", "review", "sentiment", "film_id", "user_id", "posted_at",
+                  "source"]
+
+
+def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and UTC ingestion day: deliveries, exact repeats and re-sent versions.
+
+    Identical rows collapse map-side into one row with its number of copies (all but one
+    are exact repeats). A review's first version is the least of its distinct rows in
+    ingestion order, found with an aggregate rather than a window, so a review delivered
+    very many times does not put all its rows into one task; every other distinct version
+    counts as re-sent.
+    """
+    raw = inputs.raw_reviews(spark, base_dir)
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    first = distinct_rows.groupBy("review_id").agg(
+        F.min(F.struct(*DELIVERY_ORDER)).alias("first"))
+    versions = distinct_rows.join(first, "review_id").withColumn(
+        "is_first", F.struct(*DELIVERY_ORDER).eqNullSafe(F.col("first")))
+    return (versions.groupBy("source", utc_date("ingested_at").alias("day"))
+            .agg(F.sum("copies").alias("deliveries"),
+                 F.sum(F.col("copies") - 1).alias("exact_repeats"),
+                 F.count(F.when(~F.col("is_first"), 1)).alias("resent_versions")))
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH d AS (
+  SELECT review_id, film_id, user_id, review, sentiment, posted_at, ingested_at, source,
+    count(*) AS copies
+  FROM movie_reviews
+  GROUP BY review_id, film_id, user_id, review, sentiment, posted_at, ingested_at, source),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at, review NULLS FIRST,
+    sentiment NULLS FIRST, film_id NULLS FIRST, user_id NULLS FIRST, posted_at NULLS FIRST,
+    source) AS rn
+  FROM d)
+SELECT source, CAST(timezone('UTC', ingested_at) AS DATE) AS day,
+  CAST(sum(copies) AS BIGINT) AS deliveries, CAST(sum(copies - 1) AS BIGINT) AS exact_repeats,
+  count(*) FILTER (WHERE rn > 1) AS resent_versions
+FROM v GROUP BY 1, 2"""
