@@ -90,3 +90,17 @@ def test_probabilities_sum_to_one(spark, lexicon):
     texts = ["good plot awful really good", "never awful", "fine plot"]
     for neg, neu, pos, _ in score(spark, lexicon, texts):
         assert abs(neg + neu + pos - 1) <= 0.002
+
+
+def test_shuffle_join_path_matches_broadcast(spark, lexicon, monkeypatch):
+    """Above the size limit the lexicon is joined without a broadcast hint; same scores."""
+    from reelsift.operators import sentiment
+
+    texts = ["really plot good", "good awful", "never really good", "least good", None, ""]
+    broadcast = score(spark, lexicon, texts)
+    monkeypatch.setattr(sentiment, "MAX_BROADCAST_LEXICON", 1)
+    rows = [(i, t, "positive") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "review_id long, review_clean string, label string")
+    scored = sentiment.sentiment_scores(df, lexicon)
+    shuffled = [(r.neg, r.neu, r.pos, r.compound) for r in scored.orderBy("review_id").collect()]
+    assert shuffled == broadcast
