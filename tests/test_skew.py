@@ -60,3 +60,12 @@ def test_film_leaderboard_under_skew(spark, skewed_dir):
     assert got[1].reviews == 200 and got[1].title == "Film 1"
     ratings = [1 + i % 10 for i, film, *_ in rows if film == 1]
     assert abs(got[1].avg_rating - sum(ratings) / len(ratings)) < 1e-9
+
+
+def test_genre_report_without_broadcast(spark, skewed_dir, monkeypatch):
+    """Above the catalogue size limit the genre join runs without a broadcast hint."""
+    base, _ = skewed_dir
+    hinted = sorted(map(tuple, sentiment_jobs.genre_sentiment(spark, base).collect()))
+    monkeypatch.setattr(sentiment_jobs, "MAX_BROADCAST_FILMS", 1)
+    joined = sorted(map(tuple, sentiment_jobs.genre_sentiment(spark, base).collect()))
+    assert hinted == joined and hinted[0][0] == "drama" and hinted[0][1] == 600
