@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Session setting that names the root folder for stored result tables and models.
@@ -30,6 +32,28 @@ def build_session(master: str | None = None, app_name: str = "reelsift",
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers, once for each Spark context.
+
+    The workers may not share the path from which the driver imports it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_reelsift_shipped", False):
+        return
+    home = os.path.dirname(os.path.abspath(__file__))
+    # The context serves the file from here as long as it lives, and removes the folder.
+    archive = os.path.join(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()),
+                           "reelsift-package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for at, _, names in os.walk(home):
+            for name in sorted(names):
+                if not name.endswith(".pyc"):
+                    path = os.path.join(at, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(home)))
+    sc.addPyFile(archive)
+    sc._reelsift_shipped = True
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
