@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.session import checkpoint_root, ship_package
@@ -131,18 +132,46 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def hash_windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words that lie in one row, and the word each starts at."""
-    count = len(words) - size + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    row = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, also those that cross from one row to the next."""
+    count = max(len(words) - size + 1, 0)
     total = words[:count].copy()
     for k in range(1, size):
         total *= _STEP
         total += words[k:k + count]
-    at = np.flatnonzero(row[:count] == row[size - 1:])
-    return stir(total[at]), at
+    return stir(total)
+
+
+def run_starts(first: np.ndarray, size: int) -> np.ndarray:
+    """The words at which a run of ``size`` words starts that lies in one row."""
+    row = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    return np.flatnonzero(row[:max(len(row) - size + 1, 0)] == row[size - 1:])
+
+
+def text_blocks(docs: DataFrame, size: int = 2 << 20) -> DataFrame:
+    """Store (doc_id, text) rows in blocks of about ``size`` bytes: block, doc_ids, texts, bytes.
+
+    Blocks are numbered once, so several passes can tell each other about them.
+    """
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            _, offsets = text_bytes(batch.column(1))
+            row = 0
+            while row < batch.num_rows:
+                end = max(int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1, row + 1)
+                part = batch.slice(row, min(end, batch.num_rows) - row)
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([c]))
+                         for c in part.columns]
+                amount = int(offsets[row + len(part)] - offsets[row])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block], pa.int64()), *lists, pa.array([amount], pa.int64())],
+                    ["block", "doc_ids", "texts", "bytes"])
+                row, block = row + len(part), block + 1
+
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    return stored(map_batches(rows, build, "block long, doc_ids array<long>, texts array<string>, bytes long"),
+                  "blocks")
 
 
 def binary(arrays) -> pa.Array:
