@@ -112,9 +112,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     one node. Null ids are never the smallest if there are others.
 
     Nodes that share a key, made from minima of hashes over the set, form a tile. Each node of a
-    tile is first compared with the tile's first node; this joins most groups with one pair for
-    each node. Then the tiles that still hold several groups are compared in bands of similar
-    size, leaving out pairs inside a group. Of all these pairs, those whose bitmaps rule out the
+    tile is first compared with the tile's first node, then, if it is in another group, with one
+    drawn by hash; this joins most groups with a few pairs for each node. Then the tiles that
+    still hold several groups are compared whole in bands of similar size, leaving out pairs
+    inside a group. Of all these pairs, those whose bitmaps rule out the
     similarity are dropped before the sorted sets are intersected exactly.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -141,24 +142,38 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         return map_batches(pairs.select("a", "b", "text_a", "text_b"), _similar(size, percent), "a long, b long")
 
-    heads = tiles.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    heads = (heads.join(marks.alias("x"), F.col("a") == F.col("x.node")).join(marks.alias("y"), F.col("b") == F.col("y.node"))
-             .where(_may_link("x", "y", percent)).select("a", "b"))
-    found = stored(links(heads), "links")
-    groups = connected_components(found)
+    def compared(heads: DataFrame) -> DataFrame:
+        """The links among (a, b) pairs of nodes, after their bitmaps."""
+        pairs = (heads.distinct().join(marks.alias("x"), F.col("a") == F.col("x.node"))
+                 .join(marks.alias("y"), F.col("b") == F.col("y.node")))
+        return stored(links(pairs.where(_may_link("x", "y", percent)).select("a", "b")), "links")
+
+    def mixed_tiles(groups: DataFrame) -> DataFrame:
+        """The tiles that hold several groups, with a head drawn by hash."""
+        named = tiles.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        drawn = F.min(F.struct(F.xxhash64("key", "node").alias("draw"), "node", "component")).alias("head")
+        mixed = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn)
+                 .where("low < high").select("key", "head"))
+        return stored(named.join(mixed, "key"), "mixed-tiles")
+
+    found = compared(tiles.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")))
+    mixed = mixed_tiles(connected_components(found))
+    found = found.unionAll(compared(mixed.where("component != head.component")
+                                    .select(F.col("head.node").alias("a"), F.col("node").alias("b"))))
+    mixed = mixed_tiles(connected_components(found))
 
-    named = tiles.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent))).alias("band")
-    open_ = stored(named.join(mixed.select("key"), "key").join(marks, "node").select("key", "node", "component", "n_shingles", "bits", band), "open-tiles")
-    # The partner of a smaller set is in its band or the next.
+    open_ = stored(mixed.join(nodes.select("node", "n_shingles", "bits", "keys"), "node")
+                   .select("key", "node", "component", "n_shingles", "bits", "keys", band), "open-tiles")
+    # The partner of a smaller set is in its band or the next. A pair that shares several tiles
+    # is made in the one with the smallest key.
     smaller = open_.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).alias("x")
     rest = (smaller.join(open_.alias("y"), ["key", "band"])
             .where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
-                   & (F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = stored(links(rest), "links")
-    groups = connected_components(found.unionAll(more))
+                   & (F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node"))
+                   & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("key")))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    groups = connected_components(found.unionAll(stored(links(rest), "links")))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
