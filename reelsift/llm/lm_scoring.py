@@ -18,7 +18,7 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 # The attention model learns from at most this many texts, chosen by hash, up to these bytes each.
 SAMPLE_TEXTS, SAMPLE_BYTES = 600, 8 << 10
 # Share of the word counts in a word's probability; the model has the rest.
-COUNTS_SHARE = 0.85
+COUNTS_SHARE = 0.5
 _END = 50256
 _VOCABULARY = 50257
 _SHARD_BYTES = 256 << 20
@@ -79,8 +79,9 @@ def score_texts(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEX
     """Score every (doc_id, text) row under a language model of the rows outside the held-out fold.
 
     A text's tokens are its words between ASCII white space, A-Z in lower case, and one end.
-    Null texts are empty; rows without id are never held out. A word's probability is a weighted mean of its
-    share in all training tokens and of the attention model's probability of its subwords.
+    Null texts are empty; rows without id are never held out. A word's probability is the mean of its
+    share in all training tokens, each word counted once more, and of the attention model's
+    probability of its subwords.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (of the counts alone, plus one each) and score, both as log10.
@@ -150,7 +151,7 @@ def score_texts(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEX
                 text = np.insert(own.text, own.first[1:], np.arange(n))
                 seen = counts[word]
                 base = np.log10((seen + 1) / (tokens + distinct + 1))
-                chance = COUNTS_SHARE * seen / max(tokens, 1)
+                chance = COUNTS_SHARE * 10 ** base if model.value is not None else 10 ** base
                 if model.value is not None:
                     stream, starts, of = own.stream(*own.subwords(vocabulary), n)
                     logs = np.bincount(of, model.value.score(stream, starts), len(word))
