@@ -59,6 +59,8 @@ TITLE_MAX_CHARS = 1000
 
 # A director is one or more capitalised ASCII words after 'directed by '.
 DIRECTOR_PATTERN = r"directed by ([A-Z][a-z]+(?: [A-Z][a-z]+)*)"
+# The same for Java: possessive, so that very long runs of names need no stack.
+DIRECTOR_PATTERN_JAVA = r"directed by ([A-Z][a-z]++(?: [A-Z][a-z]++)*+)"
 
 LABELS = ("positive", "negative")
 
@@ -153,5 +155,5 @@ def extract_title(text: Column | str) -> Column:
 
 def extract_director(text: Column | str) -> Column:
     """The longest run of capitalised words after the first usable 'directed by ', else null."""
-    name = F.regexp_extract(_col(text), DIRECTOR_PATTERN, 1)
+    name = F.regexp_extract(_col(text), DIRECTOR_PATTERN_JAVA, 1)
     return F.when(name != "", name)

@@ -486,6 +486,8 @@ def film_catalogue_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews whose extracted director differs from the catalogue director of their film.
 
     Only reviews that name a director and whose film has one in the catalogue are compared.
+    A name that is the start of the other is no mismatch: extraction ends at letters such as
+    a capital inside a name.
     The catalogue (one row per film) is broadcast when its size allows.
     """
     lat = inputs.latest(spark, base_dir, ["film_id", "review"])
@@ -497,7 +499,8 @@ def film_catalogue_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     if catalogue.limit(MAX_BROADCAST_FILMS + 1).count() <= MAX_BROADCAST_FILMS:
         catalogue = F.broadcast(catalogue)
     return (named.join(catalogue, "film_id")
-            .filter(F.col("mentioned_director") != F.col("catalogue_director"))
+            .filter(~F.col("catalogue_director").startswith(F.col("mentioned_director"))
+                    & ~F.col("mentioned_director").startswith(F.col("catalogue_director")))
             .select("review_id", "film_id", "mentioned_director", "catalogue_director"))
 
 
@@ -505,7 +508,7 @@ FILM_CATALOGUE_MISMATCH_SQL = with_ctes(MENTIONS_CTE, """
 SELECT d.review_id, l.film_id, d.director AS mentioned_director,
   f.director AS catalogue_director
 FROM directors d JOIN latest l USING (review_id) JOIN films f ON f.film_id = l.film_id
-WHERE f.director IS NOT NULL AND d.director <> f.director""")
+WHERE NOT starts_with(f.director, d.director) AND NOT starts_with(d.director, f.director)""")
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:

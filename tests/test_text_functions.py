@@ -113,3 +113,8 @@ def test_text_functions_stay_in_the_jvm(spark):
         T.extract_title("x").alias("t"), T.extract_director("x").alias("d"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_director_in_a_very_long_run_of_names(spark):
+    names = " ".join(["Anna"] * 8000)
+    assert one(spark, T.extract_director, f"directed by {names}, they say") == names
