@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,9 +203,15 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the stored logistic regression model to every cleaned review, labelled or not."""
+    """Apply the stored logistic regression model to every cleaned review, labelled or not.
+
+    A model is trained and stored only if there is none yet.
+    """
     path = dataset_path(spark, base_dir, "models", "logistic_regression")
-    _fit_lr(spark, _Prepared(spark, base_dir))
+    try:
+        spark.read.text(f"{path}/metadata").first()
+    except AnalysisException:
+        _fit_lr(spark, _Prepared(spark, base_dir))
     model = classify.load_pipeline(path)
     rows = classify.encode_label(words.tokenize(inputs.cleaned(spark, base_dir)))
     rows = rows.filter(F.col("tokens").isNotNull())

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from reelsift.session import dataset_path
 from reelsift.operators import classify
 from reelsift.plans import model_jobs
 
@@ -82,9 +83,21 @@ def test_count_vectorize_sums_to_token_counts(spark, data_root):
             assert per_review[r.review_id] == len(r.tokens)
 
 
-def test_forest_on_frequent_terms_only(spark, data_root):
-    p = model_jobs._Prepared(spark, os.path.join(data_root, "sf0.01"))
-    model = classify.fit_random_forest(p.train, p.terms, max_terms=2000)
-    assert model.stages[0].vocabulary == p.terms[:2000]
-    preds = classify.predict_pipeline(model, p.test)
-    assert preds.count() == p.test.count()
+def test_forest_learns_from_a_bounded_number_of_rows(spark, data_root):
+    p = model_jobs._Prepared(spark, os.path.join(data_root, "sf0.001"))
+    model = classify.fit_random_forest(p.train, p.terms, max_rows=p.train.count() // 2)
+    assert model.stages[0].vocabulary == p.terms
+    assert classify.predict_pipeline(model, p.test).count() == p.test.count()
+
+
+def test_prediction_keeps_the_stored_model(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    path = dataset_path(spark, base, "models", "logistic_regression")
+
+    def files():
+        return {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
+
+    first = model_jobs.predict_sentiment(spark, base).count()
+    stored = files()
+    assert model_jobs.predict_sentiment(spark, base).count() == first
+    assert stored and files() == stored
