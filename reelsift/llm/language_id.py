@@ -30,7 +30,10 @@ def language_samples(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYT
     """
     hashed = labelled.where("lang is not null and length(text) > 0").select(
         "lang", F.xxhash64("text").alias("hash"), "text")
-    ranked = (hashed.select("lang", "hash").distinct()
+    # Only texts with small hashes, about twice as many as wanted, need to be ranked.
+    share = hashed.groupBy("lang").agg((2.0 * documents / F.approx_count_distinct("hash")).alias("share"))
+    ranked = (hashed.select("lang", "hash").join(F.broadcast(share), "lang")
+              .where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share")).select("lang", "hash").distinct()
               .selectExpr("lang", "hash", "row_number() over (partition by lang order by hash) as place")
               .where(F.col("place") <= documents))
     chosen = (hashed.join(F.broadcast(ranked), ["lang", "hash"])
