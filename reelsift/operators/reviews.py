@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,18 +85,18 @@ def apply_review_edits(base: DataFrame, edits: DataFrame) -> DataFrame:
                     "posted_at", "last_edit_id"))
 
 
-def dense_row_ids(df: DataFrame, order_col: str, id_col: str = "id") -> DataFrame:
-    """Number rows 1..N without gaps in ascending ``order_col`` (which must be unique).
+def dense_row_ids(df: DataFrame, *order: str | Column, id_col: str = "id") -> DataFrame:
+    """Number rows 1..N without gaps in the given ``order`` (which must be unique).
 
     A global ``row_number()`` window would pull every row into one task. Instead the rows are
-    range-partitioned and sorted on ``order_col`` and checkpointed, so that both passes see
+    range-partitioned and sorted in that order and checkpointed, so that both passes see
     the same partitions even after a lost executor. One small aggregate counts the rows of
     each partition; their running sum (one row per partition) is broadcast back as the
     offset, and each row adds its position inside the partition.
     """
     checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(order_col)
-               .sortWithinPartitions(order_col)
+    ordered = (df.repartitionByRange(*order)
+               .sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

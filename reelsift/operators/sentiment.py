@@ -14,9 +14,10 @@ than two characters dropped):
   the others to 3. A review without tokens scores 0; a null review scores null.
 
 Plan: each review becomes an anchor row plus (token, three predecessors) rows; a left
-broadcast join with the ``word`` entries of the lexicon attaches valences, and one
-aggregate per review_id sums them. Generate, broadcast join and aggregate keep the
-input's partitioning on review_id, so when the input is already partitioned by review_id
+broadcast join with the ``word`` entries of the lexicon attaches valences, and only anchors
+and tokens with a valence go on. Three more joins look up the kinds of the predecessors, and
+one aggregate per review_id sums the valences. Generate, broadcast joins and aggregate keep
+the input's partitioning on review_id, so when the input is already partitioned by review_id
 (as the deduplicated reviews are) the whole scoring adds no shuffle.
 """
 
@@ -39,49 +40,32 @@ _SCALE = 1_000_000_000
 
 # The lexicon is broadcast to every task; beyond this many entries it is joined by shuffle.
 MAX_BROADCAST_LEXICON = 2_000_000
-# Modifier words (boosters, dampeners, negators) are inlined as literals.
-MAX_MODIFIERS = 10_000
 
 
-def modifier_lists(lexicon: DataFrame) -> dict[str, list[str]]:
-    """Boosters, dampeners and negators of a lexicon table (word, valence, kind).
-
-    At most ``MAX_MODIFIERS + 1`` rows are read back; a larger modifier list is refused,
-    since modifiers are inlined into the scoring expression.
-    """
-    mods = lexicon.filter(F.col("kind").isin("booster", "dampener", "negator"))
-    rows = mods.select("word", "kind").limit(MAX_MODIFIERS + 1).collect()
-    if len(rows) > MAX_MODIFIERS:
-        raise ValueError(f"more than {MAX_MODIFIERS} modifier words are not supported")
-    out: dict[str, list[str]] = {"booster": [], "dampener": [], "negator": []}
-    for word, kind in rows:
-        out[kind].append(word)
-    return {k: sorted(v) for k, v in out.items()}
+def _lookup(entries: DataFrame) -> DataFrame:
+    """``entries`` for a join, broadcast only if their number is bounded: counting stops there."""
+    few = entries.limit(MAX_BROADCAST_LEXICON + 1).count() <= MAX_BROADCAST_LEXICON
+    return F.broadcast(entries) if few else entries
 
 
 def _tokens(text: Column) -> Column:
     return F.filter(F.split(text, " "), lambda t: F.length(t) >= MIN_TOKEN_CHARS)
 
 
-def _isin(col: Column, words: list[str]) -> Column:
-    return col.isin(words) if words else F.lit(False)
-
-
-def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "review_clean",
-                     mods: dict[str, list[str]] | None = None) -> DataFrame:
+def sentiment_scores(clean: DataFrame, lexicon: DataFrame,
+                     text_col: str = "review_clean") -> DataFrame:
     """Add neg, neu, pos and compound to a table of (review_id, ``text_col``, ...).
 
     Every review becomes one anchor row carrying its own columns and one row per token with
     the token's three predecessors. A left broadcast join attaches valences, and a single
     aggregate per review_id sums them and picks the anchor's columns back up, so the text
-    is neither copied onto token rows nor joined back through a second shuffle.
+    is neither copied onto token rows nor joined back through a second shuffle. ``lexicon``
+    (word, valence, kind) has each word once.
     """
-    mods = mods if mods is not None else modifier_lists(lexicon)
-    words = (lexicon.filter(F.col("kind") == "word")
-             .select(F.col("word").alias("t"), F.col("valence").cast("double").alias("valence")))
-    # Broadcast only a lexicon of bounded size: counting stops past the limit.
-    if words.limit(MAX_BROADCAST_LEXICON + 1).count() <= MAX_BROADCAST_LEXICON:
-        words = F.broadcast(words)
+    words = _lookup(lexicon.filter(F.col("kind") == "word")
+                    .select(F.col("word").alias("t"), F.col("valence").cast("double").alias("valence")))
+    modifiers = _lookup(lexicon.filter(F.col("kind").isin("booster", "dampener", "negator"))
+                        .select("word", "kind"))
 
     extra = [c for c in clean.columns if c != "review_id"]
     # The token array is a column of its own: referenced inside the lambda, an inline
@@ -106,8 +90,11 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
         F.lit(None).cast("int").alias("n_tok"),
         F.lit(False).alias("is_anchor"),
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in extra]))
+    # Tokens hold no space, so this key matches no word. It differs from review to review, so
+    # a join by shuffle does not gather all anchors in one task.
+    no_word = F.concat(F.lit(" "), F.col("review_id").cast("string"))
     anchor = F.struct(
-        F.lit(None).cast("string").alias("t"),
+        no_word.alias("t"),
         F.lit(None).cast("string").alias("p1"),
         F.lit(None).cast("string").alias("p2"),
         F.lit(None).cast("string").alias("p3"),
@@ -118,19 +105,21 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame, text_col: str = "revi
     # adding a size filter that would evaluate the token structs a second time.
     rows = clean.select("review_id", F.inline_outer(F.concat(F.array(anchor),
                                                              F.coalesce(token_rows, F.array()))))
-    hits = rows.join(words, "t", "left")
+    hits = rows.join(words, "t", "left").filter(F.col("is_anchor") | F.col("valence").isNotNull())
 
     # Each modifier step is its own column so that the expression for v does not repeat
     # (and so grow) at every step.
     scored = hits.withColumn("_v0", F.col("valence"))
     for dist, p in enumerate(["p1", "p2", "p3"]):
         step = BOOST_STEP * DISTANCE_SCALE[dist]
-        prev, v = F.col(p), F.col(f"_v{dist}")
-        scored = scored.withColumn(f"_v{dist + 1}", (
-            F.when(_isin(prev, mods["booster"]), v + F.signum(v) * step)
-             .when(_isin(prev, mods["dampener"]), v - F.signum(v) * step)
-             .when(_isin(prev, mods["negator"]), v * NEGATION_FACTOR)
-             .otherwise(v)))
+        kind, v = F.col(f"_k{dist}"), F.col(f"_v{dist}")
+        scored = (scored.withColumn(p, F.coalesce(p, no_word))
+                  .join(modifiers.withColumnsRenamed({"word": p, "kind": f"_k{dist}"}), p, "left")
+                  .withColumn(f"_v{dist + 1}", (
+                      F.when(kind == "booster", v + F.signum(v) * step)
+                       .when(kind == "dampener", v - F.signum(v) * step)
+                       .when(kind == "negator", v * NEGATION_FACTOR)
+                       .otherwise(v))))
     v = F.col("_v3")
     v = F.when(F.col("p1") == LEAST_WORD, v * NEGATION_FACTOR).otherwise(v)
     u = F.col("u")

@@ -2,20 +2,16 @@
 
 * Distinct words: HyperLogLog++ (``approx_count_distinct``) with a chosen relative
   standard error.
-* Frequent words: a mergeable Misra-Gries summary. Each task keeps at most ``k`` counters
-  while it reads its words (batch by batch); summaries are summed per word across tasks
-  in one small shuffle and reduced again. Every estimate undercounts its word by at most
-  N / (k + 1) for N words in all, so ``k = ceil(1 / eps)`` bounds the error by eps * N.
+* Frequent words: a mergeable frequent-items sketch (``approx_top_k``). A sketch with m
+  counters has estimates within 3.5 * N / m of the exact count for N words in all.
 * Quantiles: ``percentile_approx`` (Greenwald-Khanna) with rank error 1 / accuracy.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,35 +20,10 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01,
     return df.agg(F.approx_count_distinct(col, rsd).cast("long").alias(name))
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count and drop what is left <= 0."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _partition_summary(k: int, col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({col: summary.index.astype(str), "count": summary.values})
-    return summarize
-
-
 def heavy_hitters(items: DataFrame, col: str, eps: float) -> DataFrame:
     """(item, count_estimate) for items that may be frequent; each estimate is within eps*N."""
-    k = math.ceil(1.0 / eps)
-    summaries = items.select(col).filter(F.col(col).isNotNull()).mapInPandas(
-        _partition_summary(k, col), schema=f"{col} string, count long")
-    merged = summaries.groupBy(col).agg(F.sum("count").alias("count"))
-    # Reduce the merged summary once more: subtract its (k+1)-th largest count. Only the
-    # k + 1 largest counters can stay positive, so the reduction runs over those rows.
-    top = merged.orderBy(F.desc("count"), F.asc(col)).limit(k + 1)
-    every = Window.partitionBy()
-    cut = F.when(F.count(F.lit(1)).over(every) > k, F.min("count").over(every)).otherwise(0)
-    return (top.select(col, (F.col("count") - cut).alias("count_estimate"))
-            .filter(F.col("count_estimate") > 0))
+    # Three quarters of a sketch's counters are in use.
+    tracked = math.ceil(0.75 * 3.5 / eps)
+    rows = items.select(F.col(col).alias("item")).filter(F.col("item").isNotNull())
+    return (rows.agg(F.expr(f"approx_top_k(item, {tracked}, {tracked})").alias("top"))
+            .select(F.inline("top").alias(col, "count_estimate")))

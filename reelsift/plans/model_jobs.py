@@ -46,8 +46,7 @@ def _labelled_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts of each labelled review over the vocabulary of all labelled reviews."""
-    tok = classify.encode_label(words.tokenize(inputs.cleaned(spark, base_dir)))
-    tok = tok.filter(F.col("label").isNotNull())
+    tok = _labelled_tokens(spark, base_dir)
     vocab = classify.fit_vocabulary(tok)
     return classify.term_counts(tok, vocab).select("review_id", "term_index", "term", "count")
 

@@ -231,7 +231,7 @@ def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top 20 words from a Misra-Gries summary: each estimate within 0.001 * N of the truth."""
+    """Top 20 words from a frequent-items sketch: each estimate within 0.001 * N of the truth."""
     w = words.explode_words(inputs.cleaned(spark, base_dir))
     hh = sketches.heavy_hitters(w, "word", APPROX_TOP_EPS)
     return words.top_k(hh, APPROX_TOP_K, item_col="word", count_col="count_estimate")

@@ -142,11 +142,15 @@ TOP_REVIEWS_NEGATIVE_SQL = _top_reviews_sql("neg")
 
 def best_and_worst_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """The single most positive and most negative review (rank 1 of each list)."""
-    s = inputs.scores(spark, base_dir)
-    best = top_rows(s.filter(F.col("pos").isNotNull()), [F.desc("pos"), F.asc("review_id")], 1)
-    worst = top_rows(s.filter(F.col("neg").isNotNull()), [F.desc("neg"), F.asc("review_id")], 1)
-    return (best.select(F.lit("best").alias("kind"), "review_id", "review_clean")
-            .unionByName(worst.select(F.lit("worst").alias("kind"), "review_id", "review_clean")))
+    def first(by: str):
+        rank = F.struct((-F.col(by)).alias("score"), "review_id", "review_clean")
+        return F.min(F.when(F.col(by).isNotNull(), rank))
+
+    found = inputs.scores(spark, base_dir).agg(first("pos").alias("best"), first("neg").alias("worst"))
+    rows = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}.review_id").alias("review_id"),
+                              F.col(f"{kind}.review_clean").alias("review_clean"))
+                     for kind in ("best", "worst")))
+    return found.select(F.inline(rows)).filter(F.col("review_id").isNotNull())
 
 
 BEST_AND_WORST_REVIEW_SQL = with_ctes(SCORES_CTE, """

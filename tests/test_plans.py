@@ -72,3 +72,11 @@ def test_csv_parsing_stays_in_the_jvm(no_aqe, data_root):
     for df in (good, bad):
         plan = executed_plan(df)
         assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_hits_reach_the_scoring_aggregate(no_aqe, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    lines = executed_plan(inputs.scores(no_aqe, base)).split("\n")
+    kept = next(i for i, line in enumerate(lines) if "Filter (is_anchor" in line)
+    assert any("Aggregate(key=[review_id" in line for line in lines[:kept])
+    assert any("Generate inline" in line for line in lines[kept:])

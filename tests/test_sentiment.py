@@ -104,3 +104,12 @@ def test_shuffle_join_path_matches_broadcast(spark, lexicon, monkeypatch):
     scored = sentiment.sentiment_scores(df, lexicon)
     shuffled = [(r.neg, r.neu, r.pos, r.compound) for r in scored.orderBy("review_id").collect()]
     assert shuffled == broadcast
+
+
+def test_many_modifiers(spark, lexicon):
+    """The number of modifier words is not limited."""
+    more = spark.range(12_000).selectExpr("concat('extra', id) as word", "cast(null as double) as valence",
+                                          "'booster' as kind")
+    texts = ["extra11999 good", "extra12000 good", "really good"]
+    got = score(spark, lexicon.unionByName(more), texts)
+    assert got[0] == got[2] != got[1]
