@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators import cleaning, mentions, metrics, words
 from reelsift.plans import inputs
+from reelsift.plans.model_jobs import compare_classifiers
 from reelsift.plans.report_jobs import (CHAR_BIN, COMPOUND_BIN_TEN_THOUSANDTHS,
                                         SCORE_BIN_THOUSANDTHS, TERM_WEIGHTS_K, WORD_BIN,
                                         _length_histogram, _score_histogram)
@@ -57,8 +58,16 @@ def _tables(wide: DataFrame) -> list[tuple[str, DataFrame]]:
     preds = scores.filter(F.col("label").isNotNull()).select(
         F.when(F.col("label") == "positive", 1).otherwise(0).alias("label"),
         F.when(F.col("compound") > 0, 1).otherwise(0).alias("prediction"))
+    clean = ["review_id", "review_clean", "label"]
+    raw = ["review_id", "review", "label"]
     return [
         ("sentiment_scores", scores),
+        ("clean_reviews", wide.select(*clean)),
+        ("only_positive", pos_rows.select(*clean)),
+        ("only_negative", neg_rows.select(*clean)),
+        ("rating_mentions", ratings.select(*raw, "rating")),
+        ("film_mentions", films.select(*raw, "title")),
+        ("director_mentions", directors.select(*raw, "director")),
         ("sentiment_distribution", wide.groupBy("label").agg(F.count(F.lit(1)).alias("reviews"))),
         ("word_counts", lengths.drop("char_count")),
         ("char_counts", lengths.drop("word_count")),
@@ -111,9 +120,9 @@ def _tables(wide: DataFrame) -> list[tuple[str, DataFrame]]:
 def build_dashboard_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Store the wide per-review table, then each dashboard table; return (table, rows)."""
     scored = inputs.scored(spark, base_dir,
-                           carry=("film_id", "posted_at", "rating", "title", "director"))
+                           carry=("review", "rating", "title", "director"))
     wide = write_and_reload(scored, f"{out_dir}/scored_reviews")
-    tables = _tables(wide)
+    tables = [*_tables(wide), ("classifier_comparison", compare_classifiers(spark, base_dir))]
 
     def store(item: tuple[str, DataFrame]) -> str:
         name, table = item

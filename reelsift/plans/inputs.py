@@ -55,7 +55,8 @@ def scored(spark: SparkSession, base_dir: str, carry: tuple[str, ...] = ()) -> D
     pass, so results that combine scores with them need no join.
     """
     lat = latest(spark, base_dir, ["review", *[c for c in carry if c not in EXTRACTORS]])
-    extra = [EXTRACTORS[c]("review").alias(c) if c in EXTRACTORS else F.col(c) for c in carry]
+    extra = [EXTRACTORS[c]("review").alias(c) if c in EXTRACTORS else F.col(c)
+             for c in carry if c != "review"]
     rows = lat.select("review_id", "review", "label", *extra)
     clean = with_clean_text(rows, stopwords(spark, base_dir))
     return sentiment_scores(clean.select("review_id", "review_clean", "label", *carry),

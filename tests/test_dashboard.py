@@ -11,6 +11,13 @@ from reelsift.session import dataset_path
 
 SAME_AS = {
     "sentiment_scores": sentiment_jobs.sentiment_scores,
+    "clean_reviews": text_jobs.clean_reviews,
+    "only_positive": text_jobs.only_positive,
+    "only_negative": text_jobs.only_negative,
+    "rating_mentions": sentiment_jobs.rating_mentions,
+    "film_mentions": sentiment_jobs.film_mentions,
+    "director_mentions": sentiment_jobs.director_mentions,
+    "classifier_comparison": model_jobs.compare_classifiers,
     "top_words": text_jobs.top_words,
     "top_trigrams": text_jobs.top_trigrams,
     "rating_distribution": sentiment_jobs.rating_distribution,
@@ -31,7 +38,7 @@ def built(spark, data_root):
 
 def test_every_table_is_stored(built):
     _, counts = built
-    assert len(counts) == 30 and counts["sentiment_scores"] > 0
+    assert len(counts) == 37 and counts["sentiment_scores"] > 0
 
 
 @pytest.mark.parametrize("name", sorted(SAME_AS))
