@@ -127,17 +127,18 @@ def _grace(batches: Iterable[pa.RecordBatch], limit: int, shift: int = 0) -> Ite
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                     table_bytes: int = 64 << 20) -> DataFrame:
-    """The rows of ``docs`` without exact copies, with all columns and ``group_size``.
+                     table_bytes: int = 64 << 20, size: str = "group_size") -> DataFrame:
+    """The rows of ``docs`` without exact copies, with all columns and the group's ``size``.
 
     Of rows with equal texts the one with the largest ``key`` stays (null is smallest; of
     rows with the same key, one stays). Null and empty texts are equal. Texts are compared
     whole. Copies are first merged where they are read, so a text that fills a third of the
     table reaches its bucket as a few rows. Each bucket is an open-addressing table of at most
     about ``table_bytes``; beyond that its records go to spill files by further bits of the
-    hash, again and again until they fit. A column named ``group_size`` is replaced.
+    hash, again and again until they fit. A column with the name given as ``size`` is
+    replaced.
     """
-    columns = [c for c in docs.columns if c != "group_size"]
+    columns = [c for c in docs.columns if c != size]
     order = [text, key, *(c for c in columns if c not in (text, key))]
     plain = docs.select(
         F.col(f"`{text}`").alias("c0"), F.col(f"`{key}`").cast("long").alias("c1"),
@@ -155,7 +156,7 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id",
     unique = map_batches(merged.repartition("hash"), lambda batches: _grace(batches, table_bytes),
                          plain.schema)
     return unique.select(*(F.col(f"c{order.index(c)}").alias(c) for c in columns),
-                         F.col("copies").alias("group_size"))
+                         F.col("copies").alias(size))
 
 
 def copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,4 +178,5 @@ def copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: the documents with one row for each text."""
-    return keep_one_of_each(docs).drop("group_size")
+    size = "_".join(["size", *docs.columns])  # a name that no column has
+    return keep_one_of_each(docs, size=size).drop(size)

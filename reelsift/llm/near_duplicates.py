@@ -105,8 +105,8 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """Groups of (doc_id, text) rows linked by similar sets of word shingles.
 
-    Returns for every row doc_id, text_hash, n_shingles and component_id, the smallest doc_id
-    that links reach. A text's set has its distinct runs of ``size`` words, A-Z in lower case;
+    Returns for every row doc_id, text_hash, n_shingles, component_id, the smallest doc_id
+    that links reach, and component_hash, the text_hash of that row. A text's set has its distinct runs of ``size`` words, A-Z in lower case;
     a text with fewer words has one shingle, and one without words none and no links. Rows link
     if the Jaccard similarity of their sets is at least ``percent``. Rows with equal sets are
     one node. Null ids are never the smallest if there are others.
@@ -176,11 +176,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     groups = connected_components(found.unionAll(stored(links(rest), "links")))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = labelled.join(least, "component").select("set_a", "set_b", "component_id")
+    least = labelled.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("node").alias("hash"))).alias("least"))
+    labels = labelled.join(least, "component").select(
+        "set_a", "set_b", F.col("least.doc_id").alias("component_id"), F.col("least.hash").alias("component_hash"))
     return (signed.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").where("n_shingles > 0")
-            .join(labels, ["set_a", "set_b"]).select("doc_id", "text_hash", "n_shingles", "component_id")
-            .unionAll(signed.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))))
+            .join(labels, ["set_a", "set_b"]).select("doc_id", "text_hash", "n_shingles", "component_id", "component_hash")
+            .unionAll(signed.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"),
+                                                            F.col("text_hash").alias("component_hash"))))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +193,12 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: of each group of near duplicates, the document with the smallest doc_id."""
-    groups = near_duplicate_groups(docs)
-    drop = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    return docs.join(drop, (docs["doc_id"] == drop["id"]) & (F.xxhash64(docs["text"]) == drop["hash"]), "left_anti")
+    """Pipeline stage: of each group of near duplicates, the document with the smallest doc_id.
+
+    Rows that repeat both the id and the text of the one that stays stay too; remove exact
+    copies first.
+    """
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
+    drop = (near_duplicate_groups(docs).where(~first)
+            .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
+    return docs.join(drop, docs["doc_id"].eqNullSafe(drop["id"]) & (F.xxhash64(docs["text"]) == drop["hash"]), "left_anti")
