@@ -82,8 +82,10 @@ class _TextTable:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The surviving records with their numbers of copies."""
-        for number, chunk in enumerate(self.chunks):
-            mine = [(at, self.counts[e]) for e, (c, at) in enumerate(self.places) if c == number]
+        members: list[list[tuple[int, int]]] = [[] for _ in self.chunks]
+        for (number, at), copies in zip(self.places, self.counts, strict=True):
+            members[number].append((at, copies))
+        for chunk, mine in zip(self.chunks, members, strict=True):
             if mine:
                 at, counts = zip(*mine, strict=True)
                 kept = chunk.take(pa.array(at, pa.int32()))

@@ -26,7 +26,8 @@ def language_samples(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYT
 
     The sample is bounded: of each language at most ``documents`` different texts, chosen by
     the hash of the text, and of each of them the first ``PIECE_BYTES`` characters in lower
-    case, joined and cut at ``dictionary_bytes``. Rows without language or text are left out. Every language gets an equal share.
+    case, joined and cut at ``dictionary_bytes``. Rows without language or text are left out.
+    Every language gets an equal share.
     """
     hashed = labelled.where("lang is not null and length(text) > 0").select(
         "lang", F.xxhash64("text").alias("hash"), "text")
