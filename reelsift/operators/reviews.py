@@ -15,6 +15,12 @@ LATEST_COLUMNS = ["review_id", "film_id", "user_id", "review", "sentiment", "lab
 VERSION_KEY = ["ingested_at", "review", "sentiment"]
 
 
+def latest_columns(columns: list[str] | None = None) -> list[str]:
+    """The columns of the latest reviews when the caller needs only ``columns``."""
+    return [c for c in LATEST_COLUMNS
+            if columns is None or c in ("review_id", "label", *VERSION_KEY, *columns)]
+
+
 def latest_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per review_id: its latest delivery, with a normalised ``label``.
 
@@ -25,17 +31,14 @@ def latest_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Data
     ``columns`` limits the carried columns (the version key is always read), so the scan
     and the shuffle hold only what the caller needs.
     """
-    wanted = [c for c in LATEST_COLUMNS if c not in ("review_id", "label")
-              and (columns is None or c in columns or c in VERSION_KEY)]
-    rest = [c for c in wanted if c not in VERSION_KEY]
+    wanted = latest_columns(columns)
+    rest = [c for c in wanted if c not in ("review_id", "label", *VERSION_KEY)]
     version = F.struct(*VERSION_KEY, *rest)
     latest = (reviews.groupBy("review_id")
               .agg(F.max(version).alias("v"))
               .select("review_id", "v.*"))
-    out = [c if c != "label" else normalize_label("sentiment").alias("label")
-           for c in LATEST_COLUMNS
-           if c in ("review_id", "label") or c in wanted]
-    return latest.select(*out)
+    return latest.select(*(c if c != "label" else normalize_label("sentiment").alias("label")
+                           for c in wanted))
 
 
 def validate_reviews(latest: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def store(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataF
 
 def latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of every review, stored as the table the other review jobs read."""
-    return store(spark, base_dir, "latest_reviews", inputs.latest(spark, base_dir))
+    return inputs.store_latest(spark, base_dir)
 
 
 LATEST_REVIEWS_SQL = with_ctes(LATEST_CTE, """

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Explicit schema of a two-column review CSV file (review, sentiment).
@@ -31,6 +32,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a table's files, from their paths, sizes and times.
+
+    Spark only lists the files here; it does not read them.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    row = files.agg(F.count("file").alias("files"),
+                    F.sum(F.col("file").cast("decimal(38,0)")).alias("total")).first()
+    return f"files-{row.files}-{row.total}"
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)
