@@ -14,7 +14,7 @@ from reelsift.plans import inputs
 from reelsift.plans.sql_parts import LATEST_CTE, TRIM_WS, with_ctes
 from reelsift.plans.text_jobs import store
 from reelsift.session import dataset_path
-from reelsift.sources.csv_deliveries import parse_deliveries
+from reelsift.sources.csv_deliveries import delivery_records, split_records
 from reelsift.sources.tables import read_csv, read_table, write_csv, write_table
 
 NUMBERED_SCHEMA = T.StructType([
@@ -25,20 +25,23 @@ NUMBERED_SCHEMA = T.StructType([
 ])
 
 
-def _parse(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return parse_deliveries(read_table(spark, base_dir, "review_csv_files"))
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery_records(read_table(spark, base_dir, "review_csv_files"))
 
 
 def ingest_review_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parse each delivered file once; store the rows and, separately, the rejected records."""
-    good, bad = _parse(spark, base_dir)
+    """Parse each delivered file once; store the rows and, separately, the rejected records.
+
+    The parsed records are stored first, so that neither table parses the files again.
+    """
+    good, bad = split_records(store(spark, base_dir, "csv_records", _records(spark, base_dir)))
     write_table(bad, dataset_path(spark, base_dir, "csv_quarantine"))
     return store(spark, base_dir, "ingested_reviews", good)
 
 
 def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records ingestion rejects, with the reason, stored as the quarantine table."""
-    _, bad = _parse(spark, base_dir)
+    _, bad = split_records(_records(spark, base_dir))
     return store(spark, base_dir, "csv_quarantine", bad)
 
 

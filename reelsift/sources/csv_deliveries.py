@@ -71,12 +71,21 @@ def classify_records(recs: DataFrame) -> DataFrame:
     return recs.withColumn("reason", reason)
 
 
-def parse_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def delivery_records(files: DataFrame) -> DataFrame:
+    """Every record of the first delivery of each file, with its fields and ``reason``."""
+    return classify_records(records(first_deliveries(files)))
+
+
+def split_records(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): typed review rows and the quarantined records."""
-    recs = classify_records(records(first_deliveries(files)))
     good = recs.filter(F.col("reason").isNull()).select(
         "file_id", "record_no",
         _value(F.col("fields")[0]).alias("review"),
         _value(F.col("fields")[1]).alias("sentiment"))
     bad = recs.filter(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "raw")
     return good, bad
+
+
+def parse_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of raw deliveries; to use both, store the records in between."""
+    return split_records(delivery_records(files))
