@@ -96,8 +96,7 @@ def _fit_rf(spark: SparkSession, p: _Prepared):
 
 def _fit_nb(spark: SparkSession, p: _Prepared):
     base_dir = p.base_dir
-    train_counts = classify.term_counts(p.train, p.vocab)
-    model, priors = classify.fit_naive_bayes(train_counts, p.train.select("review_id", "label"))
+    model, priors = classify.fit_naive_bayes(p.train, p.vocab)
     path = dataset_path(spark, base_dir, "models", "naive_bayes")
     classify.save_naive_bayes(model, priors, path)
     return classify.load_naive_bayes(spark, path)
@@ -158,8 +157,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     nb_path = dataset_path(spark, base_dir, "models", "naive_bayes")
 
     def fit_nb():
-        model, priors = classify.fit_naive_bayes(classify.term_counts(p.train, p.vocab),
-                                                 p.train.select("review_id", "label"))
+        model, priors = classify.fit_naive_bayes(p.train, p.vocab)
         classify.save_naive_bayes(model, priors, nb_path)
         return model, priors
 
