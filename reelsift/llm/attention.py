@@ -50,90 +50,80 @@ class AttentionModel:
         which also stands before its first. Each window of ``2 * STRIDE`` ids scores its second
         half, so every id is scored once and with at least ``STRIDE`` ids of context, if there are.
         """
-        before = np.empty_like(ids)
-        before[1:], filled = ids[:-1], np.diff(edges) > 0
-        before[edges[:-1][filled]] = ids[edges[1:][filled] - 1]
-        counts = -(-np.diff(edges) // STRIDE)
-        text = np.repeat(np.arange(len(counts)), counts)
-        start = edges[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+        before, text, start = previous(ids, edges), *_windows(edges)
         out = np.empty(len(ids), np.float32)
         for a in range(0, len(text), batch):
-            at = start[a:a + batch, None] + np.arange(-STRIDE, STRIDE)
-            low, high = edges[text[a:a + batch], None], edges[text[a:a + batch] + 1, None]
-            inside = (at >= low) & (at < high)
-            at = np.clip(at, low, high - 1)
+            at, inside = _places(edges, text[a:a + batch], start[a:a + batch])
             joint = self._forward(before[at], inside, ids[at[:, STRIDE:]])[-1]
             real = inside[:, STRIDE:]
             out[at[:, STRIDE:][real]] = np.log(joint.sum(axis=2)[real])
         return out
 
+    def learn(self, ids: np.ndarray, edges: np.ndarray, speeds: dict[str, np.ndarray], draw: np.random.Generator,
+              batch: int = 64, rate: float = 0.1) -> None:
+        """Gradient descent on every window of the texts once, laid out as for ``score``, in random order.
 
-def _topics(before: np.ndarray, after: np.ndarray, vocabulary: int, topics: int, rounds: int,
-            draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation maximisation: each id as the last one picks topics, each topic picks the next id."""
-    pairs, counts = np.unique(before.astype(np.int64) * vocabulary + after, return_counts=True)
-    first, second = pairs // vocabulary, pairs % vocabulary
-    heads = np.flatnonzero(np.diff(first, prepend=-1))
-    order = np.argsort(second, kind="stable")
-    tails = np.flatnonzero(np.diff(second[order], prepend=-1))
-    common = np.bincount(after, minlength=vocabulary) + 0.05
-    common /= common.sum()
-    choice = np.full((vocabulary, topics), 1 / topics, np.float32)
-    emit = (common[:, None] * draw.uniform(0.5, 1.5, (vocabulary, topics))).astype(np.float32)
-    for _ in range(rounds):
-        share = choice[first] * emit[second]
-        share *= (counts / share.sum(axis=1))[:, None].astype(np.float32)
-        total = np.add.reduceat(share, heads)
-        prior = total.sum(axis=0) / total.sum()
-        choice[:] = prior
-        choice[first[heads]] = (total + prior) / (total.sum(axis=1, keepdims=True) + 1)
-        emit[:] = 200 * common[:, None]
-        emit[second[order][tails]] += np.add.reduceat(share[order], tails)
-        emit /= emit.sum(axis=0)
-    return choice, emit
-
-
-def train(ids: np.ndarray, edges: np.ndarray, vocabulary: int, topics: int = 32, width: int = 8,
-          rounds: int = 25, steps: int = 400, windows: int = 64, rate: float = 0.1, seed: int = 5) -> AttentionModel:
-    """Fit a model to texts laid out as for ``score``.
-
-    The id distributions come from expectation maximisation on pairs of neighbours; the
-    attention is then trained by gradient descent on random windows.
-    """
+        ``speeds`` has the sum of squared slopes of each row of the tables in ``LEARNT``; the larger,
+        the smaller the steps.
+        """
+        before, text, start = previous(ids, edges), *_windows(edges)
+        order = draw.permutation(len(text))
+
+        def descend(rows: np.ndarray, **slopes: np.ndarray) -> None:
+            by_row = np.argsort(rows, axis=None, kind="stable")
+            found = rows.ravel()[by_row]
+            heads = np.flatnonzero(np.diff(found, prepend=-1))
+            found = found[heads]
+            for name, slope in slopes.items():
+                total = np.add.reduceat(slope.reshape(len(by_row), -1)[by_row], heads)
+                speeds[name][found] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+                total *= (rate / np.sqrt(speeds[name][found]))[:, None]
+                getattr(self, name)[found] -= total
+
+        for a in range(0, len(order), batch):
+            some = order[a:a + batch]
+            at, inside = _places(edges, text[some], start[some])
+            last, q, k, v, weights, mixture, joint = self._forward(before[at], inside, ids[at[:, STRIDE:]])
+            joint /= joint.sum(axis=2, keepdims=True)
+            slope = np.subtract(mixture, joint, out=mixture)
+            slope *= inside[:, STRIDE:, None] / np.float32(len(some))
+            back = np.matmul(slope, v.transpose(0, 2, 1))
+            back -= np.einsum("ijk,ijk->ij", back, weights)[:, :, None]
+            back *= weights
+            descend(last, direct=slope, query=np.matmul(back, k))
+            descend(before[at], value=np.matmul(weights.transpose(0, 2, 1), slope), key=np.matmul(back.transpose(0, 2, 1), q))
+            descend(np.arange(STRIDE), distance=back.sum(axis=0))
+
+
+# The tables that gradient descent changes.
+LEARNT = ("query", "key", "value", "direct", "distance")
+
+
+def previous(ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The id before each place; the end of a text also stands before its first."""
+    before = np.empty_like(ids)
+    before[1:], filled = ids[:-1], np.diff(edges) > 0
+    before[edges[:-1][filled]] = ids[edges[1:][filled] - 1]
+    return before
+
+
+def _windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of every window, and where its second half starts."""
+    counts = -(-np.diff(edges) // STRIDE)
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, edges[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+
+
+def _places(edges: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of windows, and which of them lie in the window's text."""
+    at = start[:, None] + np.arange(-STRIDE, STRIDE)
+    low, high = edges[text, None], edges[text + 1, None]
+    return np.clip(at, low, high - 1), (at >= low) & (at < high)
+
+
+def new_model(choice: np.ndarray, emit: np.ndarray, width: int = 8, seed: int = 5) -> AttentionModel:
+    """A model that knows only how each id as the last one picks topics, and each topic the next id."""
     draw = np.random.default_rng(seed)
-    before = np.concatenate([ids[-1:], ids[:-1]])
-    choice, emit = _topics(before, ids, vocabulary, topics, rounds, draw)
-    small = lambda columns: draw.normal(0, 0.1, (vocabulary, columns)).astype(np.float32)
+    query, key = (draw.normal(0, 0.1, (len(choice), width)).astype(np.float32) for _ in range(2))
     places = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)
-    distance = np.where(places >= 0, 0, -1e9).astype(np.float32)
-    model = AttentionModel(small(width), small(width), np.zeros((vocabulary, topics), np.float32), np.log(choice), distance, emit)
-    speeds = {name: np.full_like(getattr(model, name), 1e-4) for name in ("query", "key", "value", "direct", "distance")}
-
-    def descend(name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
-        table, speed = getattr(model, name), speeds[name]
-        found, at = np.unique(rows, return_inverse=True)
-        total = np.zeros((len(found), table.shape[1]), np.float32)
-        np.add.at(total, at.ravel(), slopes.reshape(-1, table.shape[1]))
-        speed[found] += total ** 2
-        table[found] -= rate * total / np.sqrt(speed[found])
-
-    if len(ids) <= 2 * STRIDE:
-        return model
-    text = np.searchsorted(edges, np.arange(len(ids)), "right")
-    for _ in range(steps):
-        at = draw.integers(0, len(ids) - 2 * STRIDE, windows)[:, None] + np.arange(2 * STRIDE)
-        inside = text[at] == text[at[:, -1:]]
-        last, q, k, v, weights, mixture, joint = model._forward(before[at], inside | (at == at[:, -1:]), ids[at[:, STRIDE:]])
-        slope = mixture - joint / joint.sum(axis=2, keepdims=True)
-        slope *= inside[:, STRIDE:, None]
-        slope /= windows
-        back = np.matmul(slope, v.transpose(0, 2, 1))
-        back = weights * (back - (back * weights).sum(axis=2, keepdims=True))
-        descend("direct", last, slope)
-        descend("value", before[at], np.matmul(weights.transpose(0, 2, 1), slope))
-        descend("query", last, np.matmul(back, k))
-        descend("key", before[at], np.matmul(back.transpose(0, 2, 1), q))
-        total = back.sum(axis=0)
-        speeds["distance"] += total ** 2
-        model.distance -= rate * total / np.sqrt(speeds["distance"])
-    return model
+    return AttentionModel(query, key, np.zeros_like(choice), np.log(choice), np.where(places >= 0, 0, -1e9).astype(np.float32), emit)

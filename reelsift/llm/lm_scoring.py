@@ -10,13 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.attention import train
-from reelsift.llm.common import LOWER, SPACED, find_words, hash_words, map_batches, stored, text_blocks, text_bytes
+from reelsift.llm.common import LOWER, SPACED, binary, find_words, hash_words, map_batches, stored, text_blocks, text_bytes
+from reelsift.llm.lm_training import train
 from reelsift.llm.tokens import encoder, vocabulary_path
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-# The attention model learns from at most this many texts, chosen by hash, up to these bytes each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 600, 8 << 10
 # Share of the word counts in a word's probability; the model has the rest.
 COUNTS_SHARE = 0.5
 _END = 50256
@@ -75,7 +73,22 @@ class _Words:
         return out, starts, np.repeat(np.arange(len(word)), sizes)
 
 
-def score_texts(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+def training_streams(blocks: DataFrame, vocabulary: str) -> DataFrame:
+    """The subword ids of all whole texts outside the held-out fold: block, ids, edges."""
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, ids, texts in zip(*batch.columns, strict=True):
+                used = texts.values.filter(pa.array(~_held_out(ids.values)))
+                if len(used):
+                    own = _Words(used, 1)
+                    stream, starts, _ = own.stream(*own.subwords(vocabulary), len(used))
+                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), binary([stream.astype(np.uint16)]), binary([starts])],
+                                                     ["block", "ids", "edges"])
+
+    return stored(map_batches(blocks.select("block", "doc_ids", "texts"), encode, "block long, ids binary, edges binary"), "id-streams")
+
+
+def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Score every (doc_id, text) row under a language model of the rows outside the held-out fold.
 
     A text's tokens are its words between ASCII white space, A-Z in lower case, and one end.
@@ -131,12 +144,7 @@ def score_texts(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEX
     answers = stored(map_batches(sent.repartition(shards, "shard"), add, "block long, shard long, totals binary, tokens long, words long"), "word-counts")
     tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
-    training = docs.where(~F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(False)))
-    sample = [r.text for r in training.select(F.xxhash64("text", "doc_id").alias("hash"), F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-              .orderBy("hash").limit(sample_texts).collect()]
-    own = _Words(pa.array(sample, pa.string()), 1)
-    ids, starts, _ = own.stream(*own.subwords(vocabulary), len(sample))
-    model = spark.sparkContext.broadcast(train(ids, starts, _VOCABULARY) if len(ids) else None)
+    model = spark.sparkContext.broadcast(train(training_streams(blocks, vocabulary), _VOCABULARY))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

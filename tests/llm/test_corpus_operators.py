@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -163,6 +164,15 @@ def test_scores_beat_word_counts_and_empty_tables_work(spark, docs):
         assert operator(none).count() == 0
 
 
+def test_the_language_model_learns_from_whole_texts(spark):
+    held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % lm_scoring.FOLDS == lm_scoring.HELD_OUT_FOLD)
+    rows = [(held_out, "left right " * 50), (held_out + 1, "word " * 2000 + "left right " * 3000)]
+    got = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_path()).collect()}
+    assert got[held_out].held_out and not got[held_out + 1].held_out
+    # The order of the words is only known from far behind the start of the long text.
+    assert got[held_out].score > got[held_out].base_score + 5
+
+
 def test_main_text():
     model = html_text.train(labelled_pages())
     page = ("<html><head><title>Name</title><script>a<b</script></head><body><nav><a href=/>Home</a></nav><article><h1>Fish &amp; chips</h1>"
