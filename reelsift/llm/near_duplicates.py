@@ -105,18 +105,17 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """Groups of (doc_id, text) rows linked by similar sets of word shingles.
 
-    Returns for every row doc_id, text_hash, n_shingles, component_id, the smallest doc_id
-    that links reach, and component_hash, the text_hash of that row. A text's set has its distinct runs of ``size`` words, A-Z in lower case;
+    Returns for every row doc_id, text_hash, n_shingles, n_links, the number of other rows it
+    links to, component_id, the smallest doc_id that links reach, and component_hash, the
+    text_hash of that row. A text's set has its distinct runs of ``size`` words, A-Z in lower case;
     a text with fewer words has one shingle, and one without words none and no links. Rows link
     if the Jaccard similarity of their sets is at least ``percent``. Rows with equal sets are
-    one node. Null ids are never the smallest if there are others.
-
-    Nodes that share a key, made from minima of hashes over the set, form a tile. Each node of a
-    tile is first compared with the tile's first node, then, if it is in another group, with one
-    drawn by hash; this joins most groups with a few pairs for each node. Then the tiles that
-    still hold several groups are compared whole in bands of similar size, leaving out pairs
-    inside a group. Of all these pairs, those whose bitmaps rule out the
-    similarity are dropped before the sorted sets are intersected exactly.
+    one node, and count as links of each other and of the node's neighbours. Null ids are never
+    the smallest if there are others.
+
+    Nodes that share a key, made from minima of hashes over the set, form a tile. Every pair in a
+    tile is compared once, in bands of similar size. Pairs whose bitmaps rule out the similarity
+    are dropped before the sorted sets are intersected exactly.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -125,71 +124,49 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     # A node is named by the text hash of its first row.
     nodes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b")
                    .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first"),
-                        F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
+                        F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
                    .select("set_a", "set_b", F.col("first.text_hash").alias("node"), F.col("first.doc_id").alias("doc_id"),
-                           "n_shingles", "keys", "bits"), "nodes")
+                           "copies", "n_shingles", "keys", "bits"), "nodes")
     tiled = nodes.select("node", F.explode("keys").alias("key"))
-    shared = tiled.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    tiles = stored(tiled.join(shared.select("key", "head"), "key"), "tiles")
-    used = tiles.select("node").distinct()
-    texts = stored(rows.join(nodes.join(used, "node").select("node", F.col("doc_id").alias("id")),
-                             (F.col("text_hash") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("id")))
-                   .select("node", "text"), "node-texts")
-    marks = nodes.select("node", "n_shingles", "bits")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        return map_batches(pairs.select("a", "b", "text_a", "text_b"), _similar(size, percent), "a long, b long")
-
-    def compared(heads: DataFrame) -> DataFrame:
-        """The links among (a, b) pairs of nodes, after their bitmaps."""
-        pairs = (heads.distinct().join(marks.alias("x"), F.col("a") == F.col("x.node"))
-                 .join(marks.alias("y"), F.col("b") == F.col("y.node")))
-        return stored(links(pairs.where(_may_link("x", "y", percent)).select("a", "b")), "links")
-
-    def mixed_tiles(groups: DataFrame) -> DataFrame:
-        """The tiles that hold several groups, with a head drawn by hash."""
-        named = tiles.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        drawn = F.min(F.struct(F.xxhash64("key", "node").alias("draw"), "node", "component")).alias("head")
-        mixed = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn)
-                 .where("low < high").select("key", "head"))
-        return stored(named.join(mixed, "key"), "mixed-tiles")
-
-    found = compared(tiles.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")))
-    mixed = mixed_tiles(connected_components(found))
-    found = found.unionAll(compared(mixed.where("component != head.component")
-                                    .select(F.col("head.node").alias("a"), F.col("node").alias("b"))))
-    mixed = mixed_tiles(connected_components(found))
+    shared = tiled.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    tiles = stored(tiled.join(shared.select("key"), "key"), "tiles")
 
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent))).alias("band")
-    open_ = stored(mixed.join(nodes.select("node", "n_shingles", "bits", "keys"), "node")
-                   .select("key", "node", "component", "n_shingles", "bits", "keys", band), "open-tiles")
+    banded = tiles.join(nodes, "node").select("key", "node", "n_shingles", "bits", "keys", band)
     # The partner of a smaller set is in its band or the next. A pair that shares several tiles
     # is made in the one with the smallest key.
-    smaller = open_.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).alias("x")
-    rest = (smaller.join(open_.alias("y"), ["key", "band"])
-            .where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
-                   & (F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node"))
-                   & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("key")))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    groups = connected_components(found.unionAll(stored(links(rest), "links")))
-
-    labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smaller = banded.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).alias("x")
+    pairs = stored(smaller.join(banded.alias("y"), ["key", "band"])
+                   .where((F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")) & _may_link("x", "y", percent)
+                          & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("key")))
+                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = stored(rows.join(nodes.join(used, "node").select("node", F.col("doc_id").alias("id")),
+                             (F.col("text_hash") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("id")))
+                   .groupBy("node").agg(F.first("text").alias("text")), "node-texts")
+    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
+    links = stored(map_batches(both.select("a", "b", "text_a", "text_b"), _similar(size, percent), "a long, b long"), "links")
+    groups = connected_components(links)
+    near = (links.unionAll(links.select("b", "a")).toDF("node", "other")
+            .join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("near")))
+
+    labelled = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(near, "node", "left")
+                .withColumn("n_links", F.col("copies") - 1 + F.coalesce("near", F.lit(0))))
     least = labelled.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("node").alias("hash"))).alias("least"))
     labels = labelled.join(least, "component").select(
-        "set_a", "set_b", F.col("least.doc_id").alias("component_id"), F.col("least.hash").alias("component_hash"))
+        "set_a", "set_b", "n_links", F.col("least.doc_id").alias("component_id"), F.col("least.hash").alias("component_hash"))
     return (signed.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").where("n_shingles > 0")
-            .join(labels, ["set_a", "set_b"]).select("doc_id", "text_hash", "n_shingles", "component_id", "component_hash")
-            .unionAll(signed.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"),
-                                                            F.col("text_hash").alias("component_hash"))))
+            .join(labels, ["set_a", "set_b"]).select("doc_id", "text_hash", "n_shingles", "n_links", "component_id", "component_hash")
+            .unionAll(signed.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.lit(0).cast("long").alias("n_links"),
+                                                            F.col("doc_id").alias("component_id"), F.col("text_hash").alias("component_hash"))))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The group of near duplicates that every document belongs to."""
+    """The group of near duplicates that every document belongs to, and how many documents it links to."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+    return near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

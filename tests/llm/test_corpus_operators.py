@@ -70,14 +70,16 @@ def test_near_duplicates_match_all_pairs(docs):
     for i, t in texts().items():
         w = WORDS.findall((t or "").lower())
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for i in sets:
         for j in sets:
             if j < i and sets[i] and 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]):
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     got = near_duplicates.near_duplicate_groups(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert {r.doc_id: r.n_links for r in got} == links
 
 
 def test_benchmark_passages(spark, docs):
