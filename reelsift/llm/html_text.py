@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from reelsift.llm.common import map_batches
 from reelsift.llm.labelled_pages import labelled_pages
 
+# An svg tag that closes itself is empty; a slash that ends a value without quotes belongs to the value.
+# Annotations repeat a formula and are not shown.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|textarea|select|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"""|<(?:svg|annotation(?:-xml)?)\b(?![^>]*=\s*[^\s"'>]+>)[^>]*+(?<=/)>"""
+    r"|<(script|style|noscript|template|svg|annotation(?:-xml)?|iframe|textarea|select|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>"
     r"|<[!?][^>]*+>", re.S | re.I)

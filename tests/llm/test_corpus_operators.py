@@ -181,3 +181,10 @@ def test_main_text():
             "<p>First  <b>part.<br><p>Second&nbsp;part.</p><div class='comments'><p>I liked it a lot.</p></div></article><footer>End</footer>")
     assert model.main_text(page) == "Fish & chips\nFirst part.\nSecond part."
     assert model.main_text("") == ""
+
+
+def test_text_behind_drawings_and_in_formulas_is_kept():
+    texts = lambda page: " ".join(text for _, text in html_text.parse(page).texts)
+    assert texts("<p>One <svg class='icon' viewBox=\"0 0 1 1\"/>two <math/>three</p><p>four</p>") == "One two three four"
+    assert texts("<p>One <svg><text>drawn</text></svg>two <svg href=a/>drawn</svg>three</p>") == "One two three"
+    assert texts("<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math> then</p>") == "If x=2 then"
