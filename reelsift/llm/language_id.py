@@ -27,7 +27,7 @@ def language_samples(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYT
     The sample is bounded: of each language at most ``documents`` different texts, chosen by
     the hash of the text, and of each of them the first ``PIECE_BYTES`` characters in lower
     case, joined and cut at ``dictionary_bytes``. Rows without language or text are left out.
-    Every language gets an equal share.
+    A language with little text has a shorter sample and does not shorten the others'.
     """
     hashed = labelled.where("lang is not null and length(text) > 0").select(
         "lang", F.xxhash64("text").alias("hash"), "text")
@@ -42,21 +42,40 @@ def language_samples(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYT
     texts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "place").collect():
         texts.setdefault(row.lang, []).append((row.text or "").encode())
-    samples = {lang: b"\n".join(parts) for lang, parts in texts.items()}
-    even = min([dictionary_bytes, *map(len, samples.values())])
-    return {lang: sample[:max(even, 1 << 10)] for lang, sample in samples.items()}
+    return {lang: b"\n".join(parts)[:dictionary_bytes] for lang, parts in texts.items()}
+
+
+def _coder(sample: bytes, level: int) -> zstandard.ZstdCompressor:
+    content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(level=level)
+    return zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+
+def _corrections(samples: dict[str, bytes], level: int) -> dict[str, float]:
+    """Factors for each language's sizes that make up for samples of unequal length.
+
+    The longest samples, read backwards, are text in no language. How its size changes when a
+    dictionary is cut to a shorter sample's length is due to the length alone.
+    """
+    order, factors = sorted(samples, key=lambda name: (-len(samples[name]), name)), {}
+    for name in order:
+        length, ratios = len(samples[name]), []
+        for other in order[:4]:
+            sample = samples[other]
+            if len(sample) > length:
+                pieces = [sample[a:a + 2048].decode(errors="ignore")[::-1].encode() for a in range(0, min(len(sample), 12 * 2048), 2048)]
+                whole, cut = (sum(len(c.compress(p)) for p in pieces) for c in (_coder(sample, level), _coder(sample[:length], level)))
+                ratios.append(factors[other] * whole / cut)
+        factors[name] = float(np.median(ratios)) if ratios else 1.0
+    return factors
 
 
 def _classifier(samples: dict[str, bytes], level: int, min_margin: float):
-    names = sorted(samples)
+    names, factors = sorted(samples), _corrections(samples, level)
+    corrections = np.array([factors[name] for name in names])
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coders = []
-        for name in names:
-            content = zstandard.ZstdCompressionDict(samples[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=level)
-            coders.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False,
-                                                   write_checksum=False, write_dict_id=False))
+        coders = [_coder(samples[name], level) for name in names]
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             view, lettered = memoryview(data), batch.column(2).to_pylist()
@@ -73,7 +92,7 @@ def _classifier(samples: dict[str, bytes], level: int, min_margin: float):
                 pieces = -(-(end - start) // PIECE_BYTES)
                 cuts = [start + (end - start) * k // pieces for k in range(pieces + 1)]
                 sizes = np.array([sum(len(c.compress(view[a:b])) for a, b in zip(cuts, cuts[1:]))
-                                  for c in coders], float)
+                                  for c in coders], float) * corrections
                 order = np.argsort(sizes, kind="stable")
                 best = sizes[order[0]]
                 margin = (sizes[order[1]] - best) / sizes[order[1]] if len(sizes) > 1 else 1.0
@@ -93,8 +112,8 @@ def identify(docs: DataFrame, samples: dict[str, bytes], text: str = "text", lev
              min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to every row of ``docs``.
 
-    The whole text, in lower case, is compressed with each language's dictionary; the smallest result names
-    the language. Texts without a letter (or null) get ``und`` and are rejected; so are texts
+    The whole text, in lower case, is compressed with each language's dictionary; the smallest result, corrected for
+    dictionaries of unequal length, names the language. Texts without a letter (or null) get ``und`` and are rejected; so are texts
     whose two best sizes differ by less than ``min_margin``. Of equal sizes the first language
     in the alphabet wins. Columns of ``docs`` with these three names are replaced.
     """

@@ -166,6 +166,16 @@ def test_scores_beat_word_counts_and_empty_tables_work(spark, docs):
         assert operator(none).count() == 0
 
 
+def test_a_rare_language_does_not_weaken_the_others(spark):
+    draw = random.Random(1)
+    stems = {"en": ["the", "and", "with", "house", "water"], "fr": ["les", "dans", "avec", "maison", "été"]}
+    rows = [(" ".join(draw.choices(stems[lang], k=60)), lang) for _ in range(60) for lang in stems]
+    samples = language_id.language_samples(spark.createDataFrame([*rows[:80], ("the house", "eng")], "text string, lang string"))
+    assert len(samples["eng"]) == 9 and min(len(samples["en"]), len(samples["fr"])) > 8000
+    found = language_id.identify(spark.createDataFrame(rows[80:], "text string, lang string"), samples)
+    assert found.where("lang != lang_pred or rejected").count() == 0
+
+
 def test_the_language_model_learns_from_whole_texts(spark):
     held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % lm_scoring.FOLDS == lm_scoring.HELD_OUT_FOLD)
     rows = [(held_out, "left right " * 50), (held_out + 1, "word " * 2000 + "left right " * 3000)]
