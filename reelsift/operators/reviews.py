@@ -88,6 +88,37 @@ def apply_review_edits(base: DataFrame, edits: DataFrame) -> DataFrame:
                     "posted_at", "last_edit_id"))
 
 
+def review_versions(base: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version that a review has had, with the period in which it held.
+
+    ``base`` is the state before all edits, and ``edits`` the log as in :func:`apply_review_edits`.
+    A base row and each upsert start a version; it ends with the review's next edit, so a deleted
+    review has none until an upsert brings it back. Of edits of a review at the same time only the
+    one with the greatest edit_id counts. ``valid_from`` is null for base rows and ``valid_to`` for
+    versions that still hold. At any time t the versions with valid_from <= t < valid_to are the
+    reviews that the edits up to t leave.
+
+    The rows of a review are put in order in one shuffle. The window only looks at the next row, so a
+    review with very many edits needs no more memory than others.
+    """
+    act = F.lower(trim_whitespace("action"))
+    last = (edits.select("review_id", "edited_at", "edit_id", act.alias("act"), "review", "sentiment")
+            .filter(F.col("act").isin("upsert", "delete"))
+            .groupBy("review_id", "edited_at")
+            .agg(F.max(F.struct("edit_id", "act", "review", "sentiment")).alias("e"))
+            .select("review_id", F.col("edited_at").alias("valid_from"), "e.*"))
+    first = base.select("review_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("long").alias("edit_id"),
+                        F.lit("base").alias("act"), "review", "sentiment")
+    order = Window.partitionBy("review_id").orderBy(F.asc_nulls_first("valid_from"))
+    starts = F.count(F.when(F.col("act") != "delete", 1)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (first.unionByName(last)
+            .withColumn("valid_to", F.lead("valid_from").over(order))
+            .withColumn("version", starts.cast("int"))
+            .filter(F.col("act") != "delete")
+            .select("review_id", "version", "valid_from", "valid_to", "edit_id", "review", "sentiment",
+                    normalize_label("sentiment").alias("label")))
+
+
 def dense_row_ids(df: DataFrame, *order: str | Column, id_col: str = "id") -> DataFrame:
     """Number rows 1..N without gaps in the given ``order`` (which must be unique).
 

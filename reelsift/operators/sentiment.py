@@ -52,6 +52,75 @@ def _tokens(text: Column) -> Column:
     return F.filter(F.split(text, " "), lambda t: F.length(t) >= MIN_TOKEN_CHARS)
 
 
+def _lexicon_tables(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(t, valence) of the words with a valence, and (word, kind) of the modifiers."""
+    words = _lookup(lexicon.filter(F.col("kind") == "word")
+                    .select(F.col("word").alias("t"), F.col("valence").cast("double").alias("valence")))
+    modifiers = _lookup(lexicon.filter(F.col("kind").isin("booster", "dampener", "negator"))
+                        .select("word", "kind"))
+    return words, modifiers
+
+
+def _no_word() -> Column:
+    """A join key that matches no word, as tokens hold no space. It differs from review to review,
+    so a join by shuffle does not gather all such rows in one task."""
+    return F.concat(F.lit(" "), F.col("review_id").cast("string"))
+
+
+def _with_predecessors(toks: Column) -> Column:
+    """Each token with the three before it: an array of (t, p1, p2, p3).
+
+    They come from copies of the token array shifted right by 1, 2 and 3 places and zipped with
+    it, so no lambda reads the whole array.
+    """
+    n_tok = F.size(toks)
+
+    def shifted(k: int) -> Column:
+        pad = F.array_repeat(F.lit(None).cast("string"), k)
+        return F.slice(F.concat(pad, toks), 1, n_tok)
+
+    return F.arrays_zip(toks.alias("t"), shifted(1).alias("p1"), shifted(2).alias("p2"),
+                        shifted(3).alias("p3"))
+
+
+def _final_valences(hits: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Add ``u``, the valence after all modifiers as a whole number of 1 / ``_SCALE``."""
+    # Each modifier step is its own column so that the expression for v does not repeat
+    # (and so grow) at every step.
+    scored = hits.withColumn("_v0", F.col("valence"))
+    for dist, p in enumerate(["p1", "p2", "p3"]):
+        step = BOOST_STEP * DISTANCE_SCALE[dist]
+        kind, v = F.col(f"_k{dist}"), F.col(f"_v{dist}")
+        scored = (scored.withColumn(p, F.coalesce(p, _no_word()))
+                  .join(modifiers.withColumnsRenamed({"word": p, "kind": f"_k{dist}"}), p, "left")
+                  .withColumn(f"_v{dist + 1}", (
+                      F.when(kind == "booster", v + F.signum(v) * step)
+                       .when(kind == "dampener", v - F.signum(v) * step)
+                       .when(kind == "negator", v * NEGATION_FACTOR)
+                       .otherwise(v))))
+    v = F.col("_v3")
+    v = F.when(F.col("p1") == LEAST_WORD, v * NEGATION_FACTOR).otherwise(v)
+    return scored.withColumn("u", F.round(v * _SCALE).cast("long"))
+
+
+def opinion_tokens(clean: DataFrame, lexicon: DataFrame, also: list[str],
+                   text_col: str = "review_clean") -> DataFrame:
+    """The tokens with a valence, and those equal to a word in ``also``, with their places.
+
+    Returns the columns of ``clean`` but the text, then position (from 0, among all tokens of the
+    review), token and valence, which has all modifiers applied and is null for tokens that the
+    lexicon gives none.
+    """
+    words, modifiers = _lexicon_tables(lexicon)
+    carry = [c for c in clean.columns if c != text_col]
+    rows = clean.withColumn("_tokens", _tokens(F.col(text_col)))
+    rows = (rows.select(*carry, F.posexplode_outer(_with_predecessors(F.col("_tokens"))).alias("position", "_z"))
+            .select(*carry, "position", "_z.*").filter(F.col("t").isNotNull()))
+    hits = rows.join(words, "t", "left").filter(F.col("valence").isNotNull() | F.col("t").isin(also))
+    return _final_valences(hits, modifiers).select(
+        *carry, "position", F.col("t").alias("token"), (F.col("u") / _SCALE).alias("valence"))
+
+
 def sentiment_scores(clean: DataFrame, lexicon: DataFrame,
                      text_col: str = "review_clean") -> DataFrame:
     """Add neg, neu, pos and compound to a table of (review_id, ``text_col``, ...).
@@ -62,26 +131,14 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame,
     is neither copied onto token rows nor joined back through a second shuffle. ``lexicon``
     (word, valence, kind) has each word once.
     """
-    words = _lookup(lexicon.filter(F.col("kind") == "word")
-                    .select(F.col("word").alias("t"), F.col("valence").cast("double").alias("valence")))
-    modifiers = _lookup(lexicon.filter(F.col("kind").isin("booster", "dampener", "negator"))
-                        .select("word", "kind"))
+    words, modifiers = _lexicon_tables(lexicon)
 
     extra = [c for c in clean.columns if c != "review_id"]
     # The token array is a column of its own: referenced inside the lambda, an inline
     # expression would be re-evaluated for every token.
     clean = clean.withColumn("_tokens", _tokens(F.col(text_col)))
     toks = F.col("_tokens")
-    # Predecessors come from copies of the token array shifted right by 1, 2 and 3 places,
-    # zipped with it, so no lambda reads the whole array.
-    n_tok = F.size(toks)
-
-    def shifted(k: int) -> Column:
-        pad = F.array_repeat(F.lit(None).cast("string"), k)
-        return F.slice(F.concat(pad, toks), 1, n_tok)
-
-    zipped = F.arrays_zip(toks.alias("t"), shifted(1).alias("p1"), shifted(2).alias("p2"),
-                          shifted(3).alias("p3"))
+    zipped = _with_predecessors(toks)
     token_rows = F.transform(zipped, lambda z: F.struct(
         z["t"].alias("t"),
         z["p1"].alias("p1"),
@@ -90,11 +147,8 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame,
         F.lit(None).cast("int").alias("n_tok"),
         F.lit(False).alias("is_anchor"),
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in extra]))
-    # Tokens hold no space, so this key matches no word. It differs from review to review, so
-    # a join by shuffle does not gather all anchors in one task.
-    no_word = F.concat(F.lit(" "), F.col("review_id").cast("string"))
     anchor = F.struct(
-        no_word.alias("t"),
+        _no_word().alias("t"),
         F.lit(None).cast("string").alias("p1"),
         F.lit(None).cast("string").alias("p2"),
         F.lit(None).cast("string").alias("p3"),
@@ -107,25 +161,10 @@ def sentiment_scores(clean: DataFrame, lexicon: DataFrame,
                                                              F.coalesce(token_rows, F.array()))))
     hits = rows.join(words, "t", "left").filter(F.col("is_anchor") | F.col("valence").isNotNull())
 
-    # Each modifier step is its own column so that the expression for v does not repeat
-    # (and so grow) at every step.
-    scored = hits.withColumn("_v0", F.col("valence"))
-    for dist, p in enumerate(["p1", "p2", "p3"]):
-        step = BOOST_STEP * DISTANCE_SCALE[dist]
-        kind, v = F.col(f"_k{dist}"), F.col(f"_v{dist}")
-        scored = (scored.withColumn(p, F.coalesce(p, no_word))
-                  .join(modifiers.withColumnsRenamed({"word": p, "kind": f"_k{dist}"}), p, "left")
-                  .withColumn(f"_v{dist + 1}", (
-                      F.when(kind == "booster", v + F.signum(v) * step)
-                       .when(kind == "dampener", v - F.signum(v) * step)
-                       .when(kind == "negator", v * NEGATION_FACTOR)
-                       .otherwise(v))))
-    v = F.col("_v3")
-    v = F.when(F.col("p1") == LEAST_WORD, v * NEGATION_FACTOR).otherwise(v)
+    scored = _final_valences(hits, modifiers)
     u = F.col("u")
     anchor_row = F.col("is_anchor")
-    sums = (scored.select("review_id", "n_tok", "is_anchor", *extra,
-                          F.round(v * _SCALE).cast("long").alias("u"))
+    sums = (scored.select("review_id", "n_tok", "is_anchor", *extra, "u")
             .groupBy("review_id")
             .agg(F.max(F.when(anchor_row, F.struct(*[F.col(c) for c in extra]))).alias("_a"),
                  F.max("n_tok").alias("n_tok"),

@@ -75,6 +75,31 @@ SELECT review_id, film_id, user_id, review, sentiment,
 FROM merged WHERE act IS NULL OR act <> 'delete'""")
 
 
+def review_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each review with the period in which it held, stored as a table."""
+    versions = reviews.review_versions(inputs.latest(spark, base_dir, ["review"]), read_table(spark, base_dir, "review_edits"))
+    return store(spark, base_dir, "review_history", versions)
+
+
+REVIEW_HISTORY_SQL = with_ctes(LATEST_CTE, f"""
+, acts AS (
+  SELECT DISTINCT edit_id, review_id, lower(regexp_replace(action, {TRIM_WS}, '', 'g')) AS act,
+    review, sentiment, edited_at
+  FROM review_edits),
+events AS (
+  SELECT review_id, NULL AS valid_from, NULL AS edit_id, 'base' AS act, review, sentiment FROM latest
+  UNION ALL
+  SELECT review_id, edited_at, edit_id, act, review, sentiment FROM acts WHERE act IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY review_id, edited_at ORDER BY edit_id DESC) = 1),
+periods AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY review_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM events)
+SELECT review_id, CAST(row_number() OVER (PARTITION BY review_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version,
+  valid_from, valid_to, edit_id, review, sentiment,
+  CASE WHEN lower(regexp_replace(sentiment, {TRIM_WS}, '', 'g')) IN ('positive', 'negative')
+    THEN lower(regexp_replace(sentiment, {TRIM_WS}, '', 'g')) END AS label
+FROM periods WHERE act <> 'delete'""")
+
+
 def number_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense ids 1..N in review_id order, stored as headerless CSV and read back from it."""
     lat = inputs.latest(spark, base_dir, ["review"]).select("review_id", "review", "sentiment")

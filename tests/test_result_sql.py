@@ -10,7 +10,7 @@ import pytest
 
 from sql_check import assert_same, duckdb_for
 
-MODULES = ["text_jobs", "sentiment_jobs", "report_jobs", "model_jobs", "ingest_jobs"]
+MODULES = ["text_jobs", "sentiment_jobs", "report_jobs", "model_jobs", "ingest_jobs", "film_jobs"]
 
 
 def _jobs_with_sql():
@@ -28,6 +28,7 @@ ODD_SUBSET = {"latest_reviews", "validate_reviews", "clean_reviews", "clean_revi
               "word_frequencies", "top_words", "bigram_frequencies", "rating_mentions",
               "film_mentions", "director_mentions", "sentiment_scores", "film_leaderboard",
               "upsert_review_edits", "number_reviews", "count_vectorize",
+              "review_history", "similar_films", "link_film_mentions", "aspect_sentiment", "lexicon_audit",
               "classification_metrics", "monthly_sentiment_trend", "top_words_per_film"}
 
 
