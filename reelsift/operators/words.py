@@ -26,6 +26,12 @@ def explode_words(clean: DataFrame, text_col: str = "review_clean") -> DataFrame
             .select("review_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
 
 
+def word_lists(clean: DataFrame, text_col: str = "review_clean") -> DataFrame:
+    """(review_id, tokens): the words of each cleaned text in order; null text has none."""
+    found = F.filter(F.split(F.col(text_col), WHITESPACE + "+"), lambda w: w != "")
+    return clean.select("review_id", F.coalesce(found, F.array().cast("array<string>")).alias("tokens"))
+
+
 def total_count(words: DataFrame, name: str = "total") -> DataFrame:
     return words.agg(F.count(F.lit(1)).alias(name))
 
@@ -63,6 +69,29 @@ def top_k_per_group(freq: DataFrame, group_col: str, k: int, item_col: str = "wo
             .select(group_col, "rank", item_col, count_col))
 
 
+def label_odds(clean: DataFrame) -> DataFrame:
+    """How strongly each word goes with positive reviews: word, positive, negative, log_odds, z.
+
+    ``clean`` has (review_id, review_clean, label); rows without text or label play no part.
+    ``positive`` and ``negative`` count the reviews of each label that contain the word. The log odds
+    of a word are above 0 where positive reviews have it more often; half a review is added to all
+    four counts. z divides them by their standard error, so it is small for rare words.
+
+    The words of a review are made distinct within its row, so one shuffle counts them.
+    """
+    clean = clean.filter(F.col("label").isNotNull() & F.col("review_clean").isNotNull())
+    totals = clean.agg(F.count(F.when(F.col("label") == "positive", 1)).alias("p"),
+                       F.count(F.when(F.col("label") == "negative", 1)).alias("n")).first()
+    found = F.array_distinct(F.split("review_clean", WHITESPACE + "+"))
+    counts = (clean.select("label", F.explode_outer(found).alias("word")).filter(F.col("word") != "")
+              .groupBy("word").agg(F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+                                   F.count(F.when(F.col("label") == "negative", 1)).alias("negative")))
+    a, c = F.col("positive") + 0.5, F.col("negative") + 0.5
+    b, d = totals.p - F.col("positive") + 0.5, totals.n - F.col("negative") + 0.5
+    return (counts.withColumn("log_odds", F.log(a / b) - F.log(c / d))
+            .withColumn("z", F.col("log_odds") / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)))
+
+
 def term_weights(freq: DataFrame, k: int, item_col: str = "word") -> DataFrame:
     """Top-k terms with ``weight`` = count / largest count, for word clouds."""
     top = top_k(freq, k, item_col=item_col, rank=False)

@@ -107,7 +107,7 @@ def number_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
                                                               "sentiment")
     path = dataset_path(spark, base_dir, "numbered_reviews_csv")
     write_csv(numbered, path, header=False)
-    return read_csv(spark, path, NUMBERED_SCHEMA, header=False)
+    return read_csv(spark, path, NUMBERED_SCHEMA, header=False, line_end="\n")
 
 
 NUMBER_REVIEWS_SQL = with_ctes(LATEST_CTE, """

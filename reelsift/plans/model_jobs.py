@@ -8,17 +8,19 @@ deduplication and cleaning for each pass.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.operators import classify, metrics, words
+from reelsift.operators import classify, metrics, topics, words
 from reelsift.plans import inputs
 from reelsift.plans.sql_parts import TOKENS_CTE, with_ctes
 from reelsift.plans.text_jobs import store
 from reelsift.session import dataset_path
+from reelsift.sources.tables import write_table
 
 CLASSIFIERS = ["Logistic Regression", "Naive Bayes", "Random Forest"]
 
@@ -151,6 +153,34 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return store(spark, base_dir, "classifier_comparison", table)
 
 
+def tune_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose the penalty by cross-validation on the training reviews; store the model that uses it.
+
+    The chosen model learns from all training reviews and is saved with their vocabulary. Test
+    reviews play no part.
+    """
+    train = _labelled_tokens(spark, base_dir).filter(F.col("side") == "train")
+    table = store(spark, base_dir, "penalty_comparison", classify.cross_validate(train))
+    terms = classify.vocabulary_terms(classify.fit_vocabulary(train))
+    model = classify.fit_logistic_regression(train, terms, table.filter("chosen").first().penalty)
+    classify.save_pipeline(model, dataset_path(spark, base_dir, "models", "tuned_logistic_regression"))
+    return table
+
+
+def review_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten themes of the reviews as weighted words.
+
+    The share that each review has of each theme is stored as the table ``review_topic_shares``, and
+    the fitted model below ``models``.
+    """
+    tokens = store(spark, base_dir, "review_words", words.word_lists(inputs.cleaned(spark, base_dir)))
+    vocab = store(spark, base_dir, "topic_vocabulary", classify.fit_vocabulary(tokens))
+    bags = store(spark, base_dir, "review_terms", topics.term_bags(tokens, vocab))
+    model = store(spark, base_dir, os.path.join("models", "topics"), topics.fit_topics(bags, vocab))
+    write_table(topics.topic_shares(model, bags), dataset_path(spark, base_dir, "review_topic_shares"))
+    return store(spark, base_dir, "review_topics", topics.topic_terms(model))
+
+
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save each fitted model with its vocabulary, reload it in a new session, compare."""
     p = _Prepared(spark, base_dir)

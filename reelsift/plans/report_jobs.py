@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators import cleaning, metrics, sketches, words
 from reelsift.plans import inputs
-from reelsift.plans.sql_parts import SCORES_CTE, with_ctes
+from reelsift.plans.sql_parts import SCORES_CTE, WORDS_CTE, with_ctes
 from reelsift.plans.text_jobs import WORD_COUNTS_CTE, with_char_count, with_word_count
 
 WORD_BIN = 25
@@ -245,3 +245,33 @@ def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("label", F.col("q")[0].cast("int").alias("q50"),
                     F.col("q")[1].cast("int").alias("q90"),
                     F.col("q")[2].cast("int").alias("q99")))
+
+
+# ---------------------------------------------------------------- the lexicon
+
+def lexicon_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each word goes with a label, beside its lexicon valence.
+
+    Words that lean clearly to one label but have no valence are missing from the lexicon; those that
+    lean against their valence may have a wrong one.
+    """
+    odds = words.label_odds(inputs.cleaned(spark, base_dir))
+    known = inputs.lexicon(spark, base_dir).filter(F.col("kind") == "word").select("word", "valence")
+    return odds.join(known, "word", "left").select("word", "positive", "negative", "log_odds", "z", "valence")
+
+
+LEXICON_AUDIT_SQL = with_ctes(WORDS_CTE, """
+, labelled AS (
+  SELECT review_id, label FROM clean WHERE label IS NOT NULL AND review_clean IS NOT NULL),
+totals AS (
+  SELECT count(*) FILTER (WHERE label = 'positive') AS p, count(*) FILTER (WHERE label = 'negative') AS n FROM labelled),
+counts AS (
+  SELECT word, count(DISTINCT review_id) FILTER (WHERE label = 'positive') AS positive,
+    count(DISTINCT review_id) FILTER (WHERE label = 'negative') AS negative
+  FROM words JOIN labelled USING (review_id) GROUP BY word),
+odds AS (
+  SELECT c.*, positive + 0.5 AS a, p - positive + 0.5 AS b, negative + 0.5 AS c, n - negative + 0.5 AS d
+  FROM counts c, totals)
+SELECT o.word, positive, negative, ln(a / b) - ln(c / d) AS log_odds,
+  (ln(a / b) - ln(c / d)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z, l.valence
+FROM odds o LEFT JOIN sentiment_lexicon l ON l.word = o.word AND l.kind = 'word'""")

@@ -19,8 +19,8 @@ REVIEW_CSV_SCHEMA = T.StructType([
 ])
 
 
-# Null marker for reading CSV: never present in text, so only unquoted empty fields are null.
-NULL_MARKER = "\u0000"
+# Null marker for reading CSV: no text is equal to it, so only unquoted empty fields are null.
+NULL_MARKER = "\u0000 no value \u0000"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -74,15 +74,20 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
+             line_end: str | None = None) -> DataFrame:
     """Read CSV written by :func:`write_csv`, or any RFC 4180 CSV, with an explicit schema.
 
+    For files of :func:`write_csv` pass ``line_end="\\n"``. By default each file's line end is taken
+    from its first line break, which in such a file may be a carriage return inside a text.
+
     An unquoted empty field reads as null and a quoted empty field as the empty string: the
-    null marker is set to a NUL character, which review text does not contain, so only the
-    parser's own empty-unquoted case maps to null. Multi-line quoted fields make a file
+    null marker is set to a text that does not occur, so only the parser's own empty-unquoted case
+    maps to null. Multi-line quoted fields make a file
     unsplittable; each written part file is still read by its own task.
     """
-    return (spark.read
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    return (reader
             .schema(schema)
             .option("header", header)
             .option("nullValue", NULL_MARKER)

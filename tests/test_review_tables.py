@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,23 @@ def test_dense_row_ids(spark):
     out = reviews.dense_row_ids(df, "review_id").collect()
     pairs = sorted((r.review_id, r.id) for r in out)
     assert [i for _, i in pairs] == list(range(1, len(pairs) + 1))
+
+
+def test_versions_at_any_time_are_the_merged_edits(spark):
+    # Made-up edits: replays, equal times, deletes, returns and reviews without a base row.
+    draw = random.Random(3)
+    base = spark.createDataFrame([(i, None, None, f"text {i}", "positive", None) for i in range(30)],
+                                 "review_id long, film_id long, user_id long, review string, sentiment string, posted_at timestamp")
+    edits = [(k, draw.randrange(40), draw.choice(["upsert", " Upsert", "delete", "DELETE ", "touch"]), draw.choice([None, f"edit {k}"]),
+              draw.choice(["negative", "neg", None]), h(draw.randrange(60))) for k in range(300)]
+    kinds = "edit_id long, review_id long, action string, review string, sentiment string, edited_at timestamp"
+    log = spark.createDataFrame(edits + edits[:50], kinds).cache()
+    history = reviews.review_versions(base, log).cache()
+    for hour in (-1, 0, 7, 30, 31, 59, 99):
+        now = F.lit(h(hour))
+        valid = history.filter((F.col("valid_from").isNull() | (F.col("valid_from") <= now)) & (F.col("valid_to").isNull() | (now < F.col("valid_to"))))
+        merged = reviews.apply_review_edits(base, log.filter(F.col("edited_at") <= now))
+        columns = ["review_id", "review", "sentiment", "label"]
+        assert sorted(map(repr, valid.select(columns).collect())) == sorted(map(repr, merged.select(columns).collect()))
+    for versions in history.groupBy("review_id").agg(F.sort_array(F.collect_list("version")).alias("v")).collect():
+        assert versions.v == list(range(1, len(versions.v) + 1))
