@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.llm.common import (LOWER, SPACED, find_words, hash_runs, hash_words, map_batches, slices,
@@ -20,6 +20,8 @@ SIMILARITY = 75
 # (1 - 0.75 ** 3) ** 40 = 3e-10.
 KEYS, KEY_HASHES = 40, 3
 _BITMAP_WORDS = 16
+# Nodes of a tile in one block, and nodes and bytes of text in a block of exact comparisons.
+_TILE_BLOCK, _TEXT_BLOCK, _TEXT_BYTES = 1000, 400, 4 << 20
 _SEEDS = np.random.default_rng(20240607).integers(1, 2 ** 32, (KEYS * KEY_HASHES, 2), np.uint32) | np.uint32(1)
 
 
@@ -73,33 +75,116 @@ def _signatures(size: int):
     return sign
 
 
-def _similar(size: int, percent: int):
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the other sets can reach the similarity with one, by their sizes and bitmaps.
+
+    A shingle that only one of two sets has flips one bit of the difference of their bitmaps, so
+    the set bits there bound the overlap from above.
+    """
+    total = sizes[one] + sizes[others]
+    differ = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
+    small, large = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
+    # overlap <= (total - differ) / 2, and it must reach percent / (100 + percent) of the total
+    return (100 * small >= percent * large) & ((100 + percent) * (total - differ) >= 2 * percent * total)
+
+
+def _members(column: pa.Array, row: int) -> tuple[int, dict[str, pa.Array]]:
+    """The structs in one row of a list column: their number and their fields."""
+    items = column.slice(row, 1).flatten()
+    return len(items), {field.name: part for field, part in zip(items.type, items.flatten(), strict=True)}
+
+
+def _bitmaps(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, _BITMAP_WORDS)
+
+
+def _candidates(percent: int):
+    """For every row of members: just enough of the pairs that may link to connect all such pairs."""
+    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for k in (2, 3):
-                data, offsets = text_bytes(batch.column(k))
-                sides.append([grams[a:b] for _, _, piece, at in slices(data, offsets)
-                              for grams, edges in [_sets(piece, at, size)] for a, b in zip(edges, edges[1:])])
-            shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides, strict=True)], np.int64)
-            total = np.array([len(a) + len(b) for a, b in zip(*sides, strict=True)], np.int64)
-            links = batch.select([0, 1]).filter(pa.array(100 * shared >= percent * (total - shared)))
-            yield links
-    return check
+            ends: tuple[list[int], list[int]] = [], []
+            for row in range(batch.num_rows):
+                count, sets = _members(batch.column(0), row)
+                nodes, sizes, bits = sets["node"].to_numpy(), sets["n_shingles"].to_numpy(), _bitmaps(sets["bits"])
+                left = np.arange(count)
+                while len(left) > 1:
+                    reached, left = [left[0]], left[1:]
+                    while reached and len(left):
+                        one = reached.pop()
+                        near = _may_link(sizes, bits, one, left, percent)
+                        if near.any():
+                            ends[0].extend([int(nodes[one])] * int(near.sum()))
+                            ends[1].extend(nodes[left[near]].tolist())
+                            reached.extend(left[near])
+                            left = left[~near]
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in ends], ["a", "b"])
+    return connect
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and bitmaps allow the similarity.
+def _count_links(size: int, percent: int):
+    """For every row of members, which are one block or two, the links inside it or between them.
 
-    A shingle that only one of two sets has flips one bit of the difference of their bitmaps, so
-    the set bits there bound the overlap from above.
+    Gives (a, near) with the number of documents that node a links to, and (a, b) for just enough
+    links to connect all that are linked.
     """
-    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(_BITMAP_WORDS)),
-                 F.abs(F.lit(0)))
-    small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
-    # overlap <= (sizes - differ) / 2, and it must reach percent / (100 + percent) of the sizes
-    return (100 * small >= percent * large) & ((100 + percent) * (sizes - differ) >= 2 * percent * sizes)
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                count, sets = _members(batch.column(0), row)
+                nodes, copies, blocks = (sets[name].to_numpy() for name in ("node", "copies", "block"))
+                bits, parts, at = _bitmaps(sets["bits"]), [], [np.zeros(1, np.int64)]
+                for _, _, piece, offsets in slices(*text_bytes(sets["text"])):
+                    grams, edges = _sets(piece, offsets, size)
+                    parts.append(grams)
+                    at.append(at[-1][-1] + edges[1:])
+                edges = np.concatenate(at)
+                sizes = np.diff(edges)
+                # Shingles are numbered, so that a set is looked up in a table of them.
+                known, grams = np.unique(np.concatenate(parts), return_inverse=True)
+                inside, near, group, links = np.zeros(len(known), bool), np.zeros(count, np.int64), np.arange(count), []
+                two = blocks.min() < blocks.max()
+                for one in range(count):
+                    if two and blocks[one] != blocks[0]:
+                        continue
+                    others = np.flatnonzero(blocks != blocks[0]) if two else np.arange(one + 1, count)
+                    others = others[_may_link(sizes, bits, one, others, percent)]
+                    if not len(others):
+                        continue
+                    own, lengths = grams[edges[one]:edges[one + 1]], sizes[others]
+                    inside[own] = True
+                    heads = np.cumsum(lengths) - lengths
+                    places = np.repeat(edges[others] - heads, lengths) + np.arange(lengths.sum())
+                    shared = np.add.reduceat(inside[grams[places]], heads, dtype=np.int64)
+                    inside[own] = False
+                    linked = others[100 * shared >= percent * (sizes[one] + lengths - shared)]
+                    near[one] += copies[linked].sum()
+                    near[linked] += copies[one]
+                    for other in linked[group[linked] != group[one]].tolist():
+                        if group[other] != group[one]:
+                            links.append((int(nodes[one]), int(nodes[other])))
+                            group[group == group[other]] = group[one]
+                some = np.flatnonzero(near)
+                a = np.concatenate([nodes[some], np.array([link[0] for link in links], np.int64)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a), pa.array([*[None] * len(some), *(link[1] for link in links)], pa.int64()),
+                     pa.array([*near[some].tolist(), *[None] * len(links)], pa.int64())], ["a", "b", "near"])
+    return compare
+
+
+def _in_blocks(rows: DataFrame, keys: list[str], within: bool) -> DataFrame:
+    """Deal the members of large groups into blocks and collect every two blocks in one row.
+
+    ``rows`` has the number of ``blocks`` of its group. A member goes to its block with each other
+    one; ``within`` adds a row for each block alone, which a group of one block always has.
+    """
+    block, other = F.col("block"), F.col("other")
+    pairs = (rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    if not within:
+        pairs = pairs.where((block != other) | (F.col("blocks") == 1))
+    member = F.struct(*[c for c in rows.columns if c not in (*keys, "blocks")], "block")
+    return pairs.groupBy(*keys, F.least(block, other).alias("p"), F.greatest(block, other).alias("q")).agg(
+        F.collect_list(member).alias("members")).select("members")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -113,9 +198,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     one node, and count as links of each other and of the node's neighbours. Null ids are never
     the smallest if there are others.
 
-    Nodes that share a key, made from minima of hashes over the set, form a tile. Every pair in a
-    tile is compared once, in bands of similar size. Pairs whose bitmaps rule out the similarity
-    are dropped before the sorted sets are intersected exactly.
+    Nodes of similar size that share a key, made from minima of hashes over the set, form a tile. In
+    tiles, sizes and bitmaps tell which nodes may link, and those are brought together. Among them
+    every pair that the bitmaps allow is compared by intersecting the exact sets. Both steps compare
+    whole blocks of nodes in one row, so a group of many near copies costs time for its pairs, but no
+    rows for them.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -127,29 +214,28 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
                         F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
                    .select("set_a", "set_b", F.col("first.text_hash").alias("node"), F.col("first.doc_id").alias("doc_id"),
                            "copies", "n_shingles", "keys", "bits"), "nodes")
-    tiled = nodes.select("node", F.explode("keys").alias("key"))
+    tiled = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = tiled.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    tiles = stored(tiled.join(shared.select("key"), "key"), "tiles")
-
-    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent))).alias("band")
-    banded = tiles.join(nodes, "node").select("key", "node", "n_shingles", "bits", "keys", band)
-    # The partner of a smaller set is in its band or the next. A pair that shares several tiles
-    # is made in the one with the smallest key.
-    smaller = banded.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).alias("x")
-    pairs = stored(smaller.join(banded.alias("y"), ["key", "band"])
-                   .where((F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")) & _may_link("x", "y", percent)
-                          & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("key")))
-                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(rows.join(nodes.join(used, "node").select("node", F.col("doc_id").alias("id")),
-                             (F.col("text_hash") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("id")))
-                   .groupBy("node").agg(F.first("text").alias("text")), "node-texts")
-    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
-    links = stored(map_batches(both.select("a", "b", "text_a", "text_b"), _similar(size, percent), "a long, b long"), "links")
-    groups = connected_components(links)
-    near = (links.unionAll(links.select("b", "a")).toDF("node", "other")
-            .join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("near")))
+    # Two sets that can link are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent)))
+    tiles = stored(tiled.join(shared.select("key"), "key").select("node", "key", F.explode(F.array(band, band + 1)).alias("band")), "tiles")
+    # Near copies share many tiles; of tiles with the same nodes one is enough.
+    content = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in (0, 1))]
+    different = (tiles.groupBy("key", "band").agg(*content).where("n > 1").groupBy("n", "x0", "x1")
+                 .agg(F.min(F.struct("key", "band")).alias("tile")).select("tile.*", F.ceil(F.col("n") / _TILE_BLOCK).alias("blocks")))
+    members = tiles.join(different, ["key", "band"]).join(nodes.select("node", "n_shingles", "bits"), "node")
+    candidates = stored(map_batches(_in_blocks(members, ["key", "band"], False), _candidates(percent), "a long, b long"), "candidates")
+
+    near = connected_components(candidates).join(nodes.select("node", "doc_id", "copies", "bits"), "node")
+    texts = (rows.join(near, (F.col("text_hash") == F.col("node")) & rows["doc_id"].eqNullSafe(near["doc_id"]))
+             .groupBy("node").agg(*(F.first(c).alias(c) for c in ("component", "copies", "bits", "text"))))
+    texts = stored(texts, "node-texts")
+    amount = F.greatest(F.count("*") / _TEXT_BLOCK, F.sum(F.octet_length("text")) / _TEXT_BYTES)
+    blocks = texts.groupBy("component").agg(F.ceil(amount).alias("blocks"))
+    found = stored(map_batches(_in_blocks(texts.join(blocks, "component"), ["component"], True), _count_links(size, percent),
+                               "a long, b long, near long"), "links")
+    groups = connected_components(found.where("b is not null").select("a", "b"))
+    near = found.where("near is not null").groupBy(F.col("a").alias("node")).agg(F.sum("near").alias("near"))
 
     labelled = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(near, "node", "left")
                 .withColumn("n_links", F.col("copies") - 1 + F.coalesce("near", F.lit(0))))
