@@ -46,6 +46,13 @@ _SIDE_WORDS = re.compile(
     r"|tags?\b|author|byline|meta|search|pag(?:er|ination)|copyright|legal|toolbar|skip", re.I)
 
 
+def _closed(found: re.Match) -> bool:
+    """Whether a comment or an element that isn't shown has its end; all else has."""
+    if found[0].startswith("<!--"):
+        return found[0].endswith("-->") and len(found[0]) > 6
+    return not found[1] or re.search(rf"</{found[1]}\s*>$", found[0][-len(found[1]) - 99:], re.I) is not None
+
+
 @dataclass
 class _Page:
     """The blocks of a page, parents first, and its pieces of text in order."""
@@ -80,10 +87,14 @@ def parse(source: str) -> _Page:
         if links:
             linked += len(text)
 
-    for found in _MARKUP.finditer(source):
+    # No tag ends behind the last ">", and looking for its end from every "<" there takes too long.
+    last = source.rfind(">") + 1
+    for found in _MARKUP.finditer(source, 0, last):
         if found.start() > at:
             add(source[at:found.start()])
         at = found.end()
+        if at == last and not _closed(found):
+            at = len(source)
         tag = found[3] or found[6]
         if not tag:
             continue

@@ -16,6 +16,8 @@ UNDETERMINED = "und"
 # Bytes of sample text in each language's dictionary, and of the pieces that are compressed.
 DICTIONARY_BYTES = 96 << 10
 PIECE_BYTES = 4 << 10
+# A column with more values than this has values that name no language.
+LANGUAGES = 200
 # Documents whose best and second-best sizes differ by less than this share are rejected.
 MIN_MARGIN = 0.005
 
@@ -25,20 +27,23 @@ def language_samples(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYT
     """Sample text for each value of ``lang``, from rows with ``text`` and ``lang``.
 
     The sample is bounded: of each language at most ``documents`` different texts, chosen by
-    the hash of the text, and of each of them the first ``PIECE_BYTES`` characters in lower
-    case, joined and cut at ``dictionary_bytes``. Rows without language or text are left out.
+    the hash of the text, and of each of them ``PIECE_BYTES`` characters in lower case from a place
+    that the hash chooses, joined and cut at ``dictionary_bytes``. Rows without language or text are left out.
+    Only the ``LANGUAGES`` values with most rows count as languages.
     A language with little text has a shorter sample and does not shorten the others'.
     """
     hashed = labelled.where("lang is not null and length(text) > 0").select(
         "lang", F.xxhash64("text").alias("hash"), "text")
     # Only texts with small hashes, about twice as many as wanted, need to be ranked.
-    share = hashed.groupBy("lang").agg((2.0 * documents / F.approx_count_distinct("hash")).alias("share"))
+    share = (hashed.groupBy("lang").agg((2.0 * documents / F.approx_count_distinct("hash")).alias("share"), F.count("*").alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(LANGUAGES).select("lang", "share"))
     ranked = (hashed.select("lang", "hash").join(F.broadcast(share), "lang")
               .where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share")).select("lang", "hash").distinct()
               .selectExpr("lang", "hash", "row_number() over (partition by lang order by hash) as place")
               .where(F.col("place") <= documents))
+    start = (1 + F.pmod("hash", F.greatest(F.length("text") - PIECE_BYTES + 1, F.lit(1)))).cast("int")
     chosen = (hashed.join(F.broadcast(ranked), ["lang", "hash"])
-              .groupBy("lang", "place").agg(F.min(F.lower(F.substring("text", 1, PIECE_BYTES))).alias("text")))
+              .groupBy("lang", "place").agg(F.min(F.lower(F.substring(F.col("text"), start, F.lit(PIECE_BYTES)))).alias("text")))
     texts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "place").collect():
         texts.setdefault(row.lang, []).append((row.text or "").encode())

@@ -95,7 +95,8 @@ def _members(column: pa.Array, row: int) -> tuple[int, dict[str, pa.Array]]:
 
 
 def _bitmaps(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, _BITMAP_WORDS)
+    # Of signed numbers numpy counts the bits of the absolute value.
+    return lists.flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_WORDS)
 
 
 def _candidates(percent: int):

@@ -141,7 +141,8 @@ def read_records(files: DataFrame, folder: str, id_bytes: int = 2) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
                                                      ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return map_batches(placed.repartition("file"), read,
+    # An explicit number keeps these few small rows apart, so that the files are read side by side.
+    return map_batches(placed.repartitionByRange(max(files.count(), 1), "start"), read,
                        "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

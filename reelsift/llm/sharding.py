@@ -11,8 +11,8 @@ from reelsift.llm.common import stored
 _DIGIT, _KEY_BITS = 12, 60
 _COORDINATE_BITS = 20
 _TIE_BITS = _KEY_BITS - _COORDINATE_BITS
-# A group of rows with equal keys is split only if it would make a side wrong by this share
-# of a shard.
+# A cut may miss its weight by this share of a shard; otherwise the group of equal rows at the cut is
+# put on one side and the others are cut anew.
 TOLERANCE = 0.005
 # Rows that are numbered together in one task.
 NUMBERED_ROWS = 100_000
@@ -23,6 +23,11 @@ def _by_cell(values: dict[int, int]) -> Column:
     return F.create_map(*(F.lit(x).cast("long") for pair in values.items() for x in pair))[F.col("cell")]
 
 
+def _group() -> Column:
+    """A name for the rows of a cell that have the same key."""
+    return F.concat_ws(" ", "cell", "key")
+
+
 def _select(rows: DataFrame, wanted: dict[int, float]) -> dict[int, tuple[int, float, float]]:
     """For each cell in ``wanted`` the key at which the sizes sum up to that weight.
 
@@ -40,7 +45,7 @@ def _select(rows: DataFrame, wanted: dict[int, float]) -> dict[int, tuple[int, f
             sums.setdefault(r.cell, []).append((r.digit, r["size"]))
         for cell, weight in wanted.items():
             key, before, _ = found[cell]
-            own = sorted(sums[cell])
+            own = sorted(sums.get(cell, []))
             for value, size in own:
                 if before + size > weight or value == own[-1][0]:
                     found[cell] = key | (value << shift), before, size
@@ -57,8 +62,7 @@ def kd_shards(rows: DataFrame, dimensions: list[str], size: str, tie: str, shard
     dimension until the cells have ``target_bytes`` (or there are ``shards`` of them). A
     dimension's width is its range in the cell against that of all rows. ``dimensions`` are
     numbers; null counts as the smallest. Rows with the same dimensions and the same ``tie`` (a
-    hash, such as that of the text) stay together unless their group is too large for equal
-    shards. Keep the columns of ``rows`` few: they are stored anew for each level of the tree
+    hash, such as that of the text) stay together unless their group is larger than a shard. Keep the columns of ``rows`` few: they are stored anew for each level of the tree
     and read about ten times there. Only sums for at most 4096 values a cell reach the driver.
     """
     ranges = rows.agg(*(f(F.col(d).cast("double")).alias(f"{n}_{i}") for i, d in enumerate(dimensions)
@@ -90,20 +94,36 @@ def kd_shards(rows: DataFrame, dimensions: list[str], size: str, tie: str, shard
                   for cell, r in stats.items()}
         wanted = {cell: r.total * (leaves[cell] // 2) / leaves[cell] for cell, r in stats.items()}
         keyed = cells.withColumn("key", F.array(*keys)[_by_cell(widest)])
-        medians = _select(keyed.select("cell", "key", "size"), wanted)
-        # Rows below the cut stay; of those at the cut, the ones below the tie do.
-        cuts, ties, crowded = {}, {}, {}
-        for cell, (key, before, here) in medians.items():
-            cuts[cell], missing = key, wanted[cell] - before
-            ties[cell] = 0 if missing < here / 2 else 1 << _KEY_BITS
-            if min(missing, here - missing) > TOLERANCE * stats[cell].total / leaves[cell]:
-                crowded[cell] = missing
+        cuts, ties, crowded, whole = {}, {}, {}, {}
+        todo, rest = dict(wanted), keyed.select("cell", "key", "size")
+        room = {cell: r.total - wanted[cell] for cell, r in stats.items()}
+        while todo:
+            again = {}
+            for cell, (key, before, here) in _select(rest, todo).items():
+                # Rows below the cut stay; of those at the cut, the ones below the tie do.
+                cuts[cell], missing = key, todo[cell] - before
+                ties[cell] = 0 if missing < here / 2 else 1 << _KEY_BITS
+                if min(missing, here - missing) <= TOLERANCE * stats[cell].total / leaves[cell]:
+                    continue
+                if here <= todo[cell]:
+                    whole[f"{cell} {key}"], again[cell] = False, todo[cell] - here
+                elif here <= room[cell]:
+                    whole[f"{cell} {key}"], again[cell] = True, todo[cell]
+                    room[cell] -= here
+                else:
+                    crowded[cell] = missing
+            todo = again
+            if todo:
+                rest = rest.where(~_group().isin(list(whole)))
         if crowded:
             at_cut = keyed.where(F.col("key") == _by_cell({c: cuts[c] for c in crowded}))
             inside = _select(at_cut.select("cell", F.col("own").alias("key"), "size"), crowded)
             ties |= {cell: key for cell, (key, _, _) in inside.items()}
         cut = _by_cell(cuts)
         right = (F.col("key") > cut) | ((F.col("key") == cut) & (F.col("own") >= _by_cell(ties)))
+        if whole:
+            sides = F.create_map(*(F.lit(x) for pair in whole.items() for x in pair))
+            right = F.coalesce(sides[_group()], right)
         cells = stored(keyed.withColumn("cell", F.when(right, F.col("cell") + _by_cell(
             {c: leaves[c] // 2 for c in stats})).otherwise(F.col("cell"))).drop("key"), "cells")
         leaves = {c + first: n for c in stats for first, n in (
@@ -131,7 +151,8 @@ def number_rows(rows: DataFrame, group: str, order: str, number: str) -> DataFra
 def document_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFrame:
     """Every document's shard of ``shards`` with nearly equal bytes, and its slot there.
 
-    The tree splits by length in bytes, bytes a character and language.
+    The tree splits by length in bytes, bytes a character and spaces a byte. All follow from the text,
+    so equal texts share a shard. A null text is an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text)
@@ -139,8 +160,8 @@ def document_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> Dat
         "doc_id", (size + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"), F.log2(size + 1.0).alias("log_size"),
         (size / F.greatest(F.length(text), F.lit(1))).alias("density"),
-        F.pmod(F.xxhash64("lang"), F.lit(1009)).alias("language")), "shard-metadata")
-    placed = stored(kd_shards(rows, ["log_size", "density", "language"], "size", "text_hash", shards)
+        ((size - F.octet_length(F.replace(text, F.lit(" ")))) / F.greatest(size, F.lit(1))).alias("spacing")), "shard-metadata")
+    placed = stored(kd_shards(rows, ["log_size", "density", "spacing"], "size", "text_hash", shards)
                     .select("doc_id", "size", "text_crc32", "shard"), "shard-places")
     return number_rows(placed, "shard", "doc_id", "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
