@@ -14,6 +14,8 @@ _TIE_BITS = _KEY_BITS - _COORDINATE_BITS
 # A cut may miss its weight by this share of a shard; otherwise the group of equal rows at the cut is
 # put on one side and the others are cut anew.
 TOLERANCE = 0.005
+# Where long rows lie close together one is always at the cut, so it is moved this often at most.
+_RECUTS = 2
 # Rows that are numbered together in one task.
 NUMBERED_ROWS = 100_000
 
@@ -97,7 +99,7 @@ def kd_shards(rows: DataFrame, dimensions: list[str], size: str, tie: str, shard
         cuts, ties, crowded, whole = {}, {}, {}, {}
         todo, rest = dict(wanted), keyed.select("cell", "key", "size")
         room = {cell: r.total - wanted[cell] for cell, r in stats.items()}
-        while todo:
+        for recuts in range(_RECUTS, -1, -1):
             again = {}
             for cell, (key, before, here) in _select(rest, todo).items():
                 # Rows below the cut stay; of those at the cut, the ones below the tie do.
@@ -105,6 +107,8 @@ def kd_shards(rows: DataFrame, dimensions: list[str], size: str, tie: str, shard
                 ties[cell] = 0 if missing < here / 2 else 1 << _KEY_BITS
                 if min(missing, here - missing) <= TOLERANCE * stats[cell].total / leaves[cell]:
                     continue
+                if not recuts and here <= max(todo[cell], room[cell]):
+                    continue
                 if here <= todo[cell]:
                     whole[f"{cell} {key}"], again[cell] = False, todo[cell] - here
                 elif here <= room[cell]:
@@ -113,8 +117,9 @@ def kd_shards(rows: DataFrame, dimensions: list[str], size: str, tie: str, shard
                 else:
                     crowded[cell] = missing
             todo = again
-            if todo:
-                rest = rest.where(~_group().isin(list(whole)))
+            if not todo:
+                break
+            rest = keyed.select("cell", "key", "size").where(~_group().isin(list(whole)))
         if crowded:
             at_cut = keyed.where(F.col("key") == _by_cell({c: cuts[c] for c in crowded}))
             inside = _select(at_cut.select("cell", F.col("own").alias("key"), "size"), crowded)
