@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A window has as many ids of context as it scores.
-STRIDE = 32
+# A window scores this many ids, with those before them as context.
+STRIDE, CONTEXT = 32, 16
 
 
 @dataclass
@@ -27,40 +27,40 @@ class AttentionModel:
     topics: np.ndarray
 
     def _forward(self, before: np.ndarray, inside: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
-        last = before[:, STRIDE:]
-        q, k, v = self.query[last], self.key[before], self.value[before]
-        weights = np.matmul(q, k.transpose(0, 2, 1))
+        last = before[:, CONTEXT:]
+        q, k, v = self.query.take(last, axis=0), self.key.take(before, axis=0), self.value.take(before, axis=0)
+        weights = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)))
         weights += self.distance
         np.exp(np.minimum(weights, 30, out=weights), out=weights)
         weights *= inside[:, None, :]
         # Places behind the end of a text have nothing to attend to.
-        weights /= np.maximum(weights.sum(axis=2, keepdims=True), 1e-20)
+        weights /= np.maximum(_row_sums(weights), 1e-20)
         mixture = np.matmul(weights, v)
-        mixture += self.direct[last]
-        mixture -= mixture.max(axis=2, keepdims=True)
-        np.exp(mixture, out=mixture)
-        mixture /= mixture.sum(axis=2, keepdims=True)
-        joint = mixture * self.topics[after]
+        mixture += self.direct.take(last, axis=0)
+        np.exp(np.clip(mixture, -60, 60, out=mixture), out=mixture)
+        mixture /= _row_sums(mixture)
+        joint = self.topics.take(after, axis=0)
+        joint *= mixture
         return last, q, k, v, weights, mixture, joint
 
     def score(self, ids: np.ndarray, edges: np.ndarray, batch: int = 256) -> np.ndarray:
         """The natural log probability of each id given those before it in its text.
 
         Text i has ``ids[edges[i]:edges[i + 1]]`` and ends with an id that no other place has,
-        which also stands before its first. Each window of ``2 * STRIDE`` ids scores its second
-        half, so every id is scored once and with at least ``STRIDE`` ids of context, if there are.
+        which also stands before its first. Each window scores its last ``STRIDE`` ids, so every id is
+        scored once and with at least ``CONTEXT`` ids of context, if there are.
         """
         before, text, start = previous(ids, edges), *_windows(edges)
         out = np.empty(len(ids), np.float32)
         for a in range(0, len(text), batch):
             at, inside = _places(edges, text[a:a + batch], start[a:a + batch])
-            joint = self._forward(before[at], inside, ids[at[:, STRIDE:]])[-1]
-            real = inside[:, STRIDE:]
-            out[at[:, STRIDE:][real]] = np.log(joint.sum(axis=2)[real])
+            joint = self._forward(before[at], inside, ids[at[:, CONTEXT:]])[-1]
+            real = inside[:, CONTEXT:]
+            out[at[:, CONTEXT:][real]] = np.log(_row_sums(joint)[real, 0])
         return out
 
     def learn(self, ids: np.ndarray, edges: np.ndarray, speeds: dict[str, np.ndarray], draw: np.random.Generator,
-              batch: int = 64, rate: float = 0.1) -> None:
+              batch: int = 128, rate: float = 0.1) -> None:
         """Gradient descent on every window of the texts once, laid out as for ``score``, in random order.
 
         ``speeds`` has the sum of squared slopes of each row of the tables in ``LEARNT``; the larger,
@@ -70,12 +70,15 @@ class AttentionModel:
         order = draw.permutation(len(text))
 
         def descend(rows: np.ndarray, **slopes: np.ndarray) -> None:
-            by_row = np.argsort(rows, axis=None, kind="stable")
+            # Ids fit into 16 bits, which numpy sorts without comparing them.
+            by_row = np.argsort(rows.astype(np.uint16), axis=None, kind="stable")
             found = rows.ravel()[by_row]
             heads = np.flatnonzero(np.diff(found, prepend=-1))
             found = found[heads]
             for name, slope in slopes.items():
-                total = np.add.reduceat(slope.reshape(len(by_row), -1)[by_row], heads)
+                ordered = slope.reshape(len(by_row), -1).take(by_row, axis=0)
+                # As complex numbers, two columns are added up at once.
+                total = np.add.reduceat(ordered.view(np.complex64), heads).view(np.float32)
                 speeds[name][found] += np.einsum("ij,ij->i", total, total) / total.shape[1]
                 total *= (rate / np.sqrt(speeds[name][found]))[:, None]
                 getattr(self, name)[found] -= total
@@ -83,10 +86,10 @@ class AttentionModel:
         for a in range(0, len(order), batch):
             some = order[a:a + batch]
             at, inside = _places(edges, text[some], start[some])
-            last, q, k, v, weights, mixture, joint = self._forward(before[at], inside, ids[at[:, STRIDE:]])
-            joint /= joint.sum(axis=2, keepdims=True)
+            last, q, k, v, weights, mixture, joint = self._forward(before[at], inside, ids[at[:, CONTEXT:]])
+            joint /= _row_sums(joint)
             slope = np.subtract(mixture, joint, out=mixture)
-            slope *= inside[:, STRIDE:, None] / np.float32(len(some))
+            slope *= inside[:, CONTEXT:, None] / np.float32(len(some))
             back = np.matmul(slope, v.transpose(0, 2, 1))
             back -= np.einsum("ijk,ijk->ij", back, weights)[:, :, None]
             back *= weights
@@ -99,6 +102,11 @@ class AttentionModel:
 LEARNT = ("query", "key", "value", "direct", "distance")
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The sums over the last axis, which stays with length 1; numpy multiplies faster than it adds up short rows."""
+    return np.matmul(values, np.ones((values.shape[-1], 1), np.float32))
+
+
 def previous(ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The id before each place; the end of a text also stands before its first."""
     before = np.empty_like(ids)
@@ -108,7 +116,7 @@ def previous(ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def _windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text of every window, and where its second half starts."""
+    """The text of every window, and where the ids that it scores start."""
     counts = -(-np.diff(edges) // STRIDE)
     text = np.repeat(np.arange(len(counts)), counts)
     return text, edges[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
@@ -116,7 +124,7 @@ def _windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _places(edges: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of windows, and which of them lie in the window's text."""
-    at = start[:, None] + np.arange(-STRIDE, STRIDE)
+    at = start[:, None] + np.arange(-CONTEXT, STRIDE)
     low, high = edges[text, None], edges[text + 1, None]
     return np.clip(at, low, high - 1), (at >= low) & (at < high)
 
@@ -125,5 +133,5 @@ def new_model(choice: np.ndarray, emit: np.ndarray, width: int = 8, seed: int =
     """A model that knows only how each id as the last one picks topics, and each topic the next id."""
     draw = np.random.default_rng(seed)
     query, key = (draw.normal(0, 0.1, (len(choice), width)).astype(np.float32) for _ in range(2))
-    places = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)
+    places = np.arange(STRIDE)[:, None] + CONTEXT - np.arange(CONTEXT + STRIDE)
     return AttentionModel(query, key, np.zeros_like(choice), np.log(choice), np.where(places >= 0, 0, -1e9).astype(np.float32), emit)

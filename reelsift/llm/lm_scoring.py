@@ -88,13 +88,14 @@ def training_streams(blocks: DataFrame, vocabulary: str) -> DataFrame:
     return stored(map_batches(blocks.select("block", "doc_ids", "texts"), encode, "block long, ids binary, edges binary"), "id-streams")
 
 
-def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
     """Score every (doc_id, text) row under a language model of the rows outside the held-out fold.
 
     A text's tokens are its words between ASCII white space, A-Z in lower case, and one end.
     Null texts are empty; rows without id are never held out. A word's probability is the mean of its
     share in all training tokens, each word counted once more, and of the attention model's
-    probability of its subwords.
+    probability of its subwords. The model reads all training texts ``passes`` times; a corpus of a few
+    MB needs several.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (of the counts alone, plus one each) and score, both as log10.
@@ -144,7 +145,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     answers = stored(map_batches(sent.repartition(shards, "shard"), add, "block long, shard long, totals binary, tokens long, words long"), "word-counts")
     tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
-    model = spark.sparkContext.broadcast(train(training_streams(blocks, vocabulary), _VOCABULARY))
+    model = spark.sparkContext.broadcast(train(training_streams(blocks, vocabulary), _VOCABULARY, passes))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

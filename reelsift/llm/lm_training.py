@@ -10,16 +10,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.attention import LEARNT, STRIDE, AttentionModel, new_model, previous
-from reelsift.llm.common import map_batches, stored
+from reelsift.llm.attention import LEARNT, AttentionModel, new_model, previous
+from reelsift.llm.common import binary, map_batches, stored
 
-TOPICS, TOPIC_ROUNDS = 32, 25
+TOPICS, TOPIC_ROUNDS = 32, 15
 # The tasks' models are merged after each of these parts of the texts.
 PARTS = 4
-# Small corpora are read again until the model has seen this many windows.
-LEAST_WINDOWS = 25_600
-_PAIRS_HELD, _PAIRS_BLOCK = 1 << 21, 1 << 18
-_PIECES = 16
+_PAIRS_HELD, _PAIRS_BLOCK, _PAIRS_TASK = 1 << 20, 1 << 18, 1 << 21
+# Rows of a piece of a table, tasks that add up pieces, and groups of tasks that are added up first.
+_PIECE_ROWS, _ADDING_TASKS, _TASK_GROUPS = 2048, 8, 16
 
 
 def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,31 +61,48 @@ def _pack_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _sums(source: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], list[np.ndarray]], shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
-    """The sums over all tasks of the arrays that ``work`` makes of a task's rows.
+def _sums(source: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]], shapes: list[tuple[int, int]]) -> list[np.ndarray]:
+    """The sums over all tasks of the tables that ``work`` makes of a task's rows.
 
-    Each task's arrays are cut into pieces, and each piece is added up in the order of the tasks.
+    Tasks send only the rows that are not zero, in pieces. Each piece is added up for groups of tasks
+    first and then for all, so no task gets more than a share of what the others send.
     """
+    def pieces(number: int, table: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        for piece, start in enumerate(range(0, len(table), _PIECE_ROWS)):
+            part = table[start:start + _PIECE_ROWS]
+            rows = np.flatnonzero(part.any(axis=1))
+            if len(rows):
+                yield number, piece, rows.astype(np.int32), part[rows].astype(np.float32)
+
+    def sent(found: Iterable[tuple[int, int, np.ndarray, np.ndarray]], task: int) -> Iterator[pa.RecordBatch]:
+        for number, piece, rows, values in found:
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([piece], pa.int32()), pa.array([task], pa.int64()),
+                                              binary([rows]), binary([values])], ["number", "piece", "task", "rows", "sums"])
+
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = np.concatenate([a.ravel() for a in work(batches)]).astype(np.float32)
-        for piece, values in enumerate(np.array_split(flat, _PIECES)):
-            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([TaskContext.get().partitionId()], pa.int64()),
-                                              pa.array([values.tobytes()], pa.binary())], ["piece", "task", "sums"])
+        for number, table in enumerate(work(batches)):
+            yield from sent(pieces(number, table), TaskContext.get().partitionId())
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for piece, sums in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-                values = np.frombuffer(sums.as_buffer(), np.float32)
-                totals[piece] = totals[piece] + values if piece in totals else values.astype(np.float64)
-        for piece, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["piece", "sums"])
-
-    made = map_batches(source, make, "piece long, task long, sums binary").repartition(_PIECES // 4, "piece")
-    rows = map_batches(made.sortWithinPartitions("piece", "task"), add, "piece long, sums binary").collect()
-    sizes = [int(np.prod(shape)) for shape in shapes]
-    flat = np.frombuffer(b"".join(r.sums for r in sorted(rows)), np.float32) if rows else np.zeros(sum(sizes), np.float32)
-    return [a.reshape(shape) for a, shape in zip(np.split(flat, np.cumsum(sizes)[:-1]), shapes, strict=True)]
+            for number, piece, _, rows, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault((number, piece), np.zeros((_PIECE_ROWS, shapes[number][1])))
+                total[np.frombuffer(rows, np.int32)] += np.frombuffer(sums, np.float32).reshape(-1, shapes[number][1])
+        for (number, piece), total in totals.items():
+            rows = np.flatnonzero(total.any(axis=1))
+            yield from sent([(number, piece, rows.astype(np.int32), total[rows].astype(np.float32))], TaskContext.get().partitionId())
+
+    schema = "number int, piece int, task long, rows binary, sums binary"
+    made = map_batches(source, make, schema)
+    for keys in (["number", "piece", F.col("task") % _TASK_GROUPS], ["number", "piece"]):
+        # The order makes repeated runs add up alike.
+        made = map_batches(made.repartition(_ADDING_TASKS, *keys).sortWithinPartitions("number", "piece", "task"), add, schema)
+    out = [np.zeros(shape, np.float32) for shape in shapes]
+    for row in made.collect():
+        out[row.number][row.piece * _PIECE_ROWS + np.frombuffer(row.rows, np.int32)] += \
+            np.frombuffer(row.sums, np.float32).reshape(-1, shapes[row.number][1])
+    return out
 
 
 def topics(pairs: DataFrame, common: np.ndarray, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +131,9 @@ def topics(pairs: DataFrame, common: np.ndarray, seed: int = 5) -> tuple[np.ndar
                     ordered = second[order].astype(np.int64)
                     tails = np.flatnonzero(np.diff(ordered, prepend=-1))
                     sums[1, ordered[tails]] += np.add.reduceat(share[order], tails)
-            return [sums]
+            return sums
 
-        picked, emitted = _sums(pairs, share_out, [(2, size, TOPICS)])[0]
+        picked, emitted = _sums(pairs, share_out, [(size, TOPICS)] * 2)
         tables.destroy()
         prior = picked.sum(axis=0) / picked.sum()
         choice = ((picked + prior) / (picked.sum(axis=1, keepdims=True) + 1)).astype(np.float32)
@@ -126,12 +142,12 @@ def topics(pairs: DataFrame, common: np.ndarray, seed: int = 5) -> tuple[np.ndar
     return choice, emit
 
 
-def train(streams: DataFrame, vocabulary: int) -> AttentionModel | None:
+def train(streams: DataFrame, vocabulary: int, passes: int = 1) -> AttentionModel | None:
     """Fit a model to all texts of ``streams``, blocks of texts laid out as for ``AttentionModel.score``.
 
     Columns: block, ids (16 bits each) and edges (64 bits each). The id distributions come from the
     counts of all neighbouring ids. Then every task follows the slopes of each window of its texts
-    once, and the tasks' tables are merged, each row weighted by how much a task had to say on it.
+    ``passes`` times, and the tasks' tables are merged, each row weighted by how much a task had to say on it.
     """
     spark = streams.sparkSession
     counted = stored(map_batches(streams.select("ids", "edges"), _count_pairs, "pair long, number long")
@@ -141,15 +157,16 @@ def train(streams: DataFrame, vocabulary: int) -> AttentionModel | None:
         return None
     common = np.zeros(vocabulary)
     common[[r.id for r in total]] = [r.number for r in total]
-    model = new_model(*topics(stored(map_batches(counted, _pack_pairs, "pairs binary, numbers binary"), "pair-blocks"), common))
+    # Few tasks with many pairs each: a task's tables are as large for few pairs.
+    ranges = counted.repartitionByRange(-(-counted.count() // _PAIRS_TASK), "pair")
+    model = new_model(*topics(stored(map_batches(ranges, _pack_pairs, "pairs binary, numbers binary"), "pair-blocks"), common))
     speeds = {name: np.full(len(getattr(model, name)), 1e-4, np.float32) for name in LEARNT}
-    repeats = max(1, -(-LEAST_WINDOWS * STRIDE // int(common.sum())))
-    shapes = [shape for name in LEARNT for shape in (getattr(model, name).shape, speeds[name].shape, speeds[name].shape)]
+    shapes = [shape for name in LEARNT for shape in (getattr(model, name).shape, (len(speeds[name]), 2))]
 
     for part in range(PARTS):
         state = spark.sparkContext.broadcast((model, speeds))
 
-        def learn(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             model, before = state.value
             own = AttentionModel(**{name: table.copy() for name, table in vars(model).items()})
             speeds = {name: speed.copy() for name, speed in before.items()}
@@ -157,19 +174,18 @@ def train(streams: DataFrame, vocabulary: int) -> AttentionModel | None:
                 for block, ids, edges in zip(*batch.columns, strict=True):
                     ids, edges = np.frombuffer(ids.as_py(), np.uint16).astype(np.int32), np.frombuffer(edges.as_py(), np.int64)
                     draw = np.random.default_rng(block.as_py())
-                    for _ in range(repeats):
+                    for _ in range(passes):
                         own.learn(ids, edges, speeds, draw)
-            out = []
             for name in LEARNT:
                 gained = speeds[name] - before[name]
-                out += [(getattr(own, name) - getattr(model, name)) * gained[:, None], gained * gained, gained]
-            return out
+                yield (getattr(own, name) - getattr(model, name)) * gained[:, None]
+                yield np.stack([gained * gained, gained], axis=1)
 
         own = streams.where(F.pmod(F.xxhash64("block"), F.lit(PARTS)) == part).select("block", "ids", "edges")
         sums = _sums(own, learn, shapes)
         state.destroy()
-        for name, moved, faster, gained in zip(LEARNT, sums[::3], sums[1::3], sums[2::3], strict=True):
-            gained = np.maximum(gained, 1e-30)
+        for name, moved, speed in zip(LEARNT, sums[::2], sums[1::2], strict=True):
+            faster, gained = speed[:, 0], np.maximum(speed[:, 1], 1e-30)
             setattr(model, name, getattr(model, name) + moved / gained[:, None])
             speeds[name] = speeds[name] + faster / gained
     return model

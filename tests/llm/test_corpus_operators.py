@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -158,7 +160,17 @@ def test_languages(spark):
 def test_scores_beat_word_counts_and_empty_tables_work(spark, docs):
     got = lm_scoring.score_texts(docs, vocabulary_path()).collect()
     assert len(got) == len(texts()) and all(r.score < 0 for r in got)
-    assert {r.doc_id: r.n_tokens for r in got} == {i: len(WORDS.findall(t or "")) + 1 for i, t in texts().items()}
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = {i: [*WORDS.findall((t or "").translate(lower)), None] for i, t in texts().items()}
+    held_out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
+    counts = Counter(t for i, own in tokens.items() if i not in held_out for t in own)
+    total = counts.total()
+    for r in got:
+        own = tokens[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id in held_out, len(own), sum(t in counts for t in own), total)
+        base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
     none = docs.where("false")
     for operator in (exact_dedup.keep_one_of_each, substring_dedup.remove_repeats, near_duplicates.near_duplicate_groups,
                      lambda d: lm_scoring.score_texts(d, vocabulary_path()),
@@ -179,7 +191,7 @@ def test_a_rare_language_does_not_weaken_the_others(spark):
 def test_the_language_model_learns_from_whole_texts(spark):
     held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % lm_scoring.FOLDS == lm_scoring.HELD_OUT_FOLD)
     rows = [(held_out, "left right " * 50), (held_out + 1, "word " * 2000 + "left right " * 3000)]
-    got = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_path()).collect()}
+    got = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_path(), passes=60).collect()}
     assert got[held_out].held_out and not got[held_out + 1].held_out
     # The order of the words is only known from far behind the start of the long text.
     assert got[held_out].score > got[held_out].base_score + 5
