@@ -73,19 +73,27 @@ class _Words:
         return out, starts, np.repeat(np.arange(len(word)), sizes)
 
 
-def training_streams(blocks: DataFrame, vocabulary: str) -> DataFrame:
-    """The subword ids of all whole texts outside the held-out fold: block, ids, edges."""
+def encoded_blocks(blocks: DataFrame, vocabulary: str, shards: int) -> DataFrame:
+    """The subword ids of each block of texts.
+
+    ``ids`` and ``edges`` have all whole texts outside the held-out fold, ``word_ids`` and ``word_edges`` the
+    distinct words of all texts, so that no word has to be encoded again for the scores.
+    """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ids, texts in zip(*batch.columns, strict=True):
-                used = texts.values.filter(pa.array(~_held_out(ids.values)))
-                if len(used):
-                    own = _Words(used, 1)
-                    stream, starts, _ = own.stream(*own.subwords(vocabulary), len(used))
-                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), binary([stream.astype(np.uint16)]), binary([starts])],
-                                                     ["block", "ids", "edges"])
+                own, used = _Words(texts.values, shards), ~_held_out(ids.values)
+                word_ids, word_edges = own.subwords(vocabulary)
+                stream, starts, _ = own.stream(word_ids, word_edges, len(used))
+                sizes = np.diff(starts)
+                edges = np.concatenate([[0], np.cumsum(sizes[used])]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()], pa.int64()), binary([stream[np.repeat(used, sizes)].astype(np.uint16)]), binary([edges]),
+                     binary([word_ids.astype(np.uint16)]), binary([word_edges.astype(np.int64)])],
+                    ["block", "ids", "edges", "word_ids", "word_edges"])
 
-    return stored(map_batches(blocks.select("block", "doc_ids", "texts"), encode, "block long, ids binary, edges binary"), "id-streams")
+    return stored(map_batches(blocks.select("block", "doc_ids", "texts"), encode,
+                              "block long, ids binary, edges binary, word_ids binary, word_edges binary"), "id-streams")
 
 
 def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
@@ -145,11 +153,12 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
     answers = stored(map_batches(sent.repartition(shards, "shard"), add, "block long, shard long, totals binary, tokens long, words long"), "word-counts")
     tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
-    model = spark.sparkContext.broadcast(train(training_streams(blocks, vocabulary), _VOCABULARY, passes))
+    encoded = encoded_blocks(blocks, vocabulary, shards)
+    model = spark.sparkContext.broadcast(train(encoded, _VOCABULARY, passes))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts, answers in zip(*batch.columns, strict=True):
+            for ids, texts, answers, word_ids, word_edges in zip(*batch.columns, strict=True):
                 own, n = _Words(texts.values, shards), len(ids.values)
                 counts = np.zeros(len(own.hashes) + 1, np.int64)
                 for answer in answers.as_py():
@@ -162,7 +171,8 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
                 base = np.log10((seen + 1) / (tokens + distinct + 1))
                 chance = COUNTS_SHARE * 10 ** base if model.value is not None else 10 ** base
                 if model.value is not None:
-                    stream, starts, of = own.stream(*own.subwords(vocabulary), n)
+                    stream, starts, of = own.stream(np.frombuffer(word_ids.as_py(), np.uint16).astype(np.int32),
+                                                    np.frombuffer(word_edges.as_py(), np.int64), n)
                     logs = np.bincount(of, model.value.score(stream, starts), len(word))
                     chance += (1 - COUNTS_SHARE) * np.exp(logs)
                 total = np.log10(np.maximum(chance, 1e-300))
@@ -174,7 +184,8 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answered = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "totals")).alias("answers"))
-    return map_batches(blocks.join(answered, "block").select("doc_ids", "texts", "answers"), score,
+    rows = blocks.join(answered, "block").join(encoded.select("block", "word_ids", "word_edges"), "block")
+    return map_batches(rows.select("doc_ids", "texts", "answers", "word_ids", "word_edges"), score,
                        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
