@@ -14,6 +14,8 @@ from reelsift.llm.common import (ALPHANUMERIC, LOWER, find_words, hash_words, ma
                                  stored, text_bytes)
 
 WINDOW_WORDS = 13
+# Words of a passage count as close together up to this many words from its rarest one.
+REACH = 20
 # Benchmark text that is searched for at once, in bytes; more takes several passes.
 ITEM_BYTES = 16 << 20
 _INDEX = ("block long, doc_ids array<long>, text_hashes array<long>, first binary, terms binary, "
@@ -189,19 +191,22 @@ def find_passages(index: DataFrame, items: DataFrame, words: int = WINDOW_WORDS,
     return found.drop("block", "row", *([] if reach is not None else ["near_items"]))
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, reach: int | None = None) -> DataFrame:
     """``find_passages`` with n_hit and contaminated: at least one word in twenty is in a passage."""
     n_hit = F.size("hits").cast("long")
-    return find_passages(build_index(docs), items).withColumns(
+    return find_passages(build_index(docs), items, reach=reach).withColumns(
         {"n_hit": n_hit, "contaminated": (n_hit > 0) & (20 * n_hit >= F.col("n_words"))})
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, and from which items."""
+    """How much of every document is benchmark text, and from which items.
+
+    near_items also names items of which a passage's words only lie close together, in any order.
+    """
     found = contamination(spark.read.parquet(f"{base_dir}/documents.parquet"),
-                          spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+                          spark.read.parquet(f"{base_dir}/benchmark.parquet"), REACH)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

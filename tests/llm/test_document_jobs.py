@@ -72,6 +72,7 @@ def test_benchmark_overlap(spark, base, texts):
                         names.add(name)
                         hit.update(range(at, at + 13))
         assert (got[i].n_words, got[i].n_hit, got[i].n_items) == (len(words), len(hit), len(names))
+        assert names <= set(got[i].near_items)
         assert got[i].items_sha256 == sha(",".join(sorted(names))) and got[i].contaminated == (0 < len(words) <= 20 * len(hit))
 
 
@@ -146,3 +147,14 @@ def test_pages_of_unclosed_tags_take_linear_time():
     assert shown("<p>one</p><script>var x > 1; if (a<b) c") == ["one"]
     assert shown("<p>one</p><!-- two <b>three</b> four") == ["one"]
     assert shown("<p>one</p> two <b") == ["one", "two <b"]
+
+
+def test_close_words_in_any_order(spark):
+    item = [f"w{k}" for k in range(13)]
+    spread = " ".join(f"{w} x x x x" for w in item)
+    rows = [(1, " ".join(item)), (2, " ".join(reversed(item))), (3, spread), (4, " ".join(item[:-1])), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item)), ("none", None)], "item_id string, text string")
+    got = {r.doc_id: (r.items, r.near_items, r.n_hit) for r in
+           decontamination.contamination(docs, items, decontamination.REACH).collect()}
+    assert got == {1: (["a"], ["a"], 13), 2: ([], ["a"], 0), 3: ([], [], 0), 4: ([], [], 0), 5: ([], [], 0)}
