@@ -30,6 +30,8 @@ _STIR_A, _STIR_B, _STEP = (np.uint64(x) for x in (
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)
 # Words beyond this many bytes are hashed one by one.
 _LONG_WORD = 512
+# Size of the row groups of stored tables.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -42,9 +44,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs only the tasks that were reading.
     The folder must outlive the returned table; it can be emptied between runs.
+
+    Writers and readers hold a whole row group in memory. By default Parquet looks at its size only after
+    100 rows, which may be blocks of several MB each, so it is told to look after every row.
     """
     path = shared_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    (df.write.option("compression", "zstd").option("parquet.block.size", _ROW_GROUP_BYTES)
+     .option("parquet.page.size.row.check.min", 1).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
