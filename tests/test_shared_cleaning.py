@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelsift.plans import inputs, report_jobs
+from reelsift.plans import inputs, model_jobs, report_jobs
 
 
 @pytest.fixture
@@ -28,6 +28,11 @@ def cleanings(monkeypatch):
     return made
 
 
+def test_prediction_cleans_once_for_training_and_prediction(spark, made_up, cleanings):
+    assert model_jobs.predict_sentiment(spark, made_up).count() == 61
+    assert len(cleanings) == 1
+
+
 def test_lexicon_audit_reads_stored_texts(spark, made_up):
     found = report_jobs.lexicon_audit(spark, made_up)
     assert any("audited_reviews" in f for f in found.inputFiles())
