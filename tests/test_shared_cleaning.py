@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelsift.plans import inputs, model_jobs, report_jobs
+from reelsift.plans import dashboard, inputs, model_jobs, report_jobs
 
 
 @pytest.fixture
@@ -37,3 +37,9 @@ def test_lexicon_audit_reads_stored_texts(spark, made_up):
     found = report_jobs.lexicon_audit(spark, made_up)
     assert any("audited_reviews" in f for f in found.inputFiles())
     assert {r.word: (r.positive, r.negative) for r in found.collect()}["good"] == (30, 0)
+
+
+def test_dashboard_trains_on_its_stored_texts(spark, made_up, cleanings, monkeypatch):
+    monkeypatch.setattr(dashboard, "_tables", lambda wide: [])
+    assert [tuple(r) for r in dashboard.dashboard_tables(spark, made_up).collect()] == [("classifier_comparison", 3)]
+    assert not cleanings
