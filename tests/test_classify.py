@@ -101,3 +101,11 @@ def test_prediction_keeps_the_stored_model(spark, data_root):
     stored = files()
     assert model_jobs.predict_sentiment(spark, base).count() == first
     assert stored and files() == stored
+
+
+def test_forest_rows_are_spread_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(classify, "_FOREST_TASK_BYTES", 1000)
+    monkeypatch.setattr(classify.Pipeline, "fit", lambda self, data: data)
+    rows = spark.createDataFrame([(i, i % 2, ["good"]) for i in range(100)], "review_id long, label int, tokens array<string>").coalesce(1)
+    data = classify.fit_random_forest(rows, ["good", *(f"t{i}" for i in range(49))])
+    assert data.rdd.getNumPartitions() == 20 and data.count() == 100
