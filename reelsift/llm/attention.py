@@ -10,6 +10,28 @@ import numpy as np
 STRIDE, CONTEXT = 32, 16
 
 
+class _Room:
+    """Memory that one group of windows after the other uses; new arrays would cost as much as the work on them."""
+
+    def __init__(self):
+        self.held: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
+        if name not in self.held or len(self.held[name]) < shape[0]:
+            self.held[name] = np.empty(shape, np.float32)
+        return self.held[name][:shape[0]]
+
+    def rows(self, name: str, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        # Ids are never out of range; any other mode than "clip" would copy the result once more.
+        return table.take(ids, axis=0, out=self.array(name, (*ids.shape, table.shape[1])), mode="clip")
+
+    def turned(self, name: str, values: np.ndarray) -> np.ndarray:
+        """Rows and columns exchanged; numpy multiplies such a copy faster than a view."""
+        out = self.array(name, (len(values), values.shape[2], values.shape[1]))
+        out[:] = values.transpose(0, 2, 1)
+        return out
+
+
 @dataclass
 class AttentionModel:
     """One head of causal attention over the previous ids chooses a mixture of id distributions.
@@ -26,24 +48,24 @@ class AttentionModel:
     distance: np.ndarray
     topics: np.ndarray
 
-    def _forward(self, before: np.ndarray, inside: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, before: np.ndarray, inside: np.ndarray, cut: np.ndarray, after: np.ndarray, room: _Room) -> tuple[np.ndarray, ...]:
         last = before[:, CONTEXT:]
-        q, k, v = self.query.take(last, axis=0), self.key.take(before, axis=0), self.value.take(before, axis=0)
-        weights = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)))
+        q, k, v = room.rows("q", self.query, last), room.rows("k", self.key, before), room.rows("v", self.value, before)
+        weights = np.matmul(q, room.turned("turned k", k), out=room.array("weights", (len(q), STRIDE, CONTEXT + STRIDE)))
         weights += self.distance
-        np.exp(np.minimum(weights, 30, out=weights), out=weights)
-        weights *= inside[:, None, :]
+        np.exp(np.clip(weights, -np.inf, 30, out=weights), out=weights)
+        weights[cut] *= inside[cut, None, :]
         # Places behind the end of a text have nothing to attend to.
         weights /= np.maximum(_row_sums(weights), 1e-20)
-        mixture = np.matmul(weights, v)
-        mixture += self.direct.take(last, axis=0)
+        mixture = np.matmul(weights, v, out=room.array("mixture", (len(q), STRIDE, v.shape[2])))
+        mixture += room.rows("direct", self.direct, last)
         np.exp(np.clip(mixture, -60, 60, out=mixture), out=mixture)
         mixture /= _row_sums(mixture)
-        joint = self.topics.take(after, axis=0)
+        joint = room.rows("joint", self.topics, after)
         joint *= mixture
-        return last, q, k, v, weights, mixture, joint
+        return q, k, v, weights, mixture, joint
 
-    def score(self, ids: np.ndarray, edges: np.ndarray, batch: int = 256) -> np.ndarray:
+    def score(self, ids: np.ndarray, edges: np.ndarray, batch: int = 64) -> np.ndarray:
         """The natural log probability of each id given those before it in its text.
 
         Text i has ``ids[edges[i]:edges[i + 1]]`` and ends with an id that no other place has,
@@ -51,12 +73,14 @@ class AttentionModel:
         scored once and with at least ``CONTEXT`` ids of context, if there are.
         """
         before, text, start = previous(ids, edges), *_windows(edges)
-        out = np.empty(len(ids), np.float32)
+        out, done, room = np.empty(len(ids), np.float32), 0, _Room()
         for a in range(0, len(text), batch):
-            at, inside = _places(edges, text[a:a + batch], start[a:a + batch])
-            joint = self._forward(before[at], inside, ids[at[:, CONTEXT:]])[-1]
-            real = inside[:, CONTEXT:]
-            out[at[:, CONTEXT:][real]] = np.log(_row_sums(joint)[real, 0])
+            at, inside, cut = _places(edges, text[a:a + batch], start[a:a + batch])
+            joint = self._forward(before[at], inside, cut, ids[at[:, CONTEXT:]], room)[-1]
+            # One window's ids follow on those of the last.
+            found = _row_sums(joint)[inside[:, CONTEXT:], 0]
+            np.log(found, out=out[done:done + len(found)])
+            done += len(found)
         return out
 
     def learn(self, ids: np.ndarray, edges: np.ndarray, speeds: dict[str, np.ndarray], draw: np.random.Generator,
@@ -70,31 +94,38 @@ class AttentionModel:
         order = draw.permutation(len(text))
 
         def descend(rows: np.ndarray, **slopes: np.ndarray) -> None:
-            # Ids fit into 16 bits, which numpy sorts without comparing them.
-            by_row = np.argsort(rows.astype(np.uint16), axis=None, kind="stable")
-            found = rows.ravel()[by_row]
+            # Id and place in one number: numpy sorts numbers much faster than it finds their order.
+            places = max(rows.size - 1, 1).bit_length()
+            both = np.sort(rows.ravel().astype(np.uint64) << np.uint64(places) | np.arange(rows.size, dtype=np.uint64))
+            by_row, found = (both & np.uint64((1 << places) - 1)).astype(np.int64), (both >> np.uint64(places)).astype(np.int64)
             heads = np.flatnonzero(np.diff(found, prepend=-1))
             found = found[heads]
             for name, slope in slopes.items():
                 ordered = slope.reshape(len(by_row), -1).take(by_row, axis=0)
                 # As complex numbers, two columns are added up at once.
                 total = np.add.reduceat(ordered.view(np.complex64), heads).view(np.float32)
-                speeds[name][found] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-                total *= (rate / np.sqrt(speeds[name][found]))[:, None]
-                getattr(self, name)[found] -= total
+                speed = speeds[name].take(found) + np.einsum("ij,ij->i", total, total) / total.shape[1]
+                speeds[name][found] = speed
+                total *= (rate / np.sqrt(speed))[:, None]
+                table = getattr(self, name)
+                table[found] = np.subtract(table.take(found, axis=0), total, out=total)
 
+        room = _Room()
         for a in range(0, len(order), batch):
             some = order[a:a + batch]
-            at, inside = _places(edges, text[some], start[some])
-            last, q, k, v, weights, mixture, joint = self._forward(before[at], inside, ids[at[:, CONTEXT:]])
+            at, inside, cut = _places(edges, text[some], start[some])
+            rows = before[at]
+            q, k, v, weights, mixture, joint = self._forward(rows, inside, cut, ids[at[:, CONTEXT:]], room)
             joint /= _row_sums(joint)
             slope = np.subtract(mixture, joint, out=mixture)
-            slope *= inside[:, CONTEXT:, None] / np.float32(len(some))
-            back = np.matmul(slope, v.transpose(0, 2, 1))
+            slope *= np.float32(1) / np.float32(len(some))
+            slope[cut] *= inside[cut, CONTEXT:, None]
+            back = np.matmul(slope, room.turned("turned v", v), out=room.array("back", weights.shape))
             back -= np.einsum("ijk,ijk->ij", back, weights)[:, :, None]
             back *= weights
-            descend(last, direct=slope, query=np.matmul(back, k))
-            descend(before[at], value=np.matmul(weights.transpose(0, 2, 1), slope), key=np.matmul(back.transpose(0, 2, 1), q))
+            descend(rows[:, CONTEXT:], direct=slope, query=np.matmul(back, k, out=room.array("query slope", q.shape)))
+            descend(rows, value=np.matmul(weights.transpose(0, 2, 1), slope, out=room.array("value slope", v.shape)),
+                    key=np.matmul(back.transpose(0, 2, 1), q, out=room.array("key slope", k.shape)))
             descend(np.arange(STRIDE), distance=back.sum(axis=0))
 
 
@@ -122,11 +153,15 @@ def _windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, edges[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
 
 
-def _places(edges: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of windows, and which of them lie in the window's text."""
+def _places(edges: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of windows, which of them lie in the window's text, and the windows where not all do."""
     at = start[:, None] + np.arange(-CONTEXT, STRIDE)
-    low, high = edges[text, None], edges[text + 1, None]
-    return np.clip(at, low, high - 1), (at >= low) & (at < high)
+    inside = np.ones(at.shape, bool)
+    cut = np.flatnonzero((at[:, 0] < edges[text]) | (at[:, -1] >= edges[text + 1]))
+    low, high = edges[text[cut], None], edges[text[cut] + 1, None]
+    inside[cut] = (at[cut] >= low) & (at[cut] < high)
+    at[cut] = np.clip(at[cut], low, high - 1)
+    return at, inside, cut
 
 
 def new_model(choice: np.ndarray, emit: np.ndarray, width: int = 8, seed: int = 5) -> AttentionModel:

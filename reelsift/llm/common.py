@@ -159,25 +159,30 @@ def text_blocks(docs: DataFrame, size: int = 2 << 20) -> DataFrame:
 
     Blocks are numbered once, so several passes can tell each other about them.
     """
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            _, offsets = text_bytes(batch.column(1))
-            row = 0
-            while row < batch.num_rows:
-                end = max(int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1, row + 1)
-                part = batch.slice(row, min(end, batch.num_rows) - row)
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([c]))
-                         for c in part.columns]
-                amount = int(offsets[row + len(part)] - offsets[row])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block], pa.int64()), *lists, pa.array([amount], pa.int64())],
-                    ["block", "doc_ids", "texts", "bytes"])
-                row, block = row + len(part), block + 1
-
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    return stored(map_batches(rows, build, "block long, doc_ids array<long>, texts array<string>, bytes long"),
-                  "blocks")
+    schema = "block long, doc_ids array<long>, texts array<string>, bytes long"
+    return stored(map_batches(texts_with_ids(docs), lambda batches: joined_texts(batches, size), schema), "blocks")
+
+
+def texts_with_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+
+
+def joined_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's (doc_id, text) rows in the blocks of ``text_blocks``."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(1))
+        row = 0
+        while row < batch.num_rows:
+            end = max(int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1, row + 1)
+            part = batch.slice(row, min(end, batch.num_rows) - row)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([c]))
+                     for c in part.columns]
+            amount = int(offsets[row + len(part)] - offsets[row])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), *lists, pa.array([amount], pa.int64())],
+                ["block", "doc_ids", "texts", "bytes"])
+            row, block = row + len(part), block + 1
 
 
 def binary(arrays) -> pa.Array:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.common import LOWER, SPACED, binary, find_words, hash_words, map_batches, stored, text_blocks, text_bytes
+from reelsift.llm.common import LOWER, SPACED, binary, find_words, hash_words, joined_texts, map_batches, stored, text_bytes, texts_with_ids
 from reelsift.llm.lm_training import train
 from reelsift.llm.tokens import encoder, vocabulary_path
 
@@ -34,7 +34,12 @@ class _Words:
         self.data = np.concatenate([LOWER[data], np.zeros(8, np.uint8)])
         self.starts, self.ends, self.first = find_words(self.data, offsets, SPACED)
         hashes = hash_words(self.data, self.starts, self.ends)
-        distinct, at, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        new = np.ones(len(ordered), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        distinct, at, self.word = ordered[new], order[new], np.empty(len(order), np.int64)
+        self.word[order] = np.cumsum(new) - 1
         shard = (distinct % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         self.hashes, self.at, self.shard = distinct[order], at[order], shard[order]
@@ -59,41 +64,68 @@ class _Words:
             counts.append(np.diff(at) - 1)
         return np.concatenate(ids).astype(np.int32), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
 
-    def stream(self, ids: np.ndarray, edges: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts' ids with an end behind each; where each text's start; the word of each id.
 
-        Words are counted with the ends: text i's end follows its last word.
-        """
-        ids, word = np.append(ids, _END), np.insert(self.word, self.first[1:], len(edges) - 1)
-        first, counts = np.append(edges[:-1], len(ids) - 1), np.append(np.diff(edges), 1)
-        sizes = counts[word]
-        behind = np.cumsum(sizes)
-        out = ids[np.repeat(first[word] - behind + sizes, sizes) + np.arange(behind[-1] if len(behind) else 0)]
-        starts = np.concatenate([[0], behind[self.first[1:] + np.arange(texts)]]).astype(np.int64)
-        return out, starts, np.repeat(np.arange(len(word)), sizes)
+def _with_ends(word: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
+    """The words of all texts with the number ``end`` behind each text's last."""
+    return np.insert(word, first[1:], end)
 
 
-def encoded_blocks(blocks: DataFrame, vocabulary: str, shards: int) -> DataFrame:
-    """The subword ids of each block of texts.
+def _stream(word: np.ndarray, first: np.ndarray, ids: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' ids with an end behind each; where each text's start; the word of each id.
 
-    ``ids`` and ``edges`` have all whole texts outside the held-out fold, ``word_ids`` and ``word_edges`` the
-    distinct words of all texts, so that no word has to be encoded again for the scores.
+    Words are counted with the ends: text i's end follows its last word.
+    """
+    ids, word = np.append(ids, _END), _with_ends(word, first, len(edges) - 1)
+    begin, counts = np.append(edges[:-1], len(ids) - 1), np.append(np.diff(edges), 1)
+    sizes = counts[word]
+    behind = np.cumsum(sizes)
+    out = ids[np.repeat(begin[word] - behind + sizes, sizes) + np.arange(behind[-1] if len(behind) else 0)]
+    starts = np.concatenate([[0], behind[first[1:] + np.arange(len(first) - 1)]]).astype(np.int64)
+    return out, starts, np.repeat(np.arange(len(word)), sizes)
+
+
+def _short(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of all numbers, then the next ones, as far as the largest number needs them."""
+    size = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].T)
+
+
+def _long(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_short`` made ``data`` of."""
+    out = np.zeros((count, 8), np.uint8)
+    if count:
+        out[:, :len(data) // count] = np.frombuffer(data, np.uint8).reshape(-1, count).T
+    return out.view("<i8").ravel()
+
+
+def encoded_blocks(docs: DataFrame, vocabulary: str, shards: int) -> DataFrame:
+    """Blocks of (doc_id, text) rows as numbers, so that no text has to be read, split or encoded again.
+
+    ``hashes`` has a block's distinct words in order of shard, ``shard_sizes`` how many of them each shard has,
+    ``counts`` how often each occurs outside the held-out fold, and ``word_ids`` and ``word_edges`` their subword ids.
+    ``words`` is the place among them of every word of all texts, ``first`` where each text's words start.
+    ``ids`` and ``edges`` have the subword ids of all whole texts outside the held-out fold.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, ids, texts in zip(*batch.columns, strict=True):
+        for batch in joined_texts(batches, 4 << 20):
+            for block, ids, texts in zip(*batch.columns[:3], strict=True):
                 own, used = _Words(texts.values, shards), ~_held_out(ids.values)
                 word_ids, word_edges = own.subwords(vocabulary)
-                stream, starts, _ = own.stream(word_ids, word_edges, len(used))
+                stream, starts, _ = _stream(own.word, own.first, word_ids, word_edges)
                 sizes = np.diff(starts)
-                edges = np.concatenate([[0], np.cumsum(sizes[used])]).astype(np.int64)
+                edges = np.concatenate([[0], np.cumsum(sizes[used])])
+                columns = {"hashes": own.hashes, "shard_sizes": np.bincount(own.shard, minlength=shards).astype(np.int32),
+                           "counts": np.bincount(own.word[used[own.text]], minlength=len(own.hashes)).astype(np.int32),
+                           "word_ids": word_ids.astype(np.uint16), "word_edges": word_edges.astype(np.int32),
+                           "words": _short(own.word), "first": own.first.astype(np.int32),
+                           "ids": stream[np.repeat(used, sizes)].astype(np.uint16), "edges": edges.astype(np.int64)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()], pa.int64()), binary([stream[np.repeat(used, sizes)].astype(np.uint16)]), binary([edges]),
-                     binary([word_ids.astype(np.uint16)]), binary([word_edges.astype(np.int64)])],
-                    ["block", "ids", "edges", "word_ids", "word_edges"])
+                    [pa.array([block.as_py()], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids.values),
+                     *(binary([c]) for c in columns.values())], ["block", "doc_ids", *columns])
 
-    return stored(map_batches(blocks.select("block", "doc_ids", "texts"), encode,
-                              "block long, ids binary, edges binary, word_ids binary, word_edges binary"), "id-streams")
+    schema = "block long, doc_ids array<long>, " + ", ".join(f"{c} binary" for c in (
+        "hashes", "shard_sizes", "counts", "word_ids", "word_edges", "words", "first", "ids", "edges"))
+    return stored(map_batches(texts_with_ids(docs), encode, schema), "id-streams")
 
 
 def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
@@ -112,22 +144,21 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
     back, so no task sees all occurrences of a common word.
     """
     spark = docs.sparkSession
-    blocks = text_blocks(docs, 4 << 20)
-    size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _SHARD_BYTES))
+    encoded = encoded_blocks(docs, vocabulary, shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ids, texts in zip(*batch.columns, strict=True):
-                own, used = _Words(texts.values, shards), ~_held_out(ids.values)
-                counts = np.bincount(own.word[used[own.text]], minlength=len(own.hashes)).astype(np.int64)
-                cuts = np.append(np.flatnonzero(np.diff(own.shard, prepend=-1)), len(own.shard)).tolist()
-                pairs = list(zip(cuts, cuts[1:]))
+            for block, *columns in zip(*batch.columns, strict=True):
+                hashes, sizes, counts, edges = (np.frombuffer(c.as_py(), t) for c, t in zip(columns, (np.uint64, np.int32, np.int32, np.int64)))
+                shard, cuts = np.flatnonzero(sizes), np.concatenate([[0], np.cumsum(sizes[sizes > 0])]).tolist()
+                pairs, counts = list(zip(cuts, cuts[1:])), counts.astype(np.int64)
                 # The ends go to a shard of their own.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([*own.shard[cuts[:-1]].tolist(), -1], pa.int64()), pa.array([block.as_py()] * (len(pairs) + 1), pa.int64()),
-                     pa.array([*(own.hashes[a:b].tobytes() for a, b in pairs), np.zeros(1, np.uint64).tobytes()], pa.binary()),
-                     pa.array([*(counts[a:b].tobytes() for a, b in pairs), np.array([used.sum()], np.int64).tobytes()], pa.binary())],
+                    [pa.array([*shard.tolist(), -1], pa.int64()), pa.array([block.as_py()] * (len(pairs) + 1), pa.int64()),
+                     pa.array([*(hashes[a:b].tobytes() for a, b in pairs), np.zeros(1, np.uint64).tobytes()], pa.binary()),
+                     pa.array([*(counts[a:b].tobytes() for a, b in pairs), np.array([len(edges) - 1], np.int64).tobytes()], pa.binary())],
                     ["shard", "block", "hashes", "counts"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,31 +180,30 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
              pa.array([x.tobytes() for x in np.split(totals[word], cuts)], pa.binary()), *map(pa.array, spread)],
             ["block", "shard", "totals", "tokens", "words"])
 
-    sent = map_batches(blocks.select("block", "doc_ids", "texts"), send, "shard long, block long, hashes binary, counts binary")
+    sent = map_batches(encoded.select("block", "hashes", "shard_sizes", "counts", "edges"), send, "shard long, block long, hashes binary, counts binary")
     answers = stored(map_batches(sent.repartition(shards, "shard"), add, "block long, shard long, totals binary, tokens long, words long"), "word-counts")
     tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
-    encoded = encoded_blocks(blocks, vocabulary, shards)
     model = spark.sparkContext.broadcast(train(encoded, _VOCABULARY, passes))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts, answers, word_ids, word_edges in zip(*batch.columns, strict=True):
-                own, n = _Words(texts.values, shards), len(ids.values)
-                counts = np.zeros(len(own.hashes) + 1, np.int64)
+            for ids, answers, *columns in zip(*batch.columns, strict=True):
+                sizes, word_edges, first = (np.frombuffer(c.as_py(), np.int32).astype(np.int64) for c in columns[1:4])
+                words = _long(columns[4].as_py(), first[-1])
+                starts, n = np.concatenate([[0], np.cumsum(sizes)]), len(first) - 1
+                counts = np.zeros(starts[-1] + 1, np.int64)
                 for answer in answers.as_py():
-                    a, b = np.searchsorted(own.shard, [answer["shard"], answer["shard"] + 1])
-                    a, b = (len(own.hashes), len(own.hashes) + 1) if answer["shard"] < 0 else (a, b)
+                    a, b = (starts[-1], starts[-1] + 1) if answer["shard"] < 0 else starts[answer["shard"]:answer["shard"] + 2]
                     counts[a:b] = np.frombuffer(answer["totals"], np.int64)
-                word = np.insert(own.word, own.first[1:], len(own.hashes))
-                text = np.insert(own.text, own.first[1:], np.arange(n))
+                word = _with_ends(words, first, starts[-1])
+                text = np.repeat(np.arange(n), np.diff(first) + 1)
                 seen = counts[word]
                 base = np.log10((seen + 1) / (tokens + distinct + 1))
                 chance = COUNTS_SHARE * 10 ** base if model.value is not None else 10 ** base
                 if model.value is not None:
-                    stream, starts, of = own.stream(np.frombuffer(word_ids.as_py(), np.uint16).astype(np.int32),
-                                                    np.frombuffer(word_edges.as_py(), np.int64), n)
-                    logs = np.bincount(of, model.value.score(stream, starts), len(word))
+                    stream, edges, of = _stream(words, first, np.frombuffer(columns[0].as_py(), np.uint16).astype(np.int32), word_edges)
+                    logs = np.bincount(of, model.value.score(stream, edges), len(word))
                     chance += (1 - COUNTS_SHARE) * np.exp(logs)
                 total = np.log10(np.maximum(chance, 1e-300))
                 add_up = lambda values: np.bincount(text, values, n)
@@ -184,8 +214,8 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answered = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "totals")).alias("answers"))
-    rows = blocks.join(answered, "block").join(encoded.select("block", "word_ids", "word_edges"), "block")
-    return map_batches(rows.select("doc_ids", "texts", "answers", "word_ids", "word_edges"), score,
+    rows = encoded.join(answered, "block")
+    return map_batches(rows.select("doc_ids", "answers", "word_ids", "shard_sizes", "word_edges", "first", "words"), score,
                        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
