@@ -43,3 +43,13 @@ def test_dashboard_trains_on_its_stored_texts(spark, made_up, cleanings, monkeyp
     monkeypatch.setattr(dashboard, "_tables", lambda wide: [])
     assert [tuple(r) for r in dashboard.dashboard_tables(spark, made_up).collect()] == [("classifier_comparison", 3)]
     assert not cleanings
+
+
+def test_roundtrip_reads_the_test_reviews_once_for_all_pipelines(spark, made_up):
+    found = model_jobs.model_roundtrip(spark, made_up)
+    # Only the naive Bayes predictions, which add up rows for each term, are joined.
+    pipelines = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Join" not in pipelines and pipelines.count("Relation [") == 1
+    rows = {r.classifier: (r.test_rows, r.same_predictions) for r in found.collect()}
+    assert len(rows) == 3 and len(set(rows.values())) == 1
+    assert all(total == same > 0 for total, same in rows.values())
