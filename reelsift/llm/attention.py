@@ -31,13 +31,15 @@ class AttentionModel:
         q, k, v = self.query.take(last, axis=0), self.key.take(before, axis=0), self.value.take(before, axis=0)
         weights = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)))
         weights += self.distance
-        np.exp(np.minimum(weights, 30, out=weights), out=weights)
-        weights *= inside[:, None, :]
+        np.exp(_limited(weights, -np.inf, 30), out=weights)
+        # Most windows lie in their text from end to end.
+        cut = np.flatnonzero(~inside.all(axis=1))
+        weights[cut] *= inside[cut, None, :]
         # Places behind the end of a text have nothing to attend to.
         weights /= np.maximum(_row_sums(weights), 1e-20)
         mixture = np.matmul(weights, v)
         mixture += self.direct.take(last, axis=0)
-        np.exp(np.clip(mixture, -60, 60, out=mixture), out=mixture)
+        np.exp(_limited(mixture, -60, 60), out=mixture)
         mixture /= _row_sums(mixture)
         joint = self.topics.take(after, axis=0)
         joint *= mixture
@@ -69,6 +71,13 @@ class AttentionModel:
         before, text, start = previous(ids, edges), *_windows(edges)
         order = draw.permutation(len(text))
 
+        def step(name: str, rows: np.ndarray, slope: np.ndarray) -> None:
+            table, speed = getattr(self, name), speeds[name]
+            faster = speed.take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            speed[rows] = faster
+            slope *= (rate / np.sqrt(faster))[:, None]
+            table[rows] = np.subtract(table.take(rows, axis=0), slope, out=slope)
+
         def descend(rows: np.ndarray, **slopes: np.ndarray) -> None:
             # Ids fit into 16 bits, which numpy sorts without comparing them.
             by_row = np.argsort(rows.astype(np.uint16), axis=None, kind="stable")
@@ -79,29 +88,37 @@ class AttentionModel:
                 ordered = slope.reshape(len(by_row), -1).take(by_row, axis=0)
                 # As complex numbers, two columns are added up at once.
                 total = np.add.reduceat(ordered.view(np.complex64), heads).view(np.float32)
-                speeds[name][found] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-                total *= (rate / np.sqrt(speeds[name][found]))[:, None]
-                getattr(self, name)[found] -= total
+                step(name, found, total)
 
         for a in range(0, len(order), batch):
             some = order[a:a + batch]
             at, inside = _places(edges, text[some], start[some])
-            last, q, k, v, weights, mixture, joint = self._forward(before[at], inside, ids[at[:, CONTEXT:]])
+            context = before.take(at)
+            last, q, k, v, weights, mixture, joint = self._forward(context, inside, ids.take(at[:, CONTEXT:]))
             joint /= _row_sums(joint)
             slope = np.subtract(mixture, joint, out=mixture)
-            slope *= inside[:, CONTEXT:, None] / np.float32(len(some))
+            slope *= np.float32(1) / np.float32(len(some))
+            cut = np.flatnonzero(~inside[:, CONTEXT:].all(axis=1))
+            slope[cut] *= inside[cut, CONTEXT:, None]
             back = np.matmul(slope, v.transpose(0, 2, 1))
             back -= np.einsum("ijk,ijk->ij", back, weights)[:, :, None]
             back *= weights
             descend(last, direct=slope, query=np.matmul(back, k))
-            descend(before[at], value=np.matmul(weights.transpose(0, 2, 1), slope), key=np.matmul(back.transpose(0, 2, 1), q))
-            descend(np.arange(STRIDE), distance=back.sum(axis=0))
+            descend(context, value=np.matmul(weights.transpose(0, 2, 1), slope), key=np.matmul(back.transpose(0, 2, 1), q))
+            step("distance", np.arange(STRIDE), back.sum(axis=0))
 
 
 # The tables that gradient descent changes.
 LEARNT = ("query", "key", "value", "direct", "distance")
 
 
+def _limited(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    """``values``, clipped in place if any lies outside; to look for those takes less time than to clip."""
+    if values.size and (values.min() < low or values.max() > high):
+        np.clip(values, low, high, out=values)
+    return values
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """The sums over the last axis, which stays with length 1; numpy multiplies faster than it adds up short rows."""
     return np.matmul(values, np.ones((values.shape[-1], 1), np.float32))

@@ -138,6 +138,26 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the first place of each, and for every hash its number among them.
+
+    The same as ``np.unique`` gives, but the places are sorted inside the hashes, in their low bits,
+    which takes a small part of the time.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        # Some hashes differ only in the low bits.
+        order = np.argsort(hashes, kind="stable")
+        ordered = hashes[order]
+    new = np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    number = np.empty(len(hashes), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, also those that cross from one row to the next."""
     count = max(len(words) - size + 1, 0)

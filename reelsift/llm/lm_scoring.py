@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.common import LOWER, SPACED, binary, find_words, hash_words, map_batches, stored, text_blocks, text_bytes
+from reelsift.llm.common import LOWER, SPACED, binary, distinct_hashes, find_words, hash_words, map_batches, stored, text_blocks, text_bytes
 from reelsift.llm.lm_training import train
 from reelsift.llm.tokens import encoder, vocabulary_path
 
@@ -34,7 +34,7 @@ class _Words:
         self.data = np.concatenate([LOWER[data], np.zeros(8, np.uint8)])
         self.starts, self.ends, self.first = find_words(self.data, offsets, SPACED)
         hashes = hash_words(self.data, self.starts, self.ends)
-        distinct, at, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, at, self.word = distinct_hashes(hashes)
         shard = (distinct % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         self.hashes, self.at, self.shard = distinct[order], at[order], shard[order]
@@ -167,9 +167,9 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
                     counts[a:b] = np.frombuffer(answer["totals"], np.int64)
                 word = np.insert(own.word, own.first[1:], len(own.hashes))
                 text = np.insert(own.text, own.first[1:], np.arange(n))
-                seen = counts[word]
-                base = np.log10((seen + 1) / (tokens + distinct + 1))
-                chance = COUNTS_SHARE * 10 ** base if model.value is not None else 10 ** base
+                of_word = np.log10((counts + 1) / (tokens + distinct + 1))
+                base = of_word[word]
+                chance = ((COUNTS_SHARE if model.value is not None else 1) * 10 ** of_word)[word]
                 if model.value is not None:
                     stream, starts, of = own.stream(np.frombuffer(word_ids.as_py(), np.uint16).astype(np.int32),
                                                     np.frombuffer(word_edges.as_py(), np.int64), n)
@@ -179,7 +179,7 @@ def score_texts(docs: DataFrame, vocabulary: str, passes: int = 1) -> DataFrame:
                 add_up = lambda values: np.bincount(text, values, n)
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array(_held_out(ids.values)), pa.array(np.bincount(text, minlength=n), pa.int64()),
-                     pa.array(add_up(seen > 0).astype(np.int64)), pa.array(np.full(n, tokens, np.int64)),
+                     pa.array(add_up((counts > 0)[word]).astype(np.int64)), pa.array(np.full(n, tokens, np.int64)),
                      pa.array(add_up(base)), pa.array(add_up(total))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

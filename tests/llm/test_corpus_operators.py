@@ -11,8 +11,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelsift.llm import (decontamination, exact_dedup, html_text, language_id, lm_scoring, near_duplicates,
+from reelsift.llm import (attention, decontamination, exact_dedup, html_text, language_id, lm_scoring, near_duplicates,
                           packing, records, sharding, substring_dedup)
+from reelsift.llm.common import distinct_hashes
 from reelsift.llm.labelled_pages import labelled_pages
 from reelsift.llm.tokens import vocabulary_path
 
@@ -197,6 +198,24 @@ def test_the_language_model_learns_from_whole_texts(spark):
     assert got[held_out].score > got[held_out].base_score + 5
 
 
+def test_distinct_hashes_also_where_only_low_bits_differ():
+    draw = np.random.default_rng(1)
+    for hashes in (draw.integers(0, 1 << 63, 500, np.uint64)[draw.integers(0, 500, 3000)], draw.integers(0, 50, 3000).astype(np.uint64), np.zeros(0, np.uint64)):
+        for got, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_index=True, return_inverse=True), strict=True):
+            assert np.array_equal(got, expected)
+
+
+def test_windows_that_leave_their_text_see_nothing_outside():
+    draw = np.random.default_rng(1)
+    emit = draw.dirichlet(np.ones(9), 4).T.astype(np.float32)
+    model = attention.new_model(draw.dirichlet(np.ones(4), 9).astype(np.float32), emit)
+    model.value[:] = draw.normal(0, 1, (9, 4))
+    ids = np.concatenate([np.append(draw.integers(0, 8, size), 8) for size in (200, 5, 0, 70)]).astype(np.int32)
+    edges = np.cumsum([0, 201, 6, 1, 71])
+    alone = [model.score(ids[a:b], np.array([0, b - a])) for a, b in zip(edges, edges[1:])]
+    assert np.allclose(model.score(ids, edges), np.concatenate(alone), rtol=1e-5)
+
+
 def test_main_text():
     model = html_text.train(labelled_pages())
     page = ("<html><head><title>Name</title><script>a<b</script></head><body><nav><a href=/>Home</a></nav><article><h1>Fish &amp; chips</h1>"
